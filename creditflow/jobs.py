@@ -12,15 +12,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.operators import analytics as A
 from creditflow.operators import approx as X
 from creditflow.operators import audit as U
 from creditflow.operators import derived as D
 from creditflow.operators import journeys as J
+from creditflow.operators import load as LD
 from creditflow.operators import models as M
-from creditflow.session import apply_defaults
-from creditflow.sources.tables import read_table
+from creditflow.operators import validate as VR
+from creditflow.plans import attribution as AT
+from creditflow.plans import ingest as IN
+from creditflow.plans import rebuild as RB
+from creditflow.plans import replay as RP
+from creditflow.plans.ingest import DEFAULT_NOW, LoadSettings, source_records
+from creditflow.session import apply_defaults, new_work_dir
+from creditflow.sources import feed
+from creditflow.sources.store import TableStore
+from creditflow.sources.tables import SOURCES, read_table
 
 JOURNEY_OUTPUT = list(J.JOURNEY_COLUMNS)
 
@@ -30,6 +40,20 @@ def _tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
 
 
+def materialized(df: DataFrame, purpose: str = "validated") -> DataFrame:
+    """Write a frame as Parquet below the session's checkpoint folder and
+    read it back.
+
+    Validated records are filtered and joined downstream; without a barrier
+    the optimizer would inline the whole rule tree into every pushed-down
+    predicate. The written table also cuts the lineage and survives the loss
+    of executors.
+    """
+    target = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 def journeys(spark: SparkSession, base_dir: str, lookback_days: int = 30) -> DataFrame:
     t, c = _tables(spark, base_dir, "touchpoints", "conversions")
     return J.assemble_journeys(t, c, lookback_days)
@@ -267,3 +291,170 @@ def approx_journey_length_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 def approx_time_to_convert_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.approx_time_to_convert_quantiles(journeys(spark, base_dir))
+
+
+# --- feed, validation and loads ---------------------------------------------
+
+def _store(spark: SparkSession, base_dir: str, purpose: str) -> TableStore:
+    """A fresh snapshot store over the tables of ``base_dir`` (read only)."""
+    apply_defaults(spark)
+    return TableStore.over_folder(spark, base_dir, new_work_dir(spark, purpose))
+
+
+def _records(spark: SparkSession, base_dir: str, source: str | None = None) -> DataFrame:
+    (fp,) = _tables(spark, base_dir, "feed_pages")
+    if source is not None:
+        fp = fp.where(F.col("source") == source)
+    return feed.unnest_records(fp)
+
+
+def unnest_feed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    (fp,) = _tables(spark, base_dir, "feed_pages")
+    return feed.unnest_feed_pages(fp)
+
+
+def page_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    (fp,) = _tables(spark, base_dir, "feed_pages")
+    return feed.page_audit(fp)
+
+
+def validated(spark: SparkSession, base_dir: str, source: str,
+              now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return VR.validate_records(_records(spark, base_dir, source), source, now)
+
+
+def validate_campaign_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return VR.published(validated(spark, base_dir, "campaigns"), "campaigns")
+
+
+def validate_ad_spend_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return VR.published(validated(spark, base_dir, "ad_spend"), "ad_spend")
+
+
+def validate_touchpoint_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return VR.published(validated(spark, base_dir, "touchpoints"), "touchpoints")
+
+
+def validate_conversion_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return VR.published(validated(spark, base_dir, "conversions"), "conversions")
+
+
+def _all_validated(spark: SparkSession, base_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    records = _records(spark, base_dir)
+    parts = [VR.route(VR.validate_records(records.where(F.col("source") == s), s, now))
+             for s in SOURCES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return materialized(_all_validated(spark, base_dir))
+
+
+def route_valid_invalid(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _all_validated(spark, base_dir)
+
+
+def describe_validation_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reason text of every rejected record of every source."""
+    return (_routed(spark, base_dir).where(F.col("route") == "quarantine")
+            .select("source", "delivery_id", "page", "position", "error_reason"))
+
+
+def orphan_campaign_split(spark: SparkSession, base_dir: str,
+                          settings: LoadSettings | None = None) -> DataFrame:
+    """Dry run of the campaign check on deduplicated valid spend and touches."""
+    settings = settings or LoadSettings()
+    fp, campaigns = _tables(spark, base_dir, "feed_pages", "campaigns")
+    parts = []
+    for source in ("ad_spend", "touchpoints"):
+        v = materialized(VR.validate_records(source_records(fp, source, settings), source,
+                                             settings.now))
+        survivors = LD.dedupe_last_wins(v.where(F.col("valid")), VR.NATURAL_KEYS[source])
+        organic = F.col("organic") if source == "touchpoints" else None
+        split = LD.campaign_split(survivors, campaigns, organic)
+        key = (F.col("event_id") if source == "touchpoints" else
+               F.concat_ws("/", "campaign_id", F.date_format("date", "yyyy-MM-dd")))
+        parts.append(split.select(F.lit(source).alias("source"), key.alias("record_key"),
+                                  F.when(F.col("split") == "organic", F.lit(None))
+                                  .otherwise(F.col("campaign_id")).alias("campaign_id"), "split"))
+    return parts[0].unionByName(parts[1])
+
+
+def parent_campaign_repair(spark: SparkSession, base_dir: str,
+                           settings: LoadSettings | None = None) -> DataFrame:
+    """Append campaigns that only the re-delivery carries; returns the inserted rows."""
+    settings = settings or LoadSettings()
+    store = _store(spark, base_dir, "parent-repair")
+    before = store.read("campaigns")
+    RP.repair_parents(store, settings)
+    return store.read("campaigns").join(before.select("external_id"), "external_id", "left_anti")
+
+
+def _ingest(spark: SparkSession, base_dir: str, sources: list[str], table: str,
+            settings: LoadSettings | None = None) -> DataFrame:
+    store = _store(spark, base_dir, f"ingest-{table}")
+    IN.run_ingestion(store, sources, settings or LoadSettings()).collect()
+    return store.read(table)
+
+
+def ingest_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, ["campaigns"], "campaigns")
+
+
+def ingest_ad_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, ["campaigns", "ad_spend"], "ad_spend")
+
+
+def ingest_touchpoints(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, ["campaigns", "touchpoints"], "touchpoints")
+
+
+def ingest_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ingest(spark, base_dir, ["conversions"], "conversions")
+
+
+def run_ingestion(spark: SparkSession, base_dir: str, sources=None) -> DataFrame:
+    store = _store(spark, base_dir, "run-ingestion")
+    return IN.run_ingestion(store, sources)
+
+
+def replay_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, base_dir, "replay")
+    return RP.replay_quarantine(store)
+
+
+def replay_recovery_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return D.replay_recovery_rate(replay_quarantine(spark, base_dir))
+
+
+def run_attribution(spark: SparkSession, base_dir: str, models=None) -> DataFrame:
+    store = _store(spark, base_dir, "run-attribution")
+    return _results_only(AT.run_attribution(store, models))
+
+
+def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RB.full_rebuild(_store(spark, base_dir, "full-rebuild"))
+
+
+def bootstrap_if_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RB.bootstrap_if_empty(_store(spark, base_dir, "bootstrap"))
+
+
+def reset_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RB.reset_tables(_store(spark, base_dir, "reset"))
+
+
+def incremental_attribution(spark: SparkSession, base_dir: str,
+                            settings: LoadSettings | None = None) -> DataFrame:
+    """Score the stored tables, load the feed, then re-score only what changed."""
+    settings = settings or LoadSettings()
+    store = _store(spark, base_dir, "incremental")
+    AT.run_attribution(store)
+    t_before, c_before = store.read("touchpoints"), store.read("conversions")
+    IN.run_ingestion(store, ["campaigns", "touchpoints", "conversions"], settings).collect()
+    affected = AT.affected_conversions(t_before, store.read("touchpoints"),
+                                       store.read("conversions"), settings.load_time_col())
+    return _results_only(AT.rescore(store, affected))

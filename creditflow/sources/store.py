@@ -6,8 +6,9 @@ then moves the table's pointer to it. Readers always see a finished
 snapshot; a failed write leaves the previous version current; earlier
 versions are kept (nothing here deletes data).
 
-The pointers are kept in a small manifest (``<root>/_manifest/vNNNNN``,
-JSON written by Spark) so a restarted job sees the same tables. A store may
+The pointers are kept in a small manifest (``<root>/_manifest/vNNNNN.json``,
+one JSON line per table, written through the Hadoop file system API and
+made visible by a rename) so a restarted job sees the same tables. A store may
 start from existing tables (``inputs``), e.g. the folder of the last
 nightly export; those paths are only ever read.
 
@@ -43,6 +44,37 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file atomically: a hidden temporary name, then rename."""
+    fs, hpath = _fs(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        hpath.getParent(), "." + hpath.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, hpath):
+        raise IOError(f"could not publish {path}")
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 class TableStore:
     """Versioned snapshots of the stored tables below ``root``."""
 
@@ -70,23 +102,22 @@ class TableStore:
         return f"{self.root}/_manifest"
 
     def _load_manifest(self) -> None:
-        versions = [d for d in list_dirs(self.spark, self._manifest_dir()) if d.startswith("v")]
-        done = [d for d in versions
-                if path_exists(self.spark, f"{self._manifest_dir()}/{d}/_SUCCESS")]
-        if not done:
+        names = [n for n in list_files(self.spark, self._manifest_dir())
+                 if n.startswith("v") and n.endswith(".json")]
+        if not names:
             return
-        latest = done[-1]
-        self._manifest_version = int(latest[1:])
-        rows = self.spark.read.text(f"{self._manifest_dir()}/{latest}").collect()
-        for r in rows:   # a handful of (table, path) pointers, not data
-            entry = json.loads(r.value)
+        latest = names[-1]
+        self._manifest_version = int(latest[1:-5])
+        # a handful of (table, parts) pointers, not data
+        for line in read_small_text(self.spark, f"{self._manifest_dir()}/{latest}").splitlines():
+            entry = json.loads(line)
             self._current[entry["table"]] = list(entry["parts"])
 
     def _save_manifest(self) -> None:
         self._manifest_version += 1
         lines = [json.dumps({"table": k, "parts": v}) for k, v in sorted(self._current.items())]
-        (self.spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self._manifest_dir()}/v{self._manifest_version:05d}"))
+        name = f"v{self._manifest_version:05d}.json"
+        write_small_text(self.spark, f"{self._manifest_dir()}/{name}", "\n".join(lines) + "\n")
 
     # -- tables -----------------------------------------------------------
     def parts(self, name: str) -> list[str]:
