@@ -28,6 +28,8 @@ from creditflow.plans import rebuild as RB
 from creditflow.plans import replay as RP
 from creditflow.plans.ingest import DEFAULT_NOW, LoadSettings, source_records
 from creditflow.session import apply_defaults, new_work_dir
+from creditflow.streaming import attribution as SA
+from creditflow.streaming import touchpoints as ST
 from creditflow.sources import feed
 from creditflow.sources.store import TableStore
 from creditflow.sources.tables import SOURCES, read_table
@@ -458,3 +460,41 @@ def incremental_attribution(spark: SparkSession, base_dir: str,
     affected = AT.affected_conversions(t_before, store.read("touchpoints"),
                                        store.read("conversions"), settings.load_time_col())
     return _results_only(AT.rescore(store, affected))
+
+
+# --- streaming and restartable loads -----------------------------------------
+
+def streaming_touchpoint_upsert(spark: SparkSession, base_dir: str,
+                                settings: LoadSettings | None = None) -> DataFrame:
+    """Campaigns loaded as in ingest_campaigns, then the touchpoint pages of
+    ``base_dir`` consumed as a stream; returns the touchpoints table."""
+    settings = settings or LoadSettings()
+    store = _store(spark, base_dir, "touchpoint-stream")
+    IN.run_ingestion(store, ["campaigns"], settings).collect()
+    ST.run_touchpoint_stream(store, base_dir, f"{store.root}/_stream_checkpoint", settings)
+    return store.read("touchpoints")
+
+
+def streaming_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Touchpoints and conversions of ``base_dir`` consumed as streams into an
+    initially empty state; returns the attribution rows kept current."""
+    store = _store(spark, base_dir, "attribution-stream")
+    for name in ("touchpoints", "conversions", "attribution_results"):
+        store.empty(name)
+    SA.run_attribution_stream(store, base_dir, f"{store.root}/_stream_checkpoint")
+    return _results_only(store.read("attribution_results"))
+
+
+def resume_ingestion_after_stop(spark: SparkSession, base_dir: str, stop_after_chunks: int = 2,
+                                settings: LoadSettings | None = None) -> DataFrame:
+    """A touchpoints load stopped part way and restarted from its saved
+    progress; the restarted job opens the store afresh from its manifest."""
+    settings = settings or LoadSettings()
+    store = _store(spark, base_dir, "resume")
+    IN.run_ingestion(store, ["campaigns"], settings).collect()
+    try:
+        IN.ingest_resumable(store, "touchpoints", settings, stop_after_chunks=stop_after_chunks)
+    except IN.StopRequested:
+        pass
+    restarted = TableStore(spark, store.root)
+    return IN.ingest_resumable(restarted, "touchpoints", settings)

@@ -173,50 +173,124 @@ def append_quarantine(store: TableStore, quarantine: DataFrame, run_id_df: DataF
     store.append("quarantined_records", rows)
 
 
+def _delivery_status(pages: DataFrame) -> tuple[bool, int]:
+    """(some delivery failed the page audit, total retries) - one small row."""
+    audit = feed.page_audit(pages).agg(
+        F.coalesce(F.max(F.col("status") == "failed"), F.lit(False)).alias("failed"),
+        F.coalesce(F.sum("retries"), F.lit(0)).alias("retries")).first()
+    return bool(audit["failed"]), int(audit["retries"])
+
+
+def finish_source(store: TableStore, source: str, validated: DataFrame, settings: LoadSettings,
+                  stopped: bool, retries: int, started: dt.datetime) -> DataFrame:
+    """Dedupe, check, upsert, quarantine and record the run of validated
+    records; all table changes become visible together."""
+    spark = store.spark
+    with store.unit():
+        plan = plan_source_load(source, validated, store.read(source), store.read("campaigns"),
+                                settings)
+        # counters first (they read the current snapshot), then the new snapshot
+        counters_row = plan.outcomes.collect()[0].asDict()  # one aggregate row
+        counters = spark.createDataFrame([counters_row])
+        run = run_row(store, source, counters, stopped, started, None, retries)
+        run = spark.createDataFrame(run.collect(), run.schema)   # one row, fixed id
+        append_quarantine(store, plan.quarantine, run.select(F.col("id").alias("_run_id")),
+                          settings.load_time_col())
+        store.write(source, plan.table.drop("_matched"))
+        store.append("ingestion_runs", run)
+    return counters.withColumn("status", F.lit(run.first()["status"]))
+
+
+def _failed_source(store: TableStore, source: str, started: dt.datetime, error: str) -> DataFrame:
+    store.append("ingestion_runs", run_row(store, source, None, True, started, error))
+    return store.spark.createDataFrame(
+        [(0, 0, 0, 0, 0, 0, "failed")],
+        "records_received long, records_ingested long, records_quarantined long, inserted long, "
+        "updated long, duplicates long, status string")
+
+
 def ingest_source(store: TableStore, source: str, settings: LoadSettings) -> DataFrame:
     """Load one source; returns its one-row counter frame (with status).
 
     A failure while loading is isolated: the run is recorded as failed and
     the tables keep their previous snapshot.
     """
-    spark = store.spark
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    feed_pages = store.read("feed_pages")
-    pages = feed.select_deliveries(feed_pages, settings.cutoff, before=True, source=source)
-    error = None
-    counters = None
+    pages = feed.select_deliveries(store.read("feed_pages"), settings.cutoff, before=True,
+                                   source=source)
     try:
-        audit = feed.page_audit(pages).agg(
-            F.coalesce(F.max(F.col("status") == "failed"), F.lit(False)).alias("failed"),
-            F.coalesce(F.sum("retries"), F.lit(0)).alias("retries")).first()
-        stopped, retries = bool(audit["failed"]), int(audit["retries"])
+        stopped, retries = _delivery_status(pages)
         # validate once and keep the result as a table: it feeds the load,
         # the quarantine and the counters, and cuts the lineage
         validated = store.scratch(f"{source}-validated", V.validate_records(
             feed.unnest_records(pages), source, settings.now))
-        plan = plan_source_load(source, validated, store.read(source), store.read("campaigns"),
-                                settings)
-        # counters first (they read the current snapshot), then the new snapshot
-        counters_row = plan.outcomes.collect()[0].asDict()  # one aggregate row
-        counters = spark.createDataFrame([counters_row])
-        run = run_row(store, source, counters, stopped, started, None, retries)
-        run = spark.createDataFrame(run.collect(), run.schema)   # one row, fixed id
-        run_id = run.select(F.col("id").alias("_run_id"))
-        append_quarantine(store, plan.quarantine, run_id, settings.load_time_col())
-        store.write(source, plan.table.drop("_matched"))
-        store.append("ingestion_runs", run)
-        out = counters.withColumn("status", F.lit(run.first()["status"]))
+        out = finish_source(store, source, validated, settings, stopped, retries, started)
     except Exception as exc:  # one bad source must not stop the others
-        error = f"{type(exc).__name__}: {exc}"[:2000]
-        run = run_row(store, source, None, True, started, error)
-        store.append("ingestion_runs", run)
-        out = spark.createDataFrame([(0, 0, 0, 0, 0, 0, "failed")],
-                                    "records_received long, records_ingested long, "
-                                    "records_quarantined long, inserted long, updated long, "
-                                    "duplicates long, status string")
+        out = _failed_source(store, source, started, f"{type(exc).__name__}: {exc}"[:2000])
     return out.select(F.lit(source).alias("source"), *OUTCOME_COUNTERS, "status")
 
 
+class StopRequested(RuntimeError):
+    """Raised by a resumable load asked to stop after some chunks."""
+
+
+RESUME_SCHEMA_NOTE = "validated records of the chunks done so far"
+
+
+def ingest_resumable(store: TableStore, source: str, settings: LoadSettings,
+                     pages_per_chunk: int = 8, stop_after_chunks: int | None = None) -> DataFrame:
+    """Load one source in page chunks whose progress survives a restart.
+
+    Pages are validated chunk by chunk (``pages_per_chunk`` pages of a
+    delivery each); every finished chunk appends its validated records to a
+    state table and records its index in the store, in one unit. A restarted
+    job skips finished chunks. When all chunks are done the source is
+    finished exactly like ``ingest_source`` (dedupe over the whole delivery,
+    campaign check, upsert, one quarantine row per rejected record, one run
+    row with the counters of the whole delivery).
+    """
+    state = f"resume_{source}_validated"
+    meta_key = f"resume:{source}"
+    progress = dict(store.meta.get(meta_key) or {"done": [], "started": None, "finished": False})
+    if progress["finished"]:
+        return store.read(source)
+    started = (dt.datetime.fromisoformat(progress["started"]) if progress["started"]
+               else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    progress["started"] = started.isoformat()
+    pages = feed.select_deliveries(store.read("feed_pages"), settings.cutoff, before=True,
+                                   source=source)
+    chunk = F.struct("delivery_id", F.floor((F.col("page") - 1) / pages_per_chunk).alias("c"))
+    # the chunk list is small: one entry per pages_per_chunk landed pages
+    chunks = sorted((r["k"]["delivery_id"], r["k"]["c"])
+                    for r in pages.select(chunk.alias("k")).distinct().collect())
+    done = {tuple(x) for x in progress["done"]}
+    processed = 0
+    for delivery_id, c in chunks:
+        if (delivery_id, c) in done:
+            continue
+        if stop_after_chunks is not None and processed >= stop_after_chunks:
+            raise StopRequested(f"stopped after {processed} chunk(s)")
+        part = pages.where((F.col("delivery_id") == delivery_id)
+                           & (F.floor((F.col("page") - 1) / pages_per_chunk) == c))
+        with store.unit():
+            validated = V.validate_records(feed.unnest_records(part), source, settings.now)
+            target = store._next_path(state)
+            validated.write.mode("errorifexists").parquet(target)
+            store._current[state] = store.parts(state) + [target]
+            progress["done"] = sorted(done | {(delivery_id, c)})
+            done = {tuple(x) for x in progress["done"]}
+            store.meta[meta_key] = progress
+        processed += 1
+    stopped, retries = _delivery_status(pages)
+    validated = store.spark.read.parquet(*store.parts(state)) if store.parts(state) else \
+        V.validate_records(feed.unnest_records(pages.limit(0)), source, settings.now)
+    with store.unit():
+        finish_source(store, source, validated, settings, stopped, retries, started)
+        progress["finished"] = True
+        store.meta[meta_key] = progress
+    return store.read(source)
+
+
 def run_ingestion(store: TableStore, sources: Sequence[str] | None = None,
                   settings: LoadSettings | None = None) -> DataFrame:
     """Ingest sources in dependency order; per-source counters plus a total row."""

@@ -84,6 +84,8 @@ class TableStore:
         self._current: dict[str, list[str]] = {k: ([v] if v else [])
                                               for k, v in (inputs or {}).items()}
         self._manifest_version = 0
+        self.meta: dict[str, object] = {}
+        self._deferred = 0
         self._load_manifest()
 
     @classmethod
@@ -111,14 +113,49 @@ class TableStore:
         # a handful of (table, parts) pointers, not data
         for line in read_small_text(self.spark, f"{self._manifest_dir()}/{latest}").splitlines():
             entry = json.loads(line)
-            self._current[entry["table"]] = list(entry["parts"])
+            if "meta" in entry:
+                self.meta = dict(entry["meta"])
+            else:
+                self._current[entry["table"]] = list(entry["parts"])
 
-    def _save_manifest(self) -> None:
+    def _save_manifest(self, force: bool = False) -> None:
+        if self._deferred and not force:
+            return
         self._manifest_version += 1
         lines = [json.dumps({"table": k, "parts": v}) for k, v in sorted(self._current.items())]
+        lines.append(json.dumps({"meta": self.meta}))
         name = f"v{self._manifest_version:05d}.json"
         write_small_text(self.spark, f"{self._manifest_dir()}/{name}", "\n".join(lines) + "\n")
 
+    def commit(self) -> None:
+        """Publish the current pointers and meta data (used inside a unit)."""
+        self._save_manifest(force=True)
+
+    class _Unit:
+        def __init__(self, store: "TableStore"):
+            self.store = store
+            self.saved = None
+
+        def __enter__(self):
+            self.saved = (dict(self.store._current), dict(self.store.meta))
+            self.store._deferred += 1
+            return self.store
+
+        def __exit__(self, exc_type, exc, tb):
+            self.store._deferred -= 1
+            if exc_type is None:
+                if not self.store._deferred:
+                    self.store._save_manifest()
+            else:
+                # nothing of the failed unit becomes visible
+                self.store._current, self.store.meta = self.saved
+            return False
+
+    def unit(self) -> "_Unit":
+        """Group several writes so they become visible together (one
+        manifest version) or not at all, e.g. one streaming micro-batch."""
+        return TableStore._Unit(self)
+
     # -- tables -----------------------------------------------------------
     def parts(self, name: str) -> list[str]:
         return list(self._current.get(name, []))
@@ -129,6 +166,20 @@ class TableStore:
             return empty_table(self.spark, name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(*parts)
 
+    def read_state(self, name: str, schema: str) -> DataFrame:
+        """Read a job's own state table (declared by a DDL schema string)."""
+        parts = self._current.get(name) or []
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def write_state(self, name: str, df: DataFrame) -> DataFrame:
+        target = self._next_path(name)
+        df.write.mode("errorifexists").parquet(target)
+        self._current[name] = [target]
+        self._save_manifest()
+        return self.spark.read.parquet(target)
+
     def _next_path(self, name: str) -> str:
         existing = [d for d in list_dirs(self.spark, f"{self.root}/{name}") if d.startswith("v")]
         nxt = int(existing[-1][1:]) + 1 if existing else 1
