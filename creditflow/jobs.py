@@ -145,6 +145,12 @@ def channel_performance(spark: SparkSession, base_dir: str, model: str = "linear
     return A.channel_performance(attribution(spark, base_dir, [model]), s, c, model, start, end)
 
 
+def campaign_performance(spark: SparkSession, base_dir: str, model: str = "linear",
+                         start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    s, c = _tables(spark, base_dir, "ad_spend", "campaigns")
+    return A.campaign_performance(attribution(spark, base_dir, [model]), s, c, model, start, end)
+
+
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.model_comparison(attribution(spark, base_dir))
 

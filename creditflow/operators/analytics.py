@@ -29,7 +29,8 @@ ROAS_TYPE = "decimal(38,2)"
 def enrich_results(results: DataFrame, touchpoints: DataFrame,
                    conversions: DataFrame) -> DataFrame:
     """Attach channel/touch time and conversion time to stored result rows."""
-    t = touchpoints.select("touchpoint_id", "channel", F.col("occurred_at").alias("touch_at"))
+    t = touchpoints.select("touchpoint_id", "channel", "campaign_id",
+                           F.col("occurred_at").alias("touch_at"))
     c = conversions.select("conversion_id", F.col("occurred_at").alias("conv_at"))
     return results.join(t, "touchpoint_id").join(c, "conversion_id")
 
@@ -108,6 +109,42 @@ def channel_performance(results: DataFrame, ad_spend: DataFrame, campaigns: Data
         .orderBy(F.col("attributed_revenue").desc(), F.col("channel")))
 
 
+def campaign_performance(results: DataFrame, ad_spend: DataFrame, campaigns: DataFrame,
+                         model: str = "linear", start: dt.date | None = None,
+                         end: dt.date | None = None) -> DataFrame:
+    """Per campaign under one model: revenue credited to the campaign's
+    touches, fractional conversions, rows, the campaign's own spend and ROAS.
+
+    Organic touches (no campaign) form one row with a null campaign_id;
+    campaigns with spend but no credited touch are kept with zeros. Name and
+    channel come from the campaign table (null for unknown campaigns).
+    """
+    check_models([model])
+    attributed = (results.where((F.col("model_name") == model)
+                                & conversion_window(F.col("conv_at"), start, end))
+                  .groupBy("campaign_id")
+                  .agg(F.sum("attributed_revenue").alias("attributed_revenue"),
+                       F.sum("credit").alias("conversions"),
+                       F.count(F.lit(1)).alias("touchpoints")))
+    spend = (ad_spend.where(spend_window(F.col("date"), start, end))
+             .groupBy("campaign_id").agg(F.sum("spend").alias("spend")))
+    # full outer on a nullable key: the organic row has no spend partner
+    joined = attributed.join(spend, attributed["campaign_id"].eqNullSafe(spend["campaign_id"]),
+                             "full_outer")
+    names = campaigns.select(F.col("external_id").alias("campaign_id"), "name", "channel")
+    out = joined.select(
+        F.coalesce(attributed["campaign_id"], spend["campaign_id"]).alias("campaign_id"),
+        F.coalesce("attributed_revenue", F.lit(0)).cast("decimal(22,2)").alias("attributed_revenue"),
+        F.coalesce("conversions", F.lit(0)).cast("decimal(18,6)").alias("conversions"),
+        F.coalesce("touchpoints", F.lit(0)).cast("long").alias("touchpoints"),
+        F.coalesce("spend", F.lit(0)).cast("decimal(22,2)").alias("spend"))
+    return (out.join(names, "campaign_id", "left")
+            .select("campaign_id", "name", "channel", "attributed_revenue", "conversions",
+                    "touchpoints", "spend", roas(F.col("attributed_revenue"), F.col("spend"))
+                    .alias("roas"))
+            .orderBy(F.col("attributed_revenue").desc(), F.col("campaign_id").asc_nulls_first()))
+
+
 def _first_model_matching(target: Column, models: Sequence[str]) -> Column:
     expr = None
     for m in models:
@@ -273,7 +310,7 @@ def dashboard_summary(results: DataFrame, conversions: DataFrame, touchpoints: D
 # ---------------------------------------------------------------------------
 
 ATTRIBUTED_SQL = f"""
-SELECT a.*, t.channel, t.occurred_at AS touch_at, c.occurred_at AS conv_at
+SELECT a.*, t.channel, t.campaign_id, t.occurred_at AS touch_at, c.occurred_at AS conv_at
 FROM ({RUN_ATTRIBUTION_SQL}) a
 JOIN touchpoints t USING (touchpoint_id)
 JOIN conversions c USING (conversion_id)
@@ -388,3 +425,22 @@ SELECT CAST(min(occurred_at) AT TIME ZONE 'UTC' AS DATE) AS first_date,
        CAST(max(occurred_at) AT TIME ZONE 'UTC' AS DATE) AS last_date
 FROM conversions
 """
+
+CAMPAIGN_PERFORMANCE_SQL = f"""
+WITH a AS (SELECT campaign_id, sum(attributed_revenue) AS attributed_revenue,
+                  sum(credit) AS conversions, count(*) AS touchpoints
+           FROM ({ATTRIBUTED_SQL}) x WHERE model_name = 'linear' GROUP BY campaign_id),
+s AS (SELECT campaign_id, sum(spend) AS spend FROM ad_spend GROUP BY campaign_id),
+j AS (SELECT coalesce(a.campaign_id, s.campaign_id) AS campaign_id,
+             CAST(coalesce(a.attributed_revenue, 0) AS DECIMAL(22,2)) AS attributed_revenue,
+             CAST(coalesce(a.conversions, 0) AS DECIMAL(18,6)) AS conversions,
+             CAST(coalesce(a.touchpoints, 0) AS BIGINT) AS touchpoints,
+             CAST(coalesce(s.spend, 0) AS DECIMAL(22,2)) AS spend
+      FROM a FULL OUTER JOIN s ON a.campaign_id IS NOT DISTINCT FROM s.campaign_id)
+SELECT j.campaign_id, c.name, c.channel, j.attributed_revenue, j.conversions, j.touchpoints, j.spend,
+       CASE WHEN j.spend = 0 THEN NULL
+            ELSE CAST(round_even(CAST(j.attributed_revenue AS DECIMAL(38,10)) / j.spend, 2)
+                      AS DECIMAL(38,2)) END AS roas
+FROM j LEFT JOIN campaigns c ON c.external_id = j.campaign_id
+ORDER BY j.attributed_revenue DESC, j.campaign_id NULLS FIRST
+"""

@@ -71,11 +71,13 @@ def journey_pairs(touchpoints: DataFrame, conversions: DataFrame, lookback_days:
         hot = hot_users(touchpoints, hot_user_rows, max_hot_users)
     hot = F.broadcast(hot)
 
-    t = (touchpoints.select("touchpoint_id", "user_id", "occurred_at", "channel")
-         .join(hot, "user_id", "left"))
+    touch_cols = ["touchpoint_id", "user_id", "occurred_at", "channel"]
+    if "campaign_id" in touchpoints.columns:
+        touch_cols.append("campaign_id")
+    t = touchpoints.select(*touch_cols).join(hot, "user_id", "left")
     t_width = F.when(F.col("_salts").isNull(), F.lit(lookback_micros)).otherwise(F.lit(DAY_MICROS))
     t = t.select(
-        "touchpoint_id", "user_id", "occurred_at", "channel",
+        *touch_cols,
         F.floor(_micros("occurred_at") / t_width).alias("_bin"),
         F.when(F.col("_salts").isNull(), F.lit(0))
          .otherwise(F.pmod(F.xxhash64("touchpoint_id"), F.col("_salts")).cast("int"))
@@ -100,7 +102,8 @@ def journey_pairs(touchpoints: DataFrame, conversions: DataFrame, lookback_days:
         & (t["occurred_at"] >= window_start) & (t["occurred_at"] <= c["conv_at"]),
         "inner")
     return pairs.select("conversion_id", c["user_id"], "conv_at", "revenue",
-                        "touchpoint_id", "occurred_at", "channel")
+                        "touchpoint_id", "occurred_at", "channel",
+                        *(["campaign_id"] if "campaign_id" in touch_cols else []))
 
 
 def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_days: int = 30,
@@ -110,8 +113,8 @@ def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_d
     """Journey rows with ``pos`` (1-based), ``n`` and fractional ``hours_before``.
 
     Besides the published columns (conversion_id, touchpoint_id, user_id, pos,
-    n, hours_before, channel) the frame keeps conv_at, revenue and occurred_at
-    for the attribution models.
+    n, hours_before, channel) the frame keeps campaign_id (when the touches
+    have it), conv_at, revenue and occurred_at for the models and rollups.
     """
     pairs = journey_pairs(touchpoints, conversions, lookback_days, hot_user_rows,
                           max_hot_users, hot)
@@ -123,7 +126,8 @@ def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_d
         F.count(F.lit(1)).over(by_conv).cast("int").alias("n"),
         ((_micros("conv_at") - _micros("occurred_at")) / F.lit(float(HOUR_MICROS)))
         .alias("hours_before"),
-        "channel", "occurred_at", "conv_at", "revenue")
+        *[c for c in pairs.columns if c in ("channel", "campaign_id")],
+        "occurred_at", "conv_at", "revenue")
 
 
 JOURNEY_COLUMNS = ("conversion_id", "touchpoint_id", "user_id", "pos", "n", "hours_before",

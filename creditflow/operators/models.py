@@ -187,9 +187,12 @@ def attribute(journeys: DataFrame, models: Sequence[str] | None = None,
 
 def attribute_enriched(journeys: DataFrame, models: Sequence[str] | None = None,
                        half_life_days: float = 7.0) -> DataFrame:
-    """Attribution rows carrying channel, touch_at and conv_at for rollups."""
+    """Attribution rows carrying channel, campaign_id, touch_at and conv_at
+    for rollups."""
     j = journeys.withColumnRenamed("occurred_at", "touch_at")
-    return attribute(j, models, half_life_days, carry=("channel", "touch_at", "conv_at"))
+    carry = ("channel", "campaign_id", "touch_at", "conv_at") if "campaign_id" in j.columns \
+        else ("channel", "touch_at", "conv_at")
+    return attribute(j, models, half_life_days, carry=carry)
 
 
 RESULT_COLUMNS = ("conversion_id", "touchpoint_id", "model_name", "credit",

@@ -18,6 +18,7 @@ CASES = {
     "time_decay": (jobs.time_decay_attribution, models.TIME_DECAY_SQL),
     "spend_by_channel": (jobs.spend_by_channel, analytics.SPEND_BY_CHANNEL_SQL),
     "channel_performance": (jobs.channel_performance, analytics.CHANNEL_PERFORMANCE_SQL),
+    "campaign_performance": (jobs.campaign_performance, analytics.CAMPAIGN_PERFORMANCE_SQL),
     "model_comparison": (jobs.model_comparison, analytics.MODEL_COMPARISON_SQL),
     "comparison_totals": (jobs.comparison_totals, analytics.COMPARISON_TOTALS_SQL),
     "timeseries_revenue": (jobs.timeseries_revenue, analytics.TIMESERIES_REVENUE_SQL),
