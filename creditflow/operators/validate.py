@@ -107,8 +107,10 @@ def _error(rule: str, r: V.Raw, value: Column, now: Column) -> Column:
 
 
 def _raw(i: int) -> V.Raw:
-    return V.Raw(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}"), F.col(f"_x{i}"),
-                 F.col(f"_r{i}"), F.col(f"_p{i}"))
+    v, t, s = F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}")
+    # repr and type name only feed error messages: left inline so they are
+    # evaluated in the failing branch only, never for a valid field
+    return V.Raw(v, t, s, F.col(f"_x{i}"), V.python_repr(v, t, s), V.python_type(t))
 
 
 def validate_records(records: DataFrame, source: str,
@@ -132,10 +134,8 @@ def validate_records(records: DataFrame, source: str,
     stage = records.select("*", *[V.field(rec, f.key).alias(f"_v{i}") for i, f in enumerate(fields)])
     stage = stage.select("*", *[c for i, _ in enumerate(fields) for c in (
         V.json_type(F.col(f"_v{i}")).alias(f"_t{i}"), V.as_string(F.col(f"_v{i}")).alias(f"_s{i}"))])
-    stage = stage.select("*", *[c for i, _ in enumerate(fields) for c in (
-        V.strip(F.col(f"_s{i}")).alias(f"_x{i}"),
-        V.python_repr(F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}")).alias(f"_r{i}"),
-        V.python_type(F.col(f"_t{i}")).alias(f"_p{i}"))])
+    stage = stage.select("*", *[V.strip(F.col(f"_s{i}")).alias(f"_x{i}")
+                                for i, _ in enumerate(fields)])
     # stage 2: parsed values
     stage = stage.select("*", *[_VALUE[f.rule](_raw(i)).alias(f"_val{i}")
                                 for i, f in enumerate(fields)])

@@ -94,16 +94,22 @@ class SourceLoad:
 
 
 def plan_source_load(source: str, validated: DataFrame, stored: DataFrame, campaigns: DataFrame,
-                     settings: LoadSettings) -> SourceLoad:
-    """Lazy load plan from validated records (see validate_records)."""
+                     settings: LoadSettings, materialize=None) -> SourceLoad:
+    """Lazy load plan from validated records (see validate_records).
+
+    ``materialize`` (optional) writes the deduplicated, checked survivors
+    once; the table, the quarantine and the counters all read them.
+    """
     keys = V.NATURAL_KEYS[source]
-    valid = validated.where(F.col("valid"))
+    valid = validated.where(F.col("valid")).drop("record", "bad_fields", "error_reason")
     survivors = L.dedupe_last_wins(valid, keys)
     if source in ("ad_spend", "touchpoints"):
         organic = F.col("organic") if source == "touchpoints" else None
         survivors = L.campaign_split(survivors, campaigns, organic)
     else:
         survivors = survivors.withColumn("split", F.lit("known"))
+    if materialize is not None:
+        survivors = materialize(survivors)
     loadable = survivors.where(F.col("split") != "orphan")
     frame, tkeys, kept, id_col, new_vals = _to_table(source, loadable, settings.load_time_col())
     table = L.merge_snapshot(stored, frame, tkeys, kept, id_col, new_vals)
@@ -173,9 +179,10 @@ def append_quarantine(store: TableStore, quarantine: DataFrame, run_id_df: DataF
     store.append("quarantined_records", rows)
 
 
-def _delivery_status(pages: DataFrame) -> tuple[bool, int]:
-    """(some delivery failed the page audit, total retries) - one small row."""
-    audit = feed.page_audit(pages).agg(
+def _delivery_status(parsed: DataFrame) -> tuple[bool, int]:
+    """(some delivery failed the page audit, total retries) - one small row,
+    from pages already parsed by ``feed.latest_pages``."""
+    audit = feed.audit_parsed(parsed).agg(
         F.coalesce(F.max(F.col("status") == "failed"), F.lit(False)).alias("failed"),
         F.coalesce(F.sum("retries"), F.lit(0)).alias("retries")).first()
     return bool(audit["failed"]), int(audit["retries"])
@@ -188,7 +195,7 @@ def finish_source(store: TableStore, source: str, validated: DataFrame, settings
     spark = store.spark
     with store.unit():
         plan = plan_source_load(source, validated, store.read(source), store.read("campaigns"),
-                                settings)
+                                settings, lambda df: store.scratch(f"{source}-survivors", df))
         # counters first (they read the current snapshot), then the new snapshot
         counters_row = plan.outcomes.collect()[0].asDict()  # one aggregate row
         counters = spark.createDataFrame([counters_row])
@@ -219,11 +226,13 @@ def ingest_source(store: TableStore, source: str, settings: LoadSettings) -> Dat
     pages = feed.select_deliveries(store.read("feed_pages"), settings.cutoff, before=True,
                                    source=source)
     try:
-        stopped, retries = _delivery_status(pages)
+        # parse every page once; the audit and the records both read it
+        parsed = store.scratch(f"{source}-pages", feed.latest_pages(pages))
+        stopped, retries = _delivery_status(parsed)
         # validate once and keep the result as a table: it feeds the load,
         # the quarantine and the counters, and cuts the lineage
         validated = store.scratch(f"{source}-validated", V.validate_records(
-            feed.unnest_records(pages), source, settings.now))
+            feed.unnest_parsed(parsed), source, settings.now))
         out = finish_source(store, source, validated, settings, stopped, retries, started)
     except Exception as exc:  # one bad source must not stop the others
         out = _failed_source(store, source, started, f"{type(exc).__name__}: {exc}"[:2000])
@@ -281,7 +290,7 @@ def ingest_resumable(store: TableStore, source: str, settings: LoadSettings,
             done = {tuple(x) for x in progress["done"]}
             store.meta[meta_key] = progress
         processed += 1
-    stopped, retries = _delivery_status(pages)
+    stopped, retries = _delivery_status(feed.latest_pages(pages))
     validated = store.spark.read.parquet(*store.parts(state)) if store.parts(state) else \
         V.validate_records(feed.unnest_records(pages.limit(0)), source, settings.now)
     with store.unit():

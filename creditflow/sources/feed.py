@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 DEFAULT_CUTOFF = dt.datetime(2026, 9, 1, 3, 45, 0)
 
 
-def latest_pages(feed_pages: DataFrame) -> DataFrame:
+def latest_pages(feed_pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (delivery_id, page): the latest landed copy, parsed.
 
     An aggregate (max_by) rather than a window, so duplicate landings are
-    reduced map-side before the shuffle.
+    reduced map-side before the shuffle. The shuffle has an explicit width
+    (default: the cluster's parallelism) because the rows after it are cheap
+    to move but expensive to validate: a few large page bodies must not be
+    coalesced into a couple of tasks.
     """
-    latest = (feed_pages.groupBy("delivery_id", "page")
+    if partitions is None:
+        partitions = feed_pages.sparkSession.sparkContext.defaultParallelism
+    latest = (feed_pages.repartition(int(partitions), "delivery_id", "page")
+              .groupBy("delivery_id", "page")
               .agg(F.max_by(F.struct("source", "fetched_at", "attempt", "body"),
                             F.struct("fetched_at", "attempt")).alias("l"),
                    F.count(F.lit(1)).alias("landings"),
@@ -60,7 +66,11 @@ def unnest_records(feed_pages: DataFrame) -> DataFrame:
     Columns: delivery_id, source, page, position (0-based), record (variant).
     Unreadable bodies and missing, null or non-array data add no rows.
     """
-    pages = latest_pages(feed_pages)
+    return unnest_parsed(latest_pages(feed_pages))
+
+
+def unnest_parsed(pages: DataFrame) -> DataFrame:
+    """``unnest_records`` over the output of ``latest_pages``."""
     data = F.try_variant_get("envelope", "$.data", "array<variant>")
     return (pages.select("delivery_id", "source", "page", F.posexplode(data).alias("position", "record"))
             .select("delivery_id", "source", "page", F.col("position").cast("int").alias("position"),
@@ -76,7 +86,11 @@ def unnest_feed_pages(feed_pages: DataFrame) -> DataFrame:
 def page_audit(feed_pages: DataFrame) -> DataFrame:
     """Per delivery: pages, duplicate landings, retries, unreadable pages,
     records, expected pages, gaps, early stop and a status."""
-    pages = latest_pages(feed_pages)
+    return audit_parsed(latest_pages(feed_pages))
+
+
+def audit_parsed(pages: DataFrame) -> DataFrame:
+    """``page_audit`` over the output of ``latest_pages``."""
     readable = F.col("envelope").isNotNull()
     data = F.try_variant_get("envelope", "$.data", "array<variant>")
     per_page = pages.select(
