@@ -444,3 +444,20 @@ SELECT j.campaign_id, c.name, c.channel, j.attributed_revenue, j.conversions, j.
 FROM j LEFT JOIN campaigns c ON c.external_id = j.campaign_id
 ORDER BY j.attributed_revenue DESC, j.campaign_id NULLS FIRST
 """
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH p AS ({CHANNEL_PERFORMANCE_SQL_TEMPLATE.format(attributed=ATTRIBUTED_SQL, model="last_touch",
+                                                    spend=SPEND_BY_CHANNEL_SQL)}),
+tot AS (SELECT CAST(coalesce(sum(attributed_revenue), 0) AS DECIMAL(22,2)) AS r,
+               CAST(coalesce(sum(spend), 0) AS DECIMAL(22,2)) AS s, count(*) AS n FROM p),
+c AS (SELECT count(*) AS n, CAST(min(occurred_at) AT TIME ZONE 'UTC' AS DATE) AS f,
+             CAST(max(occurred_at) AT TIME ZONE 'UTC' AS DATE) AS l FROM conversions),
+top AS (SELECT * FROM ({MODEL_COMPARISON_SQL}) m ORDER BY swing DESC, channel LIMIT 1)
+SELECT tot.r AS total_attributed_revenue, tot.s AS total_spend,
+       CASE WHEN tot.s = 0 THEN NULL
+            ELSE CAST(round_even(CAST(tot.r AS DECIMAL(38,10)) / tot.s, 2) AS DECIMAL(38,2)) END AS blended_roas,
+       c.n AS conversion_count, (SELECT count(*) FROM touchpoints) AS touchpoint_count, tot.n AS channel_count,
+       c.f AS first_date, c.l AS last_date, top.channel AS top_channel, top.swing AS top_swing,
+       top.most_generous, top.least_generous
+FROM tot CROSS JOIN c LEFT JOIN top ON TRUE
+"""

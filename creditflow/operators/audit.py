@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.operators.analytics import roas, spend_by_channel
-from creditflow.operators.models import MODEL_NAMES
+from creditflow.operators.journeys import EMPTY_JOURNEYS_SQL
+from creditflow.operators.models import MODEL_NAMES, RUN_ATTRIBUTION_SQL
 
 
 def dataset_summary(campaigns: DataFrame, ad_spend: DataFrame, touchpoints: DataFrame,
@@ -372,3 +373,28 @@ WITH s(source, ord) AS (VALUES ('campaigns', 0), ('ad_spend', 1), ('touchpoints'
 SELECT s.source, CAST(count(q.id) AS BIGINT) AS records
 FROM s LEFT JOIN quarantined_records q ON q.source = s.source GROUP BY s.source, s.ord ORDER BY s.ord
 """
+
+ATTRIBUTION_RUN_STATS_SQL = f"""
+WITH m(model_name, ord) AS (VALUES ('last_touch', 0), ('first_touch', 1), ('linear', 2),
+                                   ('time_decay', 3), ('position_based', 4)),
+s AS (SELECT model_name, count(DISTINCT conversion_id) AS cs, count(DISTINCT touchpoint_id) AS tc,
+             count(*) AS rw, sum(attributed_revenue) AS rev
+      FROM ({RUN_ATTRIBUTION_SQL}) a GROUP BY model_name),
+e AS (SELECT count(*) AS n FROM ({EMPTY_JOURNEYS_SQL}) x)
+SELECT m.model_name, CAST(coalesce(cs, 0) AS BIGINT) AS conversions_scored,
+       CAST(coalesce(tc, 0) AS BIGINT) AS touchpoints_credited, CAST(coalesce(rw, 0) AS BIGINT) AS rows_written,
+       e.n AS empty_journeys, CAST(coalesce(rev, 0) AS DECIMAL(22,2)) AS total_revenue
+FROM m LEFT JOIN s USING (model_name), e ORDER BY m.ord
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH m(model_name, ord) AS (VALUES ('last_touch', 0), ('first_touch', 1), ('linear', 2),
+                                   ('time_decay', 3), ('position_based', 4)),
+t AS (SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(22,2)) AS total_revenue FROM conversions),
+u AS (SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(22,2)) AS unattributed FROM ({EMPTY_JOURNEYS_SQL}) x),
+a AS (SELECT model_name, sum(attributed_revenue) AS attributed FROM ({RUN_ATTRIBUTION_SQL}) r GROUP BY 1)
+SELECT m.model_name, t.total_revenue, CAST(coalesce(a.attributed, 0) AS DECIMAL(22,2)) AS attributed,
+       u.unattributed,
+       CAST(t.total_revenue - coalesce(a.attributed, 0) - u.unattributed AS DECIMAL(23,2)) AS difference
+FROM m LEFT JOIN a USING (model_name), t, u ORDER BY m.ord
+"""

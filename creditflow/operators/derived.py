@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.operators.analytics import MIN_INTERESTING_TOUCHPOINTS
+from creditflow.operators.analytics import (ATTRIBUTED_SQL, CHANNEL_PERFORMANCE_SQL_TEMPLATE,
+                                            COMPARISON_TOTALS_SQL, MIN_INTERESTING_TOUCHPOINTS,
+                                            MODEL_COMPARISON_SQL, SPEND_BY_CHANNEL_SQL)
+from creditflow.operators.journeys import JOURNEYS_SQL
 from creditflow.operators.models import MODEL_NAMES, check_models
 
 BAR_WIDTH = 24
@@ -185,3 +188,75 @@ SELECT id, source, status, started_at,
        (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS duration_s
 FROM ingestion_runs ORDER BY id DESC LIMIT 6
 """
+
+RELATIVE_CREDIT_SQL = f"""
+SELECT conversion_id, touchpoint_id, model_name,
+       CAST(credit AS DOUBLE) * 100.0
+         / CAST(max(credit) OVER (PARTITION BY conversion_id, model_name) AS DOUBLE) AS relative_pct
+FROM ({ATTRIBUTED_SQL}) a
+"""
+
+CHANNEL_PATH_TRANSITIONS_SQL = f"""
+WITH j AS ({JOURNEYS_SQL}),
+steps AS (
+  SELECT conversion_id, coalesce(lag(channel) OVER (PARTITION BY conversion_id ORDER BY pos),
+                                 '(start)') AS from_channel, channel AS to_channel FROM j
+  UNION ALL
+  SELECT conversion_id, channel, '(conversion)' FROM j WHERE pos = n)
+SELECT from_channel, to_channel, count(*) AS transitions, count(DISTINCT conversion_id) AS journeys
+FROM steps GROUP BY 1, 2
+"""
+
+SIDE_BY_SIDE_MODELS_SQL = f"""
+WITH l AS ({CHANNEL_PERFORMANCE_SQL_TEMPLATE.format(attributed=ATTRIBUTED_SQL, model="last_touch",
+                                                    spend=SPEND_BY_CHANNEL_SQL)}),
+r AS ({CHANNEL_PERFORMANCE_SQL_TEMPLATE.format(attributed=ATTRIBUTED_SQL, model="first_touch",
+                                               spend=SPEND_BY_CHANNEL_SQL)})
+SELECT coalesce(l.channel, r.channel) AS channel,
+       CAST(coalesce(l.attributed_revenue, 0) AS DECIMAL(22,2)) AS left_revenue, l.roas AS left_roas,
+       CAST(coalesce(r.attributed_revenue, 0) AS DECIMAL(22,2)) AS right_revenue, r.roas AS right_roas,
+       CAST(coalesce(r.attributed_revenue, 0) - coalesce(l.attributed_revenue, 0) AS DECIMAL(23,2)) AS delta
+FROM l FULL OUTER JOIN r ON l.channel = r.channel
+ORDER BY left_revenue DESC, channel
+"""
+
+HEADLINE_DISAGREEMENT_SQL = f"""
+SELECT channel, swing, swing_pct, most_generous, max_revenue, least_generous, min_revenue
+FROM ({MODEL_COMPARISON_SQL}) m ORDER BY swing DESC, channel LIMIT 1
+"""
+
+COMPARISON_MATRIX_SQL = f"""
+WITH m AS ({MODEL_COMPARISON_SQL}),
+big AS (SELECT max(swing) AS s FROM m),
+cells AS (
+  SELECT channel, 'last_touch' AS model_name, last_touch AS revenue, max_revenue, min_revenue, swing FROM m
+  UNION ALL SELECT channel, 'first_touch', first_touch, max_revenue, min_revenue, swing FROM m
+  UNION ALL SELECT channel, 'linear', linear, max_revenue, min_revenue, swing FROM m
+  UNION ALL SELECT channel, 'time_decay', time_decay, max_revenue, min_revenue, swing FROM m
+  UNION ALL SELECT channel, 'position_based', position_based, max_revenue, min_revenue, swing FROM m)
+SELECT channel, model_name, CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       CASE WHEN revenue = max_revenue THEN '*' WHEN revenue = min_revenue THEN '.' ELSE '' END AS mark,
+       CAST(swing AS DECIMAL(22,2)) AS swing,
+       CAST(CASE WHEN big.s = 0 THEN 0 ELSE floor(swing * 24 / big.s) END AS INTEGER) AS bar
+FROM cells, big
+UNION ALL
+SELECT 'TOTAL', model_name, total_revenue, '', total_swing, CAST(NULL AS INTEGER)
+FROM ({COMPARISON_TOTALS_SQL}) t
+"""
+
+JOURNEY_CREDIT_OVERLAY_SQL = f"""
+WITH a AS ({ATTRIBUTED_SQL}),
+lin AS (SELECT * FROM a WHERE model_name = 'linear'),
+sel AS (SELECT * FROM a WHERE model_name = 'last_touch'),
+cand AS (SELECT conversion_id, count(*) AS n, sum(attributed_revenue) AS rev FROM lin
+         WHERE conversion_id IN (SELECT conversion_id FROM sel) GROUP BY conversion_id),
+kept AS (SELECT conversion_id FROM cand
+         ORDER BY CASE WHEN n >= 3 THEN 0 ELSE 1 END, rev DESC, conversion_id LIMIT 12)
+SELECT lin.conversion_id, lin.touchpoint_id,
+       CAST(row_number() OVER (PARTITION BY lin.conversion_id ORDER BY lin.touch_at, lin.touchpoint_id)
+            AS INTEGER) AS pos,
+       lin.channel, lin.credit AS linear_credit,
+       CAST(coalesce(sel.credit, 0) AS DECIMAL(8,6)) AS model_credit
+FROM lin JOIN kept USING (conversion_id)
+LEFT JOIN sel ON sel.conversion_id = lin.conversion_id AND sel.touchpoint_id = lin.touchpoint_id
+"""

@@ -43,6 +43,16 @@ CASES = {
     "late_arrival_profile": (jobs.late_arrival_profile, audit.LATE_ARRIVAL_PROFILE_SQL),
     "source_date_range_scan": (jobs.source_date_range_scan, audit.SOURCE_DATE_RANGE_SCAN_SQL),
     "quarantine_counts": (jobs.quarantine_counts, audit.QUARANTINE_COUNTS_SQL),
+    "attribution_run_stats": (jobs.attribution_run_stats, audit.ATTRIBUTION_RUN_STATS_SQL),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, audit.REVENUE_RECONCILIATION_SQL),
+    "dashboard_summary": (jobs.dashboard_summary, analytics.DASHBOARD_SUMMARY_SQL),
+    "relative_credit": (jobs.relative_credit, derived.RELATIVE_CREDIT_SQL),
+    "channel_path_transitions": (jobs.channel_path_transitions,
+                                 derived.CHANNEL_PATH_TRANSITIONS_SQL),
+    "side_by_side_models": (jobs.side_by_side_models, derived.SIDE_BY_SIDE_MODELS_SQL),
+    "headline_disagreement": (jobs.headline_disagreement, derived.HEADLINE_DISAGREEMENT_SQL),
+    "comparison_matrix": (jobs.comparison_matrix, derived.COMPARISON_MATRIX_SQL),
+    "journey_credit_overlay": (jobs.journey_credit_overlay, derived.JOURNEY_CREDIT_OVERLAY_SQL),
 }
 
 
