@@ -58,59 +58,89 @@ def repair_parents(store: TableStore, settings: LoadSettings) -> int:
     return n
 
 
-def replay_source(store: TableStore, source: str, settings: LoadSettings) -> int:
-    """Replay one source's quarantined rows; returns how many were recovered."""
-    quarantine = store.read("quarantined_records")
-    rows = quarantine.where(F.col("source") == source)
+def validate_quarantine(store: TableStore, source: str, settings: LoadSettings) -> DataFrame:
+    """Validate every quarantined payload of a source once.
+
+    Validation depends only on the payload and the clock, so the result is
+    reused by every round; only the campaign check and the upsert see the
+    tables as they change. The quarantine id stands in for the arrival order.
+    """
+    rows = store.read("quarantined_records").where(F.col("source") == source)
     records = rows.select(F.col("id").alias("delivery_id"), F.lit(0).alias("page"),
                           F.lit(0).alias("position"), "source",
                           F.try_parse_json("raw_payload").alias("record"))
-    validated = store.scratch(f"replay-{source}-validated",
-                              V.validate_records(records, source, settings.now))
+    validated = V.validate_records(records, source, settings.now)
+    if source == "campaigns":
+        # the raw campaign_id string, to recover a still-invalid campaign
+        # payload whose campaign now exists
+        raw = VF.field(F.col("record"), "campaign_id")
+        validated = validated.withColumn("_raw_id", F.when(VF.json_type(raw) == "STRING",
+                                                           VF.as_string(raw)))
+    return store.scratch(f"replay-{source}-validated", validated.drop("record"))
+
+
+def replay_source(store: TableStore, source: str, validated_all: DataFrame,
+                  settings: LoadSettings) -> DataFrame:
+    """Replay one source's rows still in quarantine.
+
+    Writes the source table when something was recovered and returns the
+    per-id outcome (id, recovered, new_reason) as a written frame; the caller
+    applies it to the quarantine.
+    """
+    still = store.read("quarantined_records").where(F.col("source") == source).select(
+        F.col("id").alias("delivery_id"))
+    validated = validated_all.join(still, "delivery_id", "left_semi")
     keys = V.NATURAL_KEYS[source]
-    valid = validated.where(F.col("valid"))
+    valid = validated.where(F.col("valid")).drop("bad_fields", "error_reason")
     survivors = L.dedupe_last_wins(valid, keys)
     if source in CAMPAIGN_DEPENDENT:
         organic = F.col("organic") if source == "touchpoints" else None
         survivors = L.campaign_split(survivors, store.read("campaigns"), organic)
     else:
         survivors = survivors.withColumn("split", F.lit("known"))
+    survivors = store.scratch(f"replay-{source}-survivors", survivors)
     loadable = survivors.where(F.col("split") != "orphan")
     frame, tkeys, kept, id_col, new_vals = _to_table(source, loadable, settings.load_time_col())
     table = L.merge_snapshot(store.read(source), frame, tkeys, kept, id_col, new_vals)
 
-    # outcome per quarantined id
-    orphans = survivors.where(F.col("split") == "orphan").select(
-        F.col("delivery_id").alias("id"), L.orphan_reason(source).alias("_orphan_reason")) \
-        if source in CAMPAIGN_DEPENDENT else None
-    status = validated.select(F.col("delivery_id").alias("id"), "valid", "record",
-                              F.col("error_reason").alias("_reason"))
-    if orphans is not None:
+    # outcome per quarantined id: anything the loader did not reject is
+    # recovered, superseded duplicates included
+    status = validated.select(F.col("delivery_id").alias("id"), "valid",
+                              F.col("error_reason").alias("_reason"),
+                              *(["_raw_id"] if source == "campaigns" else []))
+    if source in CAMPAIGN_DEPENDENT:
+        orphans = survivors.where(F.col("split") == "orphan").select(
+            F.col("delivery_id").alias("id"), L.orphan_reason(source).alias("_orphan_reason"))
         status = status.join(orphans, "id", "left")
     else:
         status = status.withColumn("_orphan_reason", F.lit(None).cast("string"))
     recovered = F.col("valid") & F.col("_orphan_reason").isNull()
     if source == "campaigns":
-        known = store.read("campaigns").select(F.col("external_id").alias("_cid"),
+        known = store.read("campaigns").select(F.col("external_id").alias("_raw_id"),
                                                F.lit(True).alias("_exists"))
-        raw = VF.field(F.col("record"), "campaign_id")
-        raw_id = F.when(VF.json_type(raw) == "STRING", VF.as_string(raw))
-        status = status.withColumn("_cid", raw_id).join(known, "_cid", "left")
+        status = status.join(known, "_raw_id", "left")
         recovered = recovered | F.coalesce(F.col("_exists"), F.lit(False))
     status = store.scratch(f"replay-{source}-status", status.select(
         "id", recovered.alias("recovered"),
         F.coalesce("_orphan_reason", "_reason").alias("new_reason")))
-
-    n = status.where(F.col("recovered")).count()
-    if n:
+    if survivors.where(F.col("split") != "orphan").limit(1).count():
         store.write(source, table.drop("_matched"))
-    refreshed = (quarantine.join(status, "id", "left")
+    return status
+
+
+def apply_outcomes(store: TableStore, outcomes: list[DataFrame]) -> None:
+    """Drop recovered rows from the quarantine and refresh the others' reason."""
+    if not outcomes:
+        return
+    status = outcomes[0]
+    for o in outcomes[1:]:
+        status = status.unionByName(o)
+    refreshed = (store.read("quarantined_records").join(status, "id", "left")
                  .where(~F.coalesce(F.col("recovered"), F.lit(False)))
                  .select("id", "ingestion_run_id", "source", "raw_payload",
                          F.coalesce("new_reason", "error_reason").alias("error_reason"),
                          "quarantined_at"))
     store.write("quarantined_records", refreshed)
-    return n
 
 
 def replay_quarantine(store: TableStore, sources: Sequence[str] | None = None,
@@ -132,12 +162,18 @@ def replay_quarantine(store: TableStore, sources: Sequence[str] | None = None,
     wants_parents = fetch_parents and any(s in CAMPAIGN_DEPENDENT for s in ordered)
     error = None
     try:
+        validated = {s: validate_quarantine(store, s, settings) for s in ordered}
         for _ in range(max_rounds):
             round_recovered = repair_parents(store, settings) if wants_parents else 0
+            outcomes = []
             for s in ordered:
-                n = replay_source(store, s, settings)
+                status = replay_source(store, s, validated[s], settings)
+                n = status.where(F.col("recovered")).count()
                 recovered[s] += n
                 round_recovered += n
+                outcomes.append(status)
+            # one quarantine rewrite per round: a source only reads its own rows
+            apply_outcomes(store, outcomes)
             if round_recovered == 0:
                 break
     except Exception as exc:  # the replay run is recorded as failed
