@@ -72,7 +72,12 @@ def normalize_reason(reason):
     return F.regexp_replace(reason, "'[^']*'", "'?'")
 
 
-def top_normalized_reasons(quarantined: DataFrame, top: int = TOP_REASONS) -> DataFrame:
+def top_normalized_reasons(quarantined: DataFrame, top: int = TOP_REASONS,
+                           run_ids: list[int] | None = None) -> DataFrame:
+    """The most common reasons per source once quoted values are collapsed;
+    optionally only for the given ingestion runs."""
+    if run_ids is not None:
+        quarantined = quarantined.where(F.col("ingestion_run_id").isin(list(run_ids)))
     counts = (quarantined.groupBy("source", normalize_reason(F.col("error_reason"))
                                   .alias("normalized_reason"))
               .agg(F.count(F.lit(1)).alias("records")))

@@ -243,9 +243,6 @@ class StopRequested(RuntimeError):
     """Raised by a resumable load asked to stop after some chunks."""
 
 
-RESUME_SCHEMA_NOTE = "validated records of the chunks done so far"
-
-
 def ingest_resumable(store: TableStore, source: str, settings: LoadSettings,
                      pages_per_chunk: int = 8, stop_after_chunks: int | None = None) -> DataFrame:
     """Load one source in page chunks whose progress survives a restart.
@@ -282,17 +279,16 @@ def ingest_resumable(store: TableStore, source: str, settings: LoadSettings,
         part = pages.where((F.col("delivery_id") == delivery_id)
                            & (F.floor((F.col("page") - 1) / pages_per_chunk) == c))
         with store.unit():
-            validated = V.validate_records(feed.unnest_records(part), source, settings.now)
-            target = store._next_path(state)
-            validated.write.mode("errorifexists").parquet(target)
-            store._current[state] = store.parts(state) + [target]
+            store.append_state(state, V.validate_records(feed.unnest_records(part), source,
+                                                         settings.now))
             progress["done"] = sorted(done | {(delivery_id, c)})
             done = {tuple(x) for x in progress["done"]}
             store.meta[meta_key] = progress
         processed += 1
     stopped, retries = _delivery_status(feed.latest_pages(pages))
-    validated = store.spark.read.parquet(*store.parts(state)) if store.parts(state) else \
-        V.validate_records(feed.unnest_records(pages.limit(0)), source, settings.now)
+    validated = store.read_parts(state)
+    if validated is None:   # a delivery without pages
+        validated = V.validate_records(feed.unnest_records(pages.limit(0)), source, settings.now)
     with store.unit():
         finish_source(store, source, validated, settings, stopped, retries, started)
         progress["finished"] = True

@@ -180,6 +180,18 @@ class TableStore:
         self._save_manifest()
         return self.spark.read.parquet(target)
 
+    def append_state(self, name: str, df: DataFrame) -> None:
+        """Add ``df`` as a new part of a job's own state table."""
+        target = self._next_path(name)
+        df.write.mode("errorifexists").parquet(target)
+        self._current[name] = self.parts(name) + [target]
+        self._save_manifest()
+
+    def read_parts(self, name: str) -> DataFrame | None:
+        """All parts of a state table, or None when it has none yet."""
+        parts = self.parts(name)
+        return self.spark.read.parquet(*parts) if parts else None
+
     def _next_path(self, name: str) -> str:
         existing = [d for d in list_dirs(self.spark, f"{self.root}/{name}") if d.startswith("v")]
         nxt = int(existing[-1][1:]) + 1 if existing else 1
