@@ -139,9 +139,13 @@ def validate_records(records: DataFrame, source: str,
     # stage 2: parsed values
     stage = stage.select("*", *[_VALUE[f.rule](_raw(i)).alias(f"_val{i}")
                                 for i, f in enumerate(fields)])
-    # stage 3: per-field errors
-    stage = stage.select("*", *[_error(f.rule, _raw(i), F.col(f"_val{i}"), now_col).alias(f"_e{i}")
-                                for i, f in enumerate(fields)])
+    # stage 3: per-field errors; the raw views are dropped here so later
+    # operators carry few columns (keeps generated code within JVM limits)
+    keep_types = [F.col(f"_t{i}") for i, f in enumerate(fields) if f.rule == "optional_str"]
+    stage = stage.select(*base_cols, *[F.col(f"_val{i}") for i, _ in enumerate(fields)],
+                         *keep_types,
+                         *[_error(f.rule, _raw(i), F.col(f"_val{i}"), now_col).alias(f"_e{i}")
+                           for i, f in enumerate(fields)])
     errs = {f.key: F.col(f"_e{i}") for i, f in enumerate(fields)}
     vals = {f.key: F.col(f"_val{i}") for i, f in enumerate(fields)}
     fields_ok = F.lit(True)
