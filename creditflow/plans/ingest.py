@@ -23,7 +23,7 @@ from creditflow.operators import load as L
 from creditflow.operators import validate as V
 from creditflow.sources import feed
 from creditflow.sources.store import TableStore
-from creditflow.sources.tables import SOURCES
+from creditflow.sources.tables import INGESTION_RUNS, SOURCES
 
 DEFAULT_NOW = dt.datetime(2026, 9, 1, 12, 0, 0)
 
@@ -197,15 +197,21 @@ def finish_source(store: TableStore, source: str, validated: DataFrame, settings
         plan = plan_source_load(source, validated, store.read(source), store.read("campaigns"),
                                 settings, lambda df: store.scratch(f"{source}-survivors", df))
         # counters first (they read the current snapshot), then the new snapshot
-        counters_row = plan.outcomes.collect()[0].asDict()  # one aggregate row
-        counters = spark.createDataFrame([counters_row])
-        run = run_row(store, source, counters, stopped, started, None, retries)
-        run = spark.createDataFrame(run.collect(), run.schema)   # one row, fixed id
-        append_quarantine(store, plan.quarantine, run.select(F.col("id").alias("_run_id")),
+        counters = plan.outcomes.collect()[0].asDict()  # one aggregate row
+        run_id = int(store.next_id("ingestion_runs").first()["_base"]) + 1
+        status = ("failed" if stopped else
+                  "partial" if counters["records_quarantined"] > 0 else "success")
+        run = spark.createDataFrame(
+            [(run_id, source, started, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status,
+              counters["records_received"], counters["records_ingested"],
+              counters["records_quarantined"], retries, None)], INGESTION_RUNS)
+        append_quarantine(store, plan.quarantine,
+                          spark.createDataFrame([(run_id,)], "_run_id long"),
                           settings.load_time_col())
         store.write(source, plan.table.drop("_matched"))
         store.append("ingestion_runs", run)
-    return counters.withColumn("status", F.lit(run.first()["status"]))
+    return spark.createDataFrame([{**counters, "status": status}]).select(
+        *OUTCOME_COUNTERS, "status")
 
 
 def _failed_source(store: TableStore, source: str, started: dt.datetime, error: str) -> DataFrame:

@@ -45,13 +45,21 @@ def fresh_campaigns(validated: DataFrame, campaigns: DataFrame, settings: LoadSe
                         settings.load_time_col().alias("created_at"))
 
 
-def repair_parents(store: TableStore, settings: LoadSettings) -> int:
-    campaigns = store.read("campaigns")
+def validate_redelivery(store: TableStore, settings: LoadSettings) -> DataFrame:
+    """Validated records of the campaigns re-deliveries (written once)."""
     pages = feed.select_deliveries(store.read("feed_pages"), settings.cutoff, before=False,
                                    source="campaigns")
-    validated = store.scratch("redelivered-campaigns", V.validate_records(
-        feed.unnest_records(pages), "campaigns", settings.now))
-    new = store.scratch("parent-campaigns", fresh_campaigns(validated, campaigns, settings))
+    return store.scratch("redelivered-campaigns", V.validate_records(
+        feed.unnest_records(pages), "campaigns", settings.now).drop("record"))
+
+
+def repair_parents(store: TableStore, settings: LoadSettings,
+                   redelivered: DataFrame | None = None) -> int:
+    """Insert re-delivered campaigns missing from the table; returns how many."""
+    if redelivered is None:
+        redelivered = validate_redelivery(store, settings)
+    campaigns = store.read("campaigns")
+    new = store.scratch("parent-campaigns", fresh_campaigns(redelivered, campaigns, settings))
     n = new.count()
     if n:
         store.write("campaigns", campaigns.unionByName(new))
@@ -120,10 +128,11 @@ def replay_source(store: TableStore, source: str, validated_all: DataFrame,
                                                F.lit(True).alias("_exists"))
         status = status.join(known, "_raw_id", "left")
         recovered = recovered | F.coalesce(F.col("_exists"), F.lit(False))
-    status = store.scratch(f"replay-{source}-status", status.select(
-        "id", recovered.alias("recovered"),
-        F.coalesce("_orphan_reason", "_reason").alias("new_reason")))
-    if survivors.where(F.col("split") != "orphan").limit(1).count():
+    # the outcome stays lazy: it only reads written frames and the campaign
+    # snapshot current now, so counting it and applying it agree
+    status = status.select("id", recovered.alias("recovered"),
+                           F.coalesce("_orphan_reason", "_reason").alias("new_reason"))
+    if not loadable.isEmpty():
         store.write(source, table.drop("_matched"))
     return status
 
@@ -163,8 +172,10 @@ def replay_quarantine(store: TableStore, sources: Sequence[str] | None = None,
     error = None
     try:
         validated = {s: validate_quarantine(store, s, settings) for s in ordered}
+        redelivered = validate_redelivery(store, settings) if wants_parents else None
         for _ in range(max_rounds):
-            round_recovered = repair_parents(store, settings) if wants_parents else 0
+            round_recovered = (repair_parents(store, settings, redelivered)
+                               if wants_parents else 0)
             outcomes = []
             for s in ordered:
                 status = replay_source(store, s, validated[s], settings)

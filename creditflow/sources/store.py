@@ -228,7 +228,14 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     def empty(self, name: str) -> DataFrame:
-        return self.write(name, empty_table(self.spark, name))
+        """Make ``name`` an empty table with its declared schema.
+
+        An empty snapshot needs no data files: the table simply has no parts
+        and reads as a typed frame without rows.
+        """
+        self._current[name] = []
+        self._save_manifest()
+        return self.read(name)
 
     def next_id(self, name: str, column: str = "id") -> DataFrame:
         """One-row frame ``_base``: the largest id in use (0 when empty)."""
