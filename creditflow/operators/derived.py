@@ -137,24 +137,34 @@ def latest_runs_duration(ingestion_runs: DataFrame, latest: int = 6) -> DataFram
 
 
 def relative_credit(results: DataFrame) -> DataFrame:
-    top = F.max("credit").over(Window.partitionBy("conversion_id", "model_name"))
-    return results.select("conversion_id", "touchpoint_id", "model_name",
-                          (F.col("credit").cast("double") * 100.0 / top.cast("double"))
-                          .alias("relative_pct"))
+    """Credit as a percentage of the largest credit of the same journey and
+    model. The largest credit is an aggregate joined back on the journey key,
+    so a very long journey is never held in one window."""
+    keys = ["conversion_id", "model_name"]
+    top = results.groupBy(*keys).agg(F.max("credit").alias("_top"))
+    return results.join(top, keys).select(
+        "conversion_id", "touchpoint_id", "model_name",
+        (F.col("credit").cast("double") * 100.0 / F.col("_top").cast("double")).alias("relative_pct"))
 
 
 def channel_path_transitions(journeys: DataFrame) -> DataFrame:
-    """Counts of channel -> next channel steps, with start and conversion ends."""
-    ordered = Window.partitionBy("conversion_id").orderBy("pos")
-    prev = F.coalesce(F.lag("channel").over(ordered), F.lit("(start)"))
-    steps = journeys.select("conversion_id", "channel", "pos", "n", prev.alias("_prev"))
-    pairs = F.explode(F.when(
-        F.col("pos") == F.col("n"),
-        F.array(F.struct(F.col("_prev").alias("f"), F.col("channel").alias("t")),
-                F.struct(F.col("channel").alias("f"), F.lit("(conversion)").alias("t"))))
-        .otherwise(F.array(F.struct(F.col("_prev").alias("f"), F.col("channel").alias("t")))))
-    return (steps.select("conversion_id", pairs.alias("p"))
-            .groupBy(F.col("p.f").alias("from_channel"), F.col("p.t").alias("to_channel"))
+    """Counts of channel -> next channel steps, with start and conversion ends.
+
+    Each touch is joined to the touch at the next position of the same
+    journey (an equi-join on (conversion_id, pos), unique per row), so no
+    journey has to be ordered inside one task.
+    """
+    steps = journeys.select("conversion_id", "pos", "n", "channel")
+    nxt = steps.select("conversion_id", (F.col("pos") - 1).alias("pos"),
+                       F.col("channel").alias("_next"))
+    inner = (steps.join(nxt, ["conversion_id", "pos"])
+             .select("conversion_id", F.col("channel").alias("f"), F.col("_next").alias("t")))
+    starts = steps.where(F.col("pos") == 1).select(
+        "conversion_id", F.lit("(start)").alias("f"), F.col("channel").alias("t"))
+    ends = steps.where(F.col("pos") == F.col("n")).select(
+        "conversion_id", F.col("channel").alias("f"), F.lit("(conversion)").alias("t"))
+    return (starts.unionByName(inner).unionByName(ends)
+            .groupBy(F.col("f").alias("from_channel"), F.col("t").alias("to_channel"))
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct("conversion_id").alias("journeys")))
 
