@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditflow.session import ensure_checkpoint_dir
+
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
@@ -93,6 +95,7 @@ def journey_pairs(touchpoints: DataFrame, conversions: DataFrame, lookback_days:
             F.floor(conv_micros / c_width))))
          .withColumn("_salt", F.explode(F.sequence(
              F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+         .withColumn("_hot", F.col("_salts").isNotNull())
          .drop("_salts"))
 
     window_start = F.col("conv_at") - F.make_dt_interval(F.lit(int(lookback_days)))
@@ -103,7 +106,19 @@ def journey_pairs(touchpoints: DataFrame, conversions: DataFrame, lookback_days:
         "inner")
     return pairs.select("conversion_id", c["user_id"], "conv_at", "revenue",
                         "touchpoint_id", "occurred_at", "channel",
-                        *(["campaign_id"] if "campaign_id" in touch_cols else []))
+                        *(["campaign_id"] if "campaign_id" in touch_cols else []), "_hot")
+
+
+def _positions(pairs: DataFrame, groups) -> DataFrame:
+    ranked = groups.rank(pairs, [F.col("occurred_at"), F.col("touchpoint_id")], "pos")
+    sized = groups.totals(ranked, {"n": F.count(F.lit(1))})
+    return sized.select(
+        "conversion_id", "touchpoint_id", "user_id", "pos",
+        F.col("n").cast("int").alias("n"),
+        ((_micros("conv_at") - _micros("occurred_at")) / F.lit(float(HOUR_MICROS)))
+        .alias("hours_before"),
+        *[c for c in pairs.columns if c in ("channel", "campaign_id")],
+        "occurred_at", "conv_at", "revenue")
 
 
 def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_days: int = 30,
@@ -115,19 +130,28 @@ def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_d
     Besides the published columns (conversion_id, touchpoint_id, user_id, pos,
     n, hours_before, channel) the frame keeps campaign_id (when the touches
     have it), conv_at, revenue and occurred_at for the models and rollups.
+
+    A journey of an ordinary user has at most ``hot_user_rows`` touches and
+    is ranked with a window in one task. When heavy users exist, their
+    journeys (which may be arbitrarily long) are ranked spread over many
+    tasks and the frame gains a ``_hot`` flag telling the models which rows
+    need the spread computation.
     """
+    from creditflow.operators.ranking import SpreadGroups, WindowGroups
+
+    if hot is None:
+        hot = hot_users(touchpoints, hot_user_rows, max_hot_users)
+    ensure_checkpoint_dir(hot.sparkSession)
+    hot = hot.checkpoint(eager=True)       # tiny; computed once, read twice
     pairs = journey_pairs(touchpoints, conversions, lookback_days, hot_user_rows,
                           max_hot_users, hot)
-    by_conv = Window.partitionBy("conversion_id")
-    ordered = by_conv.orderBy("occurred_at", "touchpoint_id")
-    return pairs.select(
-        "conversion_id", "touchpoint_id", "user_id",
-        F.row_number().over(ordered).cast("int").alias("pos"),
-        F.count(F.lit(1)).over(by_conv).cast("int").alias("n"),
-        ((_micros("conv_at") - _micros("occurred_at")) / F.lit(float(HOUR_MICROS)))
-        .alias("hours_before"),
-        *[c for c in pairs.columns if c in ("channel", "campaign_id")],
-        "occurred_at", "conv_at", "revenue")
+    if hot.isEmpty():
+        return _positions(pairs.drop("_hot"), WindowGroups(["conversion_id"]))
+    width = pairs.sparkSession.sparkContext.defaultParallelism
+    light = _positions(pairs.where(~F.col("_hot")), WindowGroups(["conversion_id"]))
+    heavy = _positions(pairs.where(F.col("_hot")), SpreadGroups(["conversion_id"], width))
+    return (light.withColumn("_hot", F.lit(False))
+            .unionByName(heavy.withColumn("_hot", F.lit(True))))
 
 
 JOURNEY_COLUMNS = ("conversion_id", "touchpoint_id", "user_id", "pos", "n", "hours_before",

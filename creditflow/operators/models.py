@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.operators.journeys import JOURNEYS_SQL
+from creditflow.operators.ranking import SpreadGroups, WindowGroups
 from creditflow.sources.tables import CREDIT, MONEY
 
 UNITS = 1_000_000
@@ -105,34 +106,36 @@ MODELS: dict[str, ModelFn] = {
 }
 
 
-def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bool) -> DataFrame:
-    """Per-touch helpers every model reads: id rank, end ids, decay units."""
-    by_conv = _by_conv()
-    out = journeys.select(
-        "*",
-        F.row_number().over(by_conv.orderBy("touchpoint_id")).alias("idrank"),
-        F.min_by("touchpoint_id", F.struct("pos")).over(by_conv).alias("first_id"),
-        F.max_by("touchpoint_id", F.struct("pos")).over(by_conv).alias("last_id"),
-    )
+def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bool,
+                      groups) -> DataFrame:
+    """Per-touch helpers every model reads: id rank, end ids, decay units.
+
+    ``groups`` ranks and totals per conversion (windows for ordinary
+    journeys, a spread computation for journeys of heavy users).
+    """
+    out = groups.rank(journeys, [F.col("touchpoint_id")], "idrank")
+    out = groups.totals(out, {
+        "first_id": F.min_by("touchpoint_id", F.col("pos")),
+        "last_id": F.max_by("touchpoint_id", F.col("pos"))})
     if need_decay:
         half_life_hours = float(half_life_days) * 24.0
         weight = F.pow(F.lit(0.5), F.greatest(F.col("hours_before"), F.lit(0.0))
                        / F.lit(half_life_hours))
-        out = (out.withColumn("_w", weight)
-               .withColumn("_raw", F.lit(float(UNITS)) * (F.col("_w") / F.sum("_w").over(by_conv)))
+        out = groups.totals(out.withColumn("_w", weight), {"_sw": F.sum("_w")})
+        out = (out.withColumn("_raw", F.lit(float(UNITS)) * (F.col("_w") / F.col("_sw")))
                .withColumn("_fl", F.floor("_raw"))
-               .withColumn("_frac", F.col("_raw") - F.col("_fl"))
-               .withColumn("_left", F.lit(UNITS) - F.sum("_fl").over(by_conv))
-               .withColumn("_drank", F.row_number().over(
-                   by_conv.orderBy(F.col("_frac").desc(), F.col("touchpoint_id"))))
-               .withColumn("decay_units", F.col("_fl")
-                           + F.when(F.col("_drank") <= F.col("_left"), 1).otherwise(0))
-               .drop("_w", "_raw", "_fl", "_frac", "_left", "_drank"))
+               .withColumn("_frac", F.col("_raw") - F.col("_fl")))
+        out = groups.totals(out, {"_sfl": F.sum("_fl")})
+        out = groups.rank(out, [F.col("_frac").desc(), F.col("touchpoint_id")], "_drank")
+        out = (out.withColumn("decay_units", F.col("_fl") + F.when(
+                   F.col("_drank") <= F.lit(UNITS) - F.col("_sfl"), 1).otherwise(0))
+               .drop("_w", "_sw", "_raw", "_fl", "_frac", "_sfl", "_drank"))
     return out
 
 
 def score_units(journeys: DataFrame, models: Sequence[str] | None = None,
-                half_life_days: float = 7.0, carry: Sequence[str] = ()) -> DataFrame:
+                half_life_days: float = 7.0, carry: Sequence[str] = (),
+                groups=None) -> DataFrame:
     """Long frame (conversion_id, touchpoint_id, model_name, units, revenue).
 
     Only touches with units > 0 are kept; ``carry`` names journey columns to
@@ -141,7 +144,8 @@ def score_units(journeys: DataFrame, models: Sequence[str] | None = None,
     models = check_models(models)
     if half_life_days <= 0:
         raise ValueError("half_life_days must be positive")
-    feats = _journey_features(journeys, half_life_days, "time_decay" in models)
+    feats = _journey_features(journeys, half_life_days, "time_decay" in models,
+                              groups or WindowGroups(["conversion_id"]))
     cols = {c: F.col(c) for c in feats.columns}
     scored = F.explode(F.array(*[
         F.struct(F.lit(m).alias("model_name"),
@@ -153,7 +157,7 @@ def score_units(journeys: DataFrame, models: Sequence[str] | None = None,
             .where(F.col("units") > 0))
 
 
-def apportion_revenue(units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def apportion_revenue(units: DataFrame, carry: Sequence[str] = (), groups=None) -> DataFrame:
     """Split each journey's revenue in cents by its units, largest remainder.
 
     cents = revenue x 100; each touch gets floor(cents x units / UNITS); the
@@ -161,28 +165,41 @@ def apportion_revenue(units: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     touchpoint_id. Zero-unit rows have remainder 0 and never receive a cent,
     so they may be filtered beforehand.
     """
-    by_journey = Window.partitionBy("conversion_id", "model_name")
+    groups = groups or WindowGroups(["conversion_id", "model_name"])
     cents = (F.col("revenue") * 100).cast("long")
     product = cents * F.col("units")
-    return (units
-            .withColumn("_cents", cents)
-            .withColumn("_fl", idiv(product, F.lit(UNITS)))
-            .withColumn("_rem", F.pmod(product, F.lit(UNITS)))
-            .withColumn("_left", F.col("_cents") - F.sum("_fl").over(by_journey))
-            .withColumn("_rank", F.row_number().over(
-                by_journey.orderBy(F.col("_rem").desc(), F.col("touchpoint_id"))))
-            .select(
-                "conversion_id", "touchpoint_id", "model_name",
-                (F.col("units").cast("decimal(20,0)") / F.lit(UNITS)).cast(CREDIT).alias("credit"),
-                ((F.col("_fl") + F.when(F.col("_rank") <= F.col("_left"), 1).otherwise(0))
-                 .cast("decimal(20,0)") / F.lit(100)).cast(MONEY).alias("attributed_revenue"),
-                *carry))
+    out = (units.withColumn("_cents", cents)
+           .withColumn("_fl", idiv(product, F.lit(UNITS)))
+           .withColumn("_rem", F.pmod(product, F.lit(UNITS))))
+    out = groups.totals(out, {"_sfl": F.sum("_fl")})
+    out = groups.rank(out, [F.col("_rem").desc(), F.col("touchpoint_id")], "_rank")
+    return out.select(
+        "conversion_id", "touchpoint_id", "model_name",
+        (F.col("units").cast("decimal(20,0)") / F.lit(UNITS)).cast(CREDIT).alias("credit"),
+        ((F.col("_fl") + F.when(F.col("_rank") <= F.col("_cents") - F.col("_sfl"), 1).otherwise(0))
+         .cast("decimal(20,0)") / F.lit(100)).cast(MONEY).alias("attributed_revenue"),
+        *carry)
 
 
 def attribute(journeys: DataFrame, models: Sequence[str] | None = None,
               half_life_days: float = 7.0, carry: Sequence[str] = ()) -> DataFrame:
-    """Attribution rows for the selected models from one journey frame."""
-    return apportion_revenue(score_units(journeys, models, half_life_days, carry), carry)
+    """Attribution rows for the selected models from one journey frame.
+
+    Ordinary journeys are scored with windows, one journey per task. When the
+    frame flags journeys of heavy users (``_hot``), those are scored with
+    ranks and totals spread over many tasks.
+    """
+    if "_hot" not in journeys.columns:
+        return apportion_revenue(score_units(journeys, models, half_life_days, carry), carry)
+    width = journeys.sparkSession.sparkContext.defaultParallelism
+    light = journeys.where(~F.col("_hot")).drop("_hot")
+    heavy = journeys.where(F.col("_hot")).drop("_hot")
+    light_rows = apportion_revenue(score_units(light, models, half_life_days, carry), carry)
+    heavy_units = score_units(heavy, models, half_life_days, carry,
+                              SpreadGroups(["conversion_id"], width))
+    heavy_rows = apportion_revenue(heavy_units, carry,
+                                   SpreadGroups(["conversion_id", "model_name"], width))
+    return light_rows.unionByName(heavy_rows)
 
 
 def attribute_enriched(journeys: DataFrame, models: Sequence[str] | None = None,

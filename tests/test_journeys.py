@@ -102,3 +102,20 @@ def test_interval_join_matches_brute_force_with_hot_users(spark):
         by_conv.setdefault(r.conversion_id, []).append((r.pos, r.n))
     for cid, pn in by_conv.items():
         assert sorted(p for p, _ in pn) == list(range(1, pn[0][1] + 1))
+
+
+def test_heavy_user_path_equals_window_path(spark):
+    """Forcing every busy user onto the spread (multi-task) path changes
+    nothing in journeys or in any model's rows."""
+    import os
+    from creditflow.sources.tables import read_table
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    t, c = read_table(spark, base, "touchpoints"), read_table(spark, base, "conversions")
+    plain = J.assemble_journeys(t, c)
+    spread = J.assemble_journeys(t, c, hot_user_rows=40, max_hot_users=200)
+    assert "_hot" in spread.columns and spread.where("_hot").count() > 0
+    cols = list(J.JOURNEY_COLUMNS)
+    assert sorted(plain.select(*cols).collect()) == sorted(spread.select(*cols).collect())
+    key = ["conversion_id", "touchpoint_id", "model_name", "credit", "attributed_revenue"]
+    assert sorted(M.attribute(plain).select(*key).collect()) == \
+        sorted(M.attribute(spread).select(*key).collect())
