@@ -29,8 +29,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.session import ensure_checkpoint_dir
-
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
@@ -141,11 +139,14 @@ def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_d
 
     if hot is None:
         hot = hot_users(touchpoints, hot_user_rows, max_hot_users)
-    ensure_checkpoint_dir(hot.sparkSession)
-    hot = hot.checkpoint(eager=True)       # tiny; computed once, read twice
+    # at most max_hot_users rows by construction: fetched once, then used as
+    # a literal lookup table in both join sides
+    spark = touchpoints.sparkSession
+    heavy_users = hot.collect()
+    hot = spark.createDataFrame(heavy_users, "user_id string, _salts int")
     pairs = journey_pairs(touchpoints, conversions, lookback_days, hot_user_rows,
                           max_hot_users, hot)
-    if hot.isEmpty():
+    if not heavy_users:
         return _positions(pairs.drop("_hot"), WindowGroups(["conversion_id"]))
     width = pairs.sparkSession.sparkContext.defaultParallelism
     light = _positions(pairs.where(~F.col("_hot")), WindowGroups(["conversion_id"]))
