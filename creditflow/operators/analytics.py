@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.operators.models import MODEL_NAMES, RUN_ATTRIBUTION_SQL, check_models
+from creditflow.operators.models import RUN_ATTRIBUTION_SQL, check_models
 
 GRANULARITIES = ("day", "week", "month")
 MIN_INTERESTING_TOUCHPOINTS = 3

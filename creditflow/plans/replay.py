@@ -27,7 +27,6 @@ from creditflow.operators import validate as V
 from creditflow.plans.ingest import LoadSettings, _to_table, check_sources, run_row
 from creditflow.sources import feed
 from creditflow.sources.store import TableStore
-from creditflow.sources.tables import SOURCES
 
 CAMPAIGN_DEPENDENT = ("ad_spend", "touchpoints")
 
