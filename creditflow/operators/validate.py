@@ -122,7 +122,7 @@ def validate_records(records: DataFrame, source: str,
     for touchpoints, ``organic`` (campaign_id was an explicit JSON null).
 
     The work is staged in projections (raw views, parsed values, errors,
-    verdict) so shared sub-expressions are computed once per record.
+    outcome) so shared sub-expressions are computed once per record.
     """
     if source not in SCHEMAS:
         raise ValueError(f"unknown source {source!r}")
@@ -157,7 +157,7 @@ def validate_records(records: DataFrame, source: str,
         record_err = F.when(fields_ok & (clicks > imps), F.concat(
             F.lit("clicks ("), clicks.cast("string"), F.lit(") cannot exceed impressions ("),
             imps.cast("string"), F.lit(")")))
-    # stage 4: verdict, typed columns, reason
+    # stage 4: outcome, typed columns, reason
     stage = stage.select("*", fields_ok.alias("_fields_ok"), record_err.alias("_rec_err"))
     valid = F.col("_fields_ok") & F.col("_rec_err").isNull()
     bad = [F.when(errs[k].isNotNull(), F.lit(k)) for k in BAD_FIELD_ORDER[source]]
