@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,7 +136,7 @@ def fit(rows: DataFrame, families: Sequence[tuple[str, Family]], regularisation:
         model = LogisticRegression(regParam=regularisation, maxIter=rounds).fit(table.where("NOT held"))
         weights, intercept = model.coefficients.toArray(), float(model.intercept)
         scored = model.transform(table.where("held")).select(
-            "label", F.udf(lambda raw: float(raw[1]), "double")("rawPrediction").alias("margin"))
+            "label", vector_to_array("rawPrediction")[1].alias("margin"))
         return HashedModel(families, weights, intercept, fit_calibration(scored))
     finally:
         table.unpersist()

@@ -7,9 +7,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import creditflow
-from creditflow.llm import quality_rules
+from creditflow.llm import curriculum_mix, packing, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -23,3 +24,29 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents")
     model = quality_rules.fit_quality(documents, _table(spark, base_dir, "labels"))
     return quality_rules.judge_quality(documents, model)
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a curriculum over all sources takes of every document, in the
+    order in which training first meets it (documents that are left out last)."""
+    documents = _table(spark, base_dir, "documents")
+    mix = curriculum_mix.training_positions(documents, curriculum_mix.repeating_schedule(documents))
+    first = F.coalesce(F.try_element_at("positions", F.lit(1)), F.lit(1.0))
+    return (mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                       first.alias("position")).repartitionByRange("position").sortWithinPartitions("position"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels;
+    ``held_out`` marks the documents whose labels the model never sees."""
+    documents = _table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_toxicity(documents, _table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, base_dir, "documents"), tokenizer)

@@ -2,7 +2,7 @@
 
 The functions work on the UTF-8 bytes of many documents at once, so a task
 touches every byte a fixed number of times and never builds a Python string.
-A column is handed out in slices of a few megabytes, which bounds the memory
+A column is handed out in slices of some hundred kilobytes, which bounds the memory
 of a task whatever the batch size; a single longer document is one slice.
 
 A word is a run of bytes other than ASCII white space (tab to carriage return
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 400_000
 # Rows of a slice; a document's number in its slice shares a 64-bit sort key
 # with the upper 50 bits of a hash.
 SLICE_ROWS = 1 << 14
@@ -88,13 +88,19 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table[:length]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """64-bit hash of the bytes of each span, the same wherever the span lies."""
+def span_hasher(data: np.ndarray, codes: np.ndarray = BYTE_CODES):
+    """A function of the starts and ends of spans that gives a 64-bit hash of
+    the bytes of each, the same wherever the span lies."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * _power_table(_ODD, len(data)), out=sums[1:], dtype=np.uint64)
     shift_back = _power_table(_INVERSE, len(data) + 1)
-    return mix((sums[ends] - sums[starts]) * shift_back[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * shift_back[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """64-bit hash of the bytes of each span."""
+    return span_hasher(data, codes)(starts, ends)
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
