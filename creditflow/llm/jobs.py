@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import creditflow
-from creditflow.llm import curriculum_mix, packing, quality_rules, toxicity
+from creditflow.llm import curriculum_mix, jaccard_join, packing, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -33,7 +33,7 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     mix = curriculum_mix.training_positions(documents, curriculum_mix.repeating_schedule(documents))
     first = F.coalesce(F.try_element_at("positions", F.lit(1)), F.lit(1.0))
     return (mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                       first.alias("position")).repartitionByRange("position").sortWithinPartitions("position"))
+                       first.alias("position")).repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,3 +50,8 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, base_dir, "documents"), tokenizer)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.linked_documents(_table(spark, base_dir, "documents"), words=3, percent=90)
