@@ -11,6 +11,7 @@ gap more tightly.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from creditflow.session import new_work_dir
 
@@ -31,23 +33,42 @@ class ChunkTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
     The tokenizer drops white space and never looks across it, so a text is
-    tokenized chunk by chunk and equal chunks only once.
+    tokenized chunk by chunk and equal chunks only once. New words go through
+    the tokenizer in long runs, which costs half as much as one by one; the
+    tokens that end a word (``</w>``) tell them apart again.
     """
 
     #: white space to str.split but not to the tokenizer
     SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+    RUN = 200
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+        self._marks = dict(zip(".,", self._encode([".", ","])))
         self._memo: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, chunks: set[str]) -> None:
+        marked = {c: c[:-1] for c in chunks if c[-1] in self._marks and _stays_letters(c[:-1])}
+        words = [c for c in chunks.difference(marked).union(marked.values()) if c not in self._memo]
+        letters, others = [c for c in words if c.isalpha()], [c for c in words if not c.isalpha()]
+        runs = [letters[at:at + self.RUN] for at in range(0, len(letters), self.RUN)]
+        for run, raw in zip(runs, self._encode([" ".join(run) for run in runs])):
+            ends = (4 * np.flatnonzero(self._ends_word[np.frombuffer(raw, "<u4")]) + 4).tolist()
+            if len(ends) == len(run):
+                self._memo.update(zip(run, (raw[a:b] for a, b in zip([0, *ends], ends))))
+            else:  # a letter whose lower case is more than a letter
+                others += run
+        self._memo.update(zip(others, self._encode(others)))
+        self._memo.update((c, self._memo[word] + self._marks[c[-1]]) for c, word in marked.items())
+
     def ids(self, text: str) -> bytes:
         if any(map(text.__contains__, self.SEPARATORS)):
             return self._encode([text])[0]
@@ -55,14 +76,19 @@ class ChunkTokenizer:
         try:
             return b"".join(map(self._memo.__getitem__, chunks))
         except KeyError:
-            new = list(set(chunks).difference(self._memo))
+            new = set(chunks).difference(self._memo)
             if len(self._memo) + len(new) > MEMO_CHUNKS:
                 self._memo.clear()
-                new = list(set(chunks))
-            self._memo.update(zip(new, self._encode(new)))
+                new = set(chunks)
+            self._learn(new)
             return b"".join(map(self._memo.__getitem__, chunks))
 
 
+def _stays_letters(word: str) -> bool:
+    """Whether a word has only letters, also as the tokenizer normalizes it."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 _tokenizers: dict[int, ChunkTokenizer] = {}
 
 
@@ -89,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         for batch in batches:
             rows, starts, lengths, sums = [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = tokenizer.ids(text.as_py() or "") + end
+                ids = tokenizer.ids(text.as_py() or "") + end  # every document ends with this id
                 for at in range(0, len(ids), step):
                     part = ids[at:at + step]
                     rows.append(row)
