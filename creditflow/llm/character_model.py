@@ -1,0 +1,134 @@
+"""Character n-gram language models with modified Kneser-Ney smoothing.
+
+Texts are read as symbols: the most frequent UTF-8 bytes of the training text
+with A-Z in lower case, and one symbol for all others. With 47 such bytes and
+n-grams of four, a model has at most 48 ** 4 (five million) probabilities,
+however large the corpus; that bound lets every task hold it as one table.
+Counting is spread: each task counts its own texts, and the counts of equal
+n-grams meet in the shard of their hash.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from creditflow.llm import text_arrays as A
+
+ORDER = 4
+SYMBOLS = 48
+NO_MODEL = np.full(SYMBOLS ** ORDER, np.log2(SYMBOLS), np.float32)
+
+
+def symbol_table(documents: DataFrame) -> np.ndarray:
+    """The symbol of each byte value, chosen by frequency in all texts; 0 is
+    the symbol of rare bytes."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256, np.int64)
+        for batch in batches:
+            for text in A.text_slices(batch.column(0)):
+                total += np.bincount(A.LOWER[text.data], minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "times"])
+
+    counts = documents.select("text").mapInArrow(counted, "byte long, times long").groupBy("byte").agg(
+        F.sum("times").alias("times")).where("times > 0").collect()  # 256 rows at most
+    frequent = sorted(counts, key=lambda row: (-row.times, row.byte))[:SYMBOLS - 1]
+    table = np.zeros(256, np.uint8)
+    table[[row.byte for row in frequent]] = np.arange(1, len(frequent) + 1)
+    return table[A.LOWER]
+
+
+def ngrams(data: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each byte but the first ones, as one number."""
+    read = symbols[data].astype(np.int32)
+    packed = np.zeros(max(len(data) - ORDER + 1, 0), np.int32)
+    for step in range(ORDER):
+        packed = packed * SYMBOLS + read[step:step + len(packed)]
+    return packed
+
+
+def count_ngrams(documents: DataFrame, symbols: np.ndarray, group: str | None = None) -> DataFrame:
+    """``ngram`` and ``times`` over all texts of at least ``ORDER`` bytes; with
+    ``group``, a boolean column, also ``times_in`` where it is true."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, inside = np.zeros(SYMBOLS ** ORDER, np.int64), np.zeros(SYMBOLS ** ORDER if group else 0, np.int64)
+        for batch in batches:
+            chosen = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False) if group else None
+            for text in A.text_slices(batch.column(0)):
+                found = ngrams(text.data, symbols)
+                own = np.ones(len(found), bool)
+                for step in range(1, ORDER):  # n-grams that cross into the next text
+                    edge = text.bounds[1:-1] - step
+                    own[edge[(edge >= 0) & (edge < len(own))]] = False
+                kinds, times = np.unique(found[own], return_counts=True)
+                total[kinds] += times
+                if group:
+                    doc = np.repeat(chosen[text.first:text.last], np.diff(text.bounds))[:len(found)]
+                    kinds, times = np.unique(found[own & doc], return_counts=True)
+                    inside[kinds] += times
+        seen = np.flatnonzero(total)
+        columns = [seen, total[seen]] + ([inside[seen]] if group else [])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["ngram", "times", "times_in"][:len(columns)])
+
+    columns = ["text", group] if group else ["text"]
+    sums = [F.sum(name).alias(name) for name in (["times", "times_in"] if group else ["times"])]
+    return documents.select(*columns).mapInArrow(
+        counted, "ngram long, times long" + ", times_in long" * bool(group)).groupBy("ngram").agg(*sums)
+
+
+def kneser_ney_bits(ngram: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Bits that each possible n-gram's last symbol costs after the others.
+
+    Interpolated modified Kneser-Ney: three discounts for counts of one, two
+    and more, and below the full length counts of distinct contexts instead of
+    occurrences. Without counts every symbol costs the same.
+    """
+    if not times.sum():
+        return NO_MODEL
+    counts = np.zeros(SYMBOLS ** ORDER, np.int64)
+    counts[ngram] = times
+    levels = [counts.reshape(-1, SYMBOLS)]
+    for length in range(ORDER - 1, 0, -1):
+        counts = (counts.reshape(SYMBOLS, SYMBOLS ** length) > 0).sum(axis=0)
+        levels.append(counts.reshape(-1, SYMBOLS))
+    chance = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
+    for level in reversed(levels):
+        one, two, three, four = ((level == n).sum() for n in (1, 2, 3, 4))
+        share = one / max(one + 2 * two, 1)
+        cut = np.clip([0, 1 - 2 * share * two / max(one, 1), 2 - 3 * share * three / max(two, 1),
+                       3 - 4 * share * four / max(three, 1)], 0, [0, 0.95, 1.9, 2.85]).astype(np.float32)
+        cut[1:] = np.maximum(cut[1:], 0.05)
+        taken = cut[np.minimum(level, 3)]
+        total = level.sum(axis=1, keepdims=True).astype(np.float32)
+        seen = total > 0
+        lower = np.broadcast_to(chance[None], (len(level) // len(chance), *chance.shape)).reshape(level.shape)
+        spare = np.where(seen, taken.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
+        chance = ((level - taken) / np.maximum(total, 1) + spare * lower).astype(np.float32)
+    return -np.log2(chance.reshape(-1))
+
+
+def mean_bits(text: A.TextSlice, symbols: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Mean cost of the symbols of each text that have a full context; 0 for
+    texts without one."""
+    cost = np.zeros(len(text.data))
+    found = ngrams(text.data, symbols)
+    cost[len(cost) - len(found):] = bits[found]
+    for step in range(ORDER - 1):  # the first symbols of a text have no context of their own
+        edge = text.bounds[:-1] + step
+        cost[edge[edge < text.bounds[1:]]] = 0
+    return A.sums_between(cost, text.bounds) / np.maximum(np.diff(text.bounds) - ORDER + 1, 1)
+
+
+def marked_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """All documents with ``wanted``: true for about ``rows`` of those whose
+    ``label`` is 1. The join's small side is bounded by ``rows``."""
+    known = labels.where((F.col(label) == 1) & F.col("doc_id").isNotNull())
+    share = rows / max(known.count(), rows)
+    chosen = (known.where(F.abs(F.xxhash64("doc_id", F.lit("wanted"))) % 1_000_000 < int(share * 1_000_000))
+              .select(F.col("doc_id").alias("_wanted")).distinct())
+    return documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_wanted"), "left").withColumn(
+        "wanted", F.col("_wanted").isNotNull()).drop("_wanted")

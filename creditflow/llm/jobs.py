@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import creditflow
-from creditflow.llm import curriculum_mix, jaccard_join, packing, quality_rules, toxicity
+from creditflow.llm import (curriculum_mix, domain_score, jaccard_join, packing, perplexity_filter, quality_rules,
+                            toxicity, url_filter)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,23 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.linked_documents(_table(spark, base_dir, "documents"), words=3, percent=90)
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by rule, else by what the URLs
+    that rules judge have taught the model."""
+    pages = _table(spark, base_dir, "pages")
+    return url_filter.judge_urls(pages, url_filter.fit_urls(url_filter.labelled_urls(pages)))
+
+
+def trusted_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether
+    it stays within the usual range of its language."""
+    return perplexity_filter.filter_by_perplexity(
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def wanted_domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more every document reads like good text than like the corpus."""
+    return domain_score.score_by_cross_entropy(
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
