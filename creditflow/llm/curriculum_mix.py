@@ -14,7 +14,7 @@ its buckets. A source of any size is thus read in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.session import new_work_dir
@@ -132,10 +132,10 @@ def mixed_documents(documents: DataFrame, schedule: DataFrame,
                     most_repeats: float = MOST_REPEATS) -> DataFrame:
     """The mix itself: each document as often as it is used, with the columns
     it came with, in the order of training."""
-    columns = documents.columns
-    return (training_positions(documents, schedule, most_repeats)
-            .select(*columns, F.explode("positions").alias("_position"))
-            .repartitionByRange("_position").sortWithinPartitions("_position").select(*columns))
+    packed = documents.select("doc_id", "text", "source", F.struct("*").alias("_document"))
+    return (training_positions(packed, schedule, most_repeats)
+            .select("_document", F.explode("positions").alias("_position"))
+            .repartitionByRange("_position").sortWithinPartitions("_position").select("_document.*"))
 
 
 def repeating_schedule(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)) -> DataFrame:
@@ -144,8 +144,6 @@ def repeating_schedule(documents: DataFrame, weights: tuple[float, ...] = (1.0,
     Every second source is phased out and the others are phased in: the weight
     moves between half and one and a half times its mean.
     """
-    from pyspark.sql import Window
-
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     mean = F.array(*map(F.lit, weights))[(F.col("number") % len(weights)).cast("int")]
     early = F.when(F.col("number") % 2 == 0, 1.5).otherwise(0.5)

@@ -23,9 +23,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditflow.llm import groups as G
 from creditflow.llm import text_arrays as A
 from creditflow.llm.components import connected_components
 from creditflow.session import new_work_dir
@@ -145,11 +146,7 @@ def shingle_counts(documents: DataFrame, words: int) -> DataFrame:
 
 
 def candidate_links(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of nodes that connect all sets with an equal sketch block.
-
-    A key that several sets of a batch share leaves the batch once, with one
-    pair for each further set, so a frequent key stays small.
-    """
+    """Pairs of nodes that connect all sets with an equal sketch block."""
     bands = size_bands(percent)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,24 +157,9 @@ def candidate_links(documents: DataFrame, words: int, percent: int) -> DataFrame
                 found, docs = sketch_keys(shingles, first, percent, bands)
                 keys.append(found)
                 nodes.append(_nodes(shingles, first)[docs])
-            key, node = np.concatenate(keys), np.concatenate(nodes)
-            order = np.argsort(key, kind="stable")
-            key, node = key[order], node[order]
-            start = np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
-            lead = node[np.flatnonzero(start)][np.cumsum(start) - 1]
-            paired = ~start & (lead != node)
-            links = np.unique(np.stack([lead[paired], node[paired]]), axis=1) if paired.any() else np.zeros((2, 0), np.int64)
-            alone = int(start.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([key[start].astype(np.int64), links[0] ^ links[1]])),
-                 pa.array(np.concatenate([node[start], links[1]])),
-                 pa.array(np.concatenate([node[start], links[0]]), mask=np.arange(alone + links.shape[1]) < alone)],
-                names=["key", "node", "other"])
+            yield G.keyed_nodes(np.concatenate(keys), np.concatenate(nodes))
 
-    rows = documents.select("text").mapInArrow(keyed, "key long, node long, other long")
-    lead = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    return (rows.select("node", F.coalesce("other", lead).alias("other"))
-            .where("node != other").distinct())
+    return G.links_by_key(documents.select("text").mapInArrow(keyed, G.KEYED))
 
 
 def _bit_sketches(shingles: np.ndarray, first: np.ndarray, bits: int) -> np.ndarray:
@@ -233,23 +215,6 @@ def links_within(shingles: np.ndarray, first: np.ndarray, side: np.ndarray, perc
     return links
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Consecutive rows with equal ``key``, across batches."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        values = batch.column(key).to_numpy()
-        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
-        for begin, end in zip(cuts[:-1], cuts[1:]):
-            if begin == end:
-                continue
-            if waiting and waiting[0].column(key)[0].as_py() != values[begin]:
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(batch.slice(begin, end - begin))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def exact_links(documents: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between the nodes of each group.
 
@@ -257,18 +222,11 @@ def exact_links(documents: DataFrame, members: DataFrame, words: int, percent: i
     with many documents is dealt into parts, and every two parts meet in a
     task of their own.
     """
-    parts = F.greatest(F.ceil(F.count("*") / F.lit(PART_DOCUMENTS)),
-                       F.ceil(F.sum("n_shingles") / F.lit(PART_SHINGLES))).cast("int")
-    sized = members.join(members.groupBy("group").agg(parts.alias("parts")), "group")
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-        F.xxhash64("group", F.least(other, F.col("own")), F.greatest(other, F.col("own"))).alias("tile"),
-        (F.when(other < F.col("own"), 1).otherwise(0)).alias("side")))
-    placed = sized.withColumn("own", own).select("doc_id", "node", tiles.alias("tiles"))
+    placed = G.deal_groups(members, "n_shingles", PART_DOCUMENTS, PART_SHINGLES).select("doc_id", "node", "tiles")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: list[tuple[int, int]] = []
-        for table in _runs(batches, "tile"):
+        for table in G.runs(batches, "tile"):
             table = table.combine_chunks()
             sets, offset, nodes = [], [0], []
             for text in A.text_slices(table.column("text").chunk(0)):
@@ -305,8 +263,7 @@ def linked_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
 
     groups = connected_components(candidate_links(documents, words, percent))
-    groups = groups.union(groups.select("component", "component").distinct()).toDF("node", "group")
-    links = connected_components(exact_links(documents, nodes.join(groups, "node"), words, percent))
+    links = connected_components(exact_links(documents, nodes.join(G.with_roots(groups), "node"), words, percent))
 
     named = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -315,3 +272,12 @@ def linked_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
     copies = nodes.select("node", F.col("doc_id").alias("_first"))
     return (counts.join(copies, "node", "left").join(found, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "_first", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
+    """The documents with the smallest ``doc_id`` of their group, as they are.
+
+    Documents without words stay, and of rows with the same ``doc_id`` one stays.
+    """
+    first = linked_documents(documents, words, percent).where("doc_id = component_id").select("doc_id")
+    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import creditflow
-from creditflow.llm import (curriculum_mix, domain_score, jaccard_join, packing, perplexity_filter, quality_rules,
-                            toxicity, url_filter)
+from creditflow.llm import (curriculum_mix, domain_score, jaccard_join, line_dedup, packing, perplexity_filter,
+                            quality_rules, toxicity, url_filter)
 
 
-def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     # Python workers import this package too; where it is not installed they find it here
     spark.sparkContext.environment["PYTHONPATH"] = os.path.dirname(os.path.dirname(creditflow.__file__))
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -22,15 +22,15 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics, a learned quality score and a verdict for every document."""
-    documents = _table(spark, base_dir, "documents")
-    model = quality_rules.fit_quality(documents, _table(spark, base_dir, "labels"))
+    documents = read_table(spark, base_dir, "documents")
+    model = quality_rules.fit_quality(documents, read_table(spark, base_dir, "labels"))
     return quality_rules.judge_quality(documents, model)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a curriculum over all sources takes of every document, in the
     order in which training first meets it (documents that are left out last)."""
-    documents = _table(spark, base_dir, "documents")
+    documents = read_table(spark, base_dir, "documents")
     mix = curriculum_mix.training_positions(documents, curriculum_mix.repeating_schedule(documents))
     first = F.coalesce(F.try_element_at("positions", F.lit(1)), F.lit(1.0))
     return (mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
@@ -40,9 +40,9 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels;
     ``held_out`` marks the documents whose labels the model never sees."""
-    documents = _table(spark, base_dir, "documents")
+    documents = read_table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = toxicity.fit_toxicity(documents, _table(spark, base_dir, "labels").where(~held_out))
+    model = toxicity.fit_toxicity(documents, read_table(spark, base_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -50,18 +50,18 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(_table(spark, base_dir, "documents"), tokenizer)
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), tokenizer)
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return jaccard_join.linked_documents(_table(spark, base_dir, "documents"), words=3, percent=90)
+    return jaccard_join.linked_documents(read_table(spark, base_dir, "documents"), words=3, percent=90)
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by rule, else by what the URLs
     that rules judge have taught the model."""
-    pages = _table(spark, base_dir, "pages")
+    pages = read_table(spark, base_dir, "pages")
     return url_filter.judge_urls(pages, url_filter.fit_urls(url_filter.labelled_urls(pages)))
 
 
@@ -69,10 +69,15 @@ def trusted_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether
     it stays within the usual range of its language."""
     return perplexity_filter.filter_by_perplexity(
-        _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
 
 
 def wanted_domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much more every document reads like good text than like the corpus."""
     return domain_score.score_by_cross_entropy(
-        _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+        read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents have already."""
+    return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents")).select("doc_id", "text", "lines_dropped")

@@ -21,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditflow.llm import text_arrays as A
 from creditflow.llm.calibration import Calibration, fit_calibration
@@ -160,9 +161,9 @@ def text_features(documents: DataFrame, lexicon: Lexicon, *keep: str) -> DataFra
                      *(pa.array(np.concatenate(column).astype(np.float64)) for column in zip(*parts))],
                     names=[*keep, *FEATURES])
 
-    kept = [f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in keep]
-    return documents.select(*keep, "text").mapInArrow(
-        features, ", ".join([*kept, *(f"{name} double" for name in FEATURES)]))
+    schema = T.StructType([*(documents.schema[name] for name in keep),
+                           *(T.StructField(name, T.DoubleType()) for name in FEATURES)])
+    return documents.select(*keep, "text").mapInArrow(features, schema)
 
 
 class ToxicityModel(NamedTuple):
@@ -197,13 +198,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROW
         sample.unpersist()
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
+def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD,
+                   keep: str = "doc_id") -> DataFrame:
+    """The column ``keep``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
     Every text gets a score, null and empty ones that of a text without words.
     Only the text counts.
     """
-    table = text_features(documents, model.lexicon, "doc_id")
+    table = text_features(documents, model.lexicon, keep)
     if model.trees is None:
         scored = table.withColumn("margin", F.lit(0.0))
     else:
@@ -216,5 +218,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     def probability(margin: pd.Series) -> pd.Series:
         return pd.Series(calibration.probability(margin.to_numpy()))
 
-    return scored.select("doc_id", probability("margin").alias("score")).withColumn(
+    return scored.select(keep, probability("margin").alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents, whole and with all their columns, that score below ``threshold``."""
+    packed = documents.select(F.struct("*").alias("_document"), "text")
+    return score_toxicity(packed, model, threshold, "_document").where("predicted = 0").select("_document.*")
