@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import creditflow
 from creditflow.llm import (curriculum_mix, domain_score, jaccard_join, line_dedup, packing, perplexity_filter,
-                            quality_rules, toxicity, url_filter)
+                            quality_rules, toxicity, url_filter, vector_join)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,8 @@ def wanted_domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that earlier documents have already."""
     return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents")).select("doc_id", "text", "lines_dropped")
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vector_join.linked_vectors(read_table(spark, base_dir, "embeddings"))

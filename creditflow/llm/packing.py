@@ -25,7 +25,8 @@ from creditflow.session import new_work_dir
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-MEMO_CHUNKS = 500_000
+MEMO_CHUNKS = 300_000
+TEXTS_AT_ONCE = 200
 RANK_BUCKETS = 256
 
 
@@ -50,6 +51,7 @@ class ChunkTokenizer:
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self._marks = dict(zip(".,", self._encode([".", ","])))
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # what the memo held before it was full
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
@@ -69,19 +71,20 @@ class ChunkTokenizer:
         self._memo.update(zip(others, self._encode(others)))
         self._memo.update((c, self._memo[word] + self._marks[c[-1]]) for c, word in marked.items())
 
-    def ids(self, text: str) -> bytes:
-        if any(map(text.__contains__, self.SEPARATORS)):
-            return self._encode([text])[0]
-        chunks = text.split()
-        try:
-            return b"".join(map(self._memo.__getitem__, chunks))
-        except KeyError:
-            new = set(chunks).difference(self._memo)
-            if len(self._memo) + len(new) > MEMO_CHUNKS:
-                self._memo.clear()
-                new = set(chunks)
-            self._learn(new)
-            return b"".join(map(self._memo.__getitem__, chunks))
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text."""
+        plain = [not any(map(text.__contains__, self.SEPARATORS)) for text in texts]
+        chunks = [text.split() if simple else [] for text, simple in zip(texts, plain)]
+        new = set().union(*chunks).difference(self._memo)
+        known = new.intersection(self._older)
+        if len(self._memo) + len(new) > MEMO_CHUNKS:
+            self._older, self._memo = self._memo, {}
+            new = set().union(*chunks)
+            known = new.intersection(self._older)
+        self._memo.update((chunk, self._older[chunk]) for chunk in known)
+        self._learn(new - known)
+        return [b"".join(map(self._memo.__getitem__, found)) if simple else self._encode([text])[0]
+                for text, simple, found in zip(texts, plain, chunks)]
 
 
 def _stays_letters(word: str) -> bool:
@@ -114,14 +117,16 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         tokenizer, end, step = _tokenizer(definition.value), np.array([END_OF_DOCUMENT], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows, starts, lengths, sums = [], [], [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = tokenizer.ids(text.as_py() or "") + end  # every document ends with this id
-                for at in range(0, len(ids), step):
-                    part = ids[at:at + step]
-                    rows.append(row)
-                    starts.append(at // 4)
-                    lengths.append(len(part) // 4)
-                    sums.append(zlib.crc32(part))
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = [text or "" for text in batch.column("text").slice(first, TEXTS_AT_ONCE).to_pylist()]
+                for row, ids in enumerate(tokenizer.ids(texts), first):
+                    ids += end  # every document ends with this id
+                    for at in range(0, len(ids), step):
+                        part = ids[at:at + step]
+                        rows.append(row)
+                        starts.append(at // 4)
+                        lengths.append(len(part) // 4)
+                        sums.append(zlib.crc32(part))
             starts = np.array(starts, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array((starts // capacity).astype(np.int32)),
