@@ -20,6 +20,15 @@ class Calibration(NamedTuple):
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return np.clip(np.interp(margin, self.margins, self.probabilities), 0.0, 1.0)
 
+    def margin(self, probability: float) -> float:
+        """The lowest margin with at least this probability; infinite if none has."""
+        at = int(np.searchsorted(self.probabilities, probability))
+        if at in (0, len(self.probabilities)):
+            return float("-inf" if at == 0 else "inf")
+        low, high = self.probabilities[at - 1:at + 1]
+        start, end = self.margins[at - 1:at + 1]
+        return float(start + (end - start) * (probability - low) / (high - low))
+
 
 def fit_calibration(scored: DataFrame) -> Calibration:
     """Fit on columns ``margin`` and ``label`` of rows the classifier has not

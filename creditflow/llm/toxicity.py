@@ -17,11 +17,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditflow.llm import text_arrays as A
 from creditflow.llm.calibration import Calibration, fit_calibration
@@ -149,21 +147,18 @@ def _features(text: A.TextSlice, lexicon: Lexicon, person: np.ndarray) -> list[n
 
 
 def text_features(documents: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
-    """The dense features of every text beside the columns to keep."""
+    """The dense features of every text as vector ``features``, beside the
+    columns to keep. Only the texts travel to Python."""
     person = _hash_words(SECOND_PERSON)
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [_features(text, lexicon, person) for text in A.text_slices(batch.column("text"))]
-            if parts:
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name) for name in keep),
-                     *(pa.array(np.concatenate(column).astype(np.float64)) for column in zip(*parts))],
-                    names=[*keep, *FEATURES])
+    def features(texts: pa.Array) -> pa.Array:
+        parts = [np.stack(_features(text, lexicon, person), axis=1) for text in A.text_slices(texts)]
+        values = np.concatenate([np.zeros((0, len(FEATURES))), *parts])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * len(FEATURES), pa.int32()),
+                                        pa.array(values.reshape(-1)))
 
-    schema = T.StructType([*(documents.schema[name] for name in keep),
-                           *(T.StructField(name, T.DoubleType()) for name in FEATURES)])
-    return documents.select(*keep, "text").mapInArrow(features, schema)
+    found = F.arrow_udf(features, "array<double>")("text")
+    return documents.select(*keep, found.alias("features")).withColumn("features", array_to_vector("features"))
 
 
 class ToxicityModel(NamedTuple):
@@ -187,9 +182,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROW
         share = table.where("_part < 4").agg(F.avg("label")).first()[0] or 0.0
         if share in (0.0, 1.0):
             return ToxicityModel(lexicon, None, Calibration(np.zeros(1), np.full(1, share)))
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
-        trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(vectors.where("_part < 4"))
-        held = trees.transform(vectors.where("_part = 4")).select(
+        trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(table.where("_part < 4"))
+        held = trees.transform(table.where("_part = 4")).select(
             "label", vector_to_array("rawPrediction")[1].alias("margin"))
         calibration = fit_calibration(held)
         table.unpersist()
@@ -198,31 +192,32 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROW
         sample.unpersist()
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD,
-                   keep: str = "doc_id") -> DataFrame:
-    """The column ``keep``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
+def _margins(documents: DataFrame, model: ToxicityModel, keep: str) -> DataFrame:
+    """The column ``keep`` and the trees' ``margin`` of every text."""
+    table = text_features(documents, model.lexicon, keep)
+    if model.trees is None:
+        return table.select(keep, F.lit(0.0).alias("margin"))
+    return model.trees.transform(table).select(keep, vector_to_array("rawPrediction")[1].alias("margin"))
+
+
+def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
     Every text gets a score, null and empty ones that of a text without words.
     Only the text counts.
     """
-    table = text_features(documents, model.lexicon, keep)
-    if model.trees is None:
-        scored = table.withColumn("margin", F.lit(0.0))
-    else:
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
-        scored = model.trees.transform(vectors).withColumn("margin", vector_to_array("rawPrediction")[1])
-
     calibration = model.calibration  # the trees live in the JVM and cannot travel to the workers
 
     @F.pandas_udf("double")
     def probability(margin: pd.Series) -> pd.Series:
         return pd.Series(calibration.probability(margin.to_numpy()))
 
-    return scored.select(keep, probability("margin").alias("score")).withColumn(
+    return _margins(documents, model, "doc_id").select("doc_id", probability("margin").alias("score")).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The documents, whole and with all their columns, that score below ``threshold``."""
     packed = documents.select(F.struct("*").alias("_document"), "text")
-    return score_toxicity(packed, model, threshold, "_document").where("predicted = 0").select("_document.*")
+    limit = model.calibration.margin(threshold)
+    return _margins(packed, model, "_document").where(F.col("margin") < limit).select("_document.*")
