@@ -30,6 +30,7 @@ MAX_SKEW_DAYS = 1       # tolerated clock skew into the future
 MAX_REASON_LENGTH = 400
 MAX_LISTED_ERRORS = 3
 MAX_MONEY = "9999999999.99"   # largest value of decimal(12,2)
+MAX_COUNT = "9223372036854775807"   # largest value of bigint
 
 # Leading/trailing white space as Python's str.strip() sees it.
 _STRIP = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -37,6 +38,8 @@ _STRIP = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 _ISO_TS = (r"^\d{4}-\d{2}-\d{2}"
            r"([T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_LONG_FRACTION = r"^([+-]?\d*\.\d{3})\d+$"
+_FRACTION = r"^[+-]?\d*\.0*[1-9]\d*$"
 _INT_TEXT = r"^[+-]?\d+$"
 _NON_FINITE = r"(?i)^[+-]?(s?nan|inf|infinity)$"
 # Unix seconds representable as a calendar instant (years 1 to 9999).
@@ -197,8 +200,11 @@ def decimal_value(r: Raw) -> Column:
 
 
 def money_value(r: Raw) -> Column:
-    """HALF_UP to cents."""
-    return F.round(decimal_value(r), 2)
+    """HALF_UP to cents, rounded once: the third decimal decides, so the text
+    of a plain number is cut after it."""
+    cut = F.when(r.text.rlike(_LONG_FRACTION), F.regexp_extract(r.text, _LONG_FRACTION, 1)
+                 .try_cast("decimal(38,3)"))
+    return F.round(F.coalesce(cut, decimal_value(r)), 2)
 
 
 def money_error(r: Raw, value: Column) -> Column:
@@ -230,8 +236,9 @@ def count_error(r: Raw, value: Column) -> Column:
             .when(~_is_number(r.t) & (r.t != "STRING"),
                   F.concat(F.lit("must be an integer, got "), r.ptype))
             .when(value.isNull(), F.concat(F.lit("not a valid integer: "), r.repr))
-            .when(value != F.floor(value),
+            .when((value != F.floor(value)) | r.text.rlike(_FRACTION),
                   F.concat(F.lit("must be a whole number, got "), r.repr))
+            .when(value > F.lit(MAX_COUNT).cast("decimal(20,0)"), "count out of range")
             .when(value < 0, "Input should be greater than or equal to 0"))
 
 

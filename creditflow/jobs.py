@@ -21,12 +21,13 @@ from creditflow.operators import derived as D
 from creditflow.operators import journeys as J
 from creditflow.operators import load as LD
 from creditflow.operators import models as M
+from creditflow.operators import reviews as R
 from creditflow.operators import validate as VR
 from creditflow.plans import attribution as AT
 from creditflow.plans import ingest as IN
 from creditflow.plans import rebuild as RB
 from creditflow.plans import replay as RP
-from creditflow.plans.ingest import DEFAULT_NOW, LoadSettings, source_records
+from creditflow.plans.ingest import LoadSettings, source_records
 from creditflow.session import apply_defaults, new_work_dir
 from creditflow.streaming import attribution as SA
 from creditflow.streaming import touchpoints as ST
@@ -36,6 +37,12 @@ from creditflow.sources.tables import SOURCES, read_table
 
 JOURNEY_OUTPUT = list(J.JOURNEY_COLUMNS)
 
+# The exported tables were current at this time; deliveries that started at or
+# after the cut-off only repair missing parents.
+EXPORT_SETTINGS = LoadSettings(now=dt.datetime(2026, 9, 1, 12), cutoff=dt.datetime(2026, 9, 1, 3, 45))
+# Rows that had arrived by then make up the earlier of two compared runs
+EARLIER_RUN = dt.datetime(2026, 8, 15)
+
 
 def _tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     apply_defaults(spark)
@@ -67,6 +74,11 @@ def attribution(spark: SparkSession, base_dir: str, models=None,
     return M.attribute_enriched(journeys(spark, base_dir), models, half_life_days)
 
 
+def stored_attribution(spark: SparkSession, base_dir: str, models=None) -> DataFrame:
+    """``attribution`` written once, for reports that read it more than once."""
+    return materialized(attribution(spark, base_dir, models), "attribution")
+
+
 def _results_only(df: DataFrame) -> DataFrame:
     return df.select(*M.RESULT_COLUMNS)
 
@@ -113,21 +125,21 @@ def attribution_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attribution_run_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     t, c = _tables(spark, base_dir, "touchpoints", "conversions")
-    j = J.assemble_journeys(t, c)
+    j = materialized(J.assemble_journeys(t, c), "journeys")
     return U.attribution_run_stats(M.attribute(j), J.empty_journeys(c, j))
 
 
 def relative_credit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.relative_credit(attribution_rows(spark, base_dir))
+    return D.relative_credit(_results_only(stored_attribution(spark, base_dir)))
 
 
 def channel_path_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.channel_path_transitions(journeys(spark, base_dir))
+    return D.channel_path_transitions(materialized(journeys(spark, base_dir), "journeys"))
 
 
 def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     t, c = _tables(spark, base_dir, "touchpoints", "conversions")
-    j = J.assemble_journeys(t, c)
+    j = materialized(J.assemble_journeys(t, c), "journeys")
     return U.revenue_reconciliation(c, M.attribute(j), J.empty_journeys(c, j))
 
 
@@ -151,8 +163,9 @@ def campaign_performance(spark: SparkSession, base_dir: str, model: str = "linea
     return A.campaign_performance(attribution(spark, base_dir, [model]), s, c, model, start, end)
 
 
-def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.model_comparison(attribution(spark, base_dir))
+def model_comparison(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
+    return A.model_comparison(attribution(spark, base_dir), start=start, end=end)
 
 
 def comparison_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,14 +173,15 @@ def comparison_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def timeseries_revenue(spark: SparkSession, base_dir: str, model: str = "linear",
-                       granularity: str = "week") -> DataFrame:
-    return A.timeseries(attribution(spark, base_dir, [model]), model, granularity)
+                       granularity: str = "week", start: dt.date | None = None,
+                       end: dt.date | None = None) -> DataFrame:
+    return A.timeseries(attribution(spark, base_dir, [model]), model, granularity, start, end)
 
 
 def top_journeys(spark: SparkSession, base_dir: str, model: str = "linear",
                  limit: int = 20) -> DataFrame:
     (c,) = _tables(spark, base_dir, "conversions")
-    return A.top_journeys(attribution(spark, base_dir, [model]), c, model, limit)
+    return A.top_journeys(stored_attribution(spark, base_dir, [model]), c, model, limit)
 
 
 def recent_runs(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -193,19 +207,19 @@ def conversion_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, base_dir: str, model: str = "last_touch") -> DataFrame:
     c, t, s, cp = _tables(spark, base_dir, "conversions", "touchpoints", "ad_spend", "campaigns")
-    return A.dashboard_summary(attribution(spark, base_dir), c, t, s, cp, model)
+    return A.dashboard_summary(stored_attribution(spark, base_dir), c, t, s, cp, model)
 
 
 def side_by_side_models(spark: SparkSession, base_dir: str, left: str = "last_touch",
                         right: str = "first_touch") -> DataFrame:
     s, c = _tables(spark, base_dir, "ad_spend", "campaigns")
-    res = attribution(spark, base_dir, [left, right])
+    res = stored_attribution(spark, base_dir, [left, right])
     return D.side_by_side_models(A.channel_performance(res, s, c, left),
                                  A.channel_performance(res, s, c, right))
 
 
 def comparison_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    res = attribution(spark, base_dir)
+    res = stored_attribution(spark, base_dir)
     return D.comparison_matrix(A.model_comparison(res), A.comparison_totals(res))
 
 
@@ -215,7 +229,7 @@ def headline_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def journey_credit_overlay(spark: SparkSession, base_dir: str, model: str = "last_touch",
                            limit: int = 12) -> DataFrame:
-    return D.journey_credit_overlay(attribution(spark, base_dir, ["linear", model]), model, limit)
+    return D.journey_credit_overlay(stored_attribution(spark, base_dir, ["linear", model]), model, limit)
 
 
 def top_normalized_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,6 +247,51 @@ def latest_runs_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.latest_runs_duration(r)
 
 
+def top_journey_touches(spark: SparkSession, base_dir: str, model: str = "linear", limit: int = 20) -> DataFrame:
+    (t,) = _tables(spark, base_dir, "touchpoints")
+    return R.top_journey_touches(stored_attribution(spark, base_dir, [model]), t, model, limit)
+
+
+def period_over_period_performance(
+        spark: SparkSession, base_dir: str,
+        before: tuple[dt.date, dt.date] = (dt.date(2026, 7, 1), dt.date(2026, 7, 31)),
+        after: tuple[dt.date, dt.date] = (dt.date(2026, 8, 1), dt.date(2026, 8, 31))) -> DataFrame:
+    s, c = _tables(spark, base_dir, "ad_spend", "campaigns")
+    return R.period_over_period(stored_attribution(spark, base_dir), s, c, before, after)
+
+
+def time_decay_sensitivity(spark: SparkSession, base_dir: str, lookback_days=(7, 30, 90),
+                           half_life_hours=(1, 24, 168, 720)) -> DataFrame:
+    longest = materialized(journeys(spark, base_dir, max(lookback_days)), "journeys")
+    return R.time_decay_sensitivity(longest, lookback_days, half_life_hours)
+
+
+def acquisition_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    c, s, cp = _tables(spark, base_dir, "conversions", "ad_spend", "campaigns")
+    return R.acquisition_cohorts(journeys(spark, base_dir), c, s, cp)
+
+
+def _earlier_rows(spark: SparkSession, base_dir: str, before: dt.datetime) -> DataFrame:
+    """Attribution rows of what had arrived before a point in time."""
+    t, c = (x.where(F.col("ingested_at") < F.lit(before).cast("timestamp"))
+            for x in _tables(spark, base_dir, "touchpoints", "conversions"))
+    return _results_only(M.attribute(J.assemble_journeys(t, c)))
+
+
+def attribution_results_history(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:
+    """What changed in the attribution rows since an earlier run."""
+    return R.attribution_changes(materialized(_earlier_rows(spark, base_dir, before), "earlier-run"),
+                                 materialized(attribution_rows(spark, base_dir), "later-run"))
+
+
+def attribution_rerun(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:
+    """Results of an earlier run brought up to date in place, with its report."""
+    store = _store(spark, base_dir, "attribution-rerun")
+    store.write("attribution_results", _earlier_rows(spark, base_dir, before).withColumn(
+        "computed_at", F.lit(before).cast("timestamp")), partition_by=("model_name",))
+    return AT.rerun_attribution(store)
+
+
 # --- audits and profiles ----------------------------------------------------
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,7 +386,7 @@ def page_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validated(spark: SparkSession, base_dir: str, source: str,
-              now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+              now: dt.datetime = EXPORT_SETTINGS.now) -> DataFrame:
     return VR.validate_records(_records(spark, base_dir, source), source, now)
 
 
@@ -347,10 +406,8 @@ def validate_conversion_records(spark: SparkSession, base_dir: str) -> DataFrame
     return VR.published(validated(spark, base_dir, "conversions"), "conversions")
 
 
-def _all_validated(spark: SparkSession, base_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    records = _records(spark, base_dir)
-    parts = [VR.route(VR.validate_records(records.where(F.col("source") == s), s, now))
-             for s in SOURCES]
+def _all_validated(spark: SparkSession, base_dir: str, now: dt.datetime = EXPORT_SETTINGS.now) -> DataFrame:
+    parts = [VR.route(VR.validate_records(_records(spark, base_dir, s), s, now)) for s in SOURCES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -373,8 +430,9 @@ def describe_validation_error(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_campaign_split(spark: SparkSession, base_dir: str,
                           settings: LoadSettings | None = None) -> DataFrame:
-    """Dry run of the campaign check on deduplicated valid spend and touches."""
-    settings = settings or LoadSettings()
+    """Dry run of the campaign check on deduplicated valid spend and touches
+    of all deliveries."""
+    settings = settings or LoadSettings(now=EXPORT_SETTINGS.now)
     fp, campaigns = _tables(spark, base_dir, "feed_pages", "campaigns")
     parts = []
     for source in ("ad_spend", "touchpoints"):
@@ -394,7 +452,7 @@ def orphan_campaign_split(spark: SparkSession, base_dir: str,
 def parent_campaign_repair(spark: SparkSession, base_dir: str,
                            settings: LoadSettings | None = None) -> DataFrame:
     """Append campaigns that only the re-delivery carries; returns the inserted rows."""
-    settings = settings or LoadSettings()
+    settings = settings or EXPORT_SETTINGS
     store = _store(spark, base_dir, "parent-repair")
     before = store.read("campaigns")
     RP.repair_parents(store, settings)
@@ -404,7 +462,7 @@ def parent_campaign_repair(spark: SparkSession, base_dir: str,
 def _ingest(spark: SparkSession, base_dir: str, sources: list[str], table: str,
             settings: LoadSettings | None = None) -> DataFrame:
     store = _store(spark, base_dir, f"ingest-{table}")
-    IN.run_ingestion(store, sources, settings or LoadSettings()).collect()
+    IN.run_ingestion(store, sources, settings or EXPORT_SETTINGS, strict=True).collect()
     return store.read(table)
 
 
@@ -426,12 +484,26 @@ def ingest_conversions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_ingestion(spark: SparkSession, base_dir: str, sources=None) -> DataFrame:
     store = _store(spark, base_dir, "run-ingestion")
-    return IN.run_ingestion(store, sources)
+    return IN.run_ingestion(store, sources, EXPORT_SETTINGS)
+
+
+def ingestion_with_failed_load(spark: SparkSession, base_dir: str, failing: str = "campaigns") -> DataFrame:
+    """A drill: all sources are ingested while one table refuses to be written."""
+    store = _store(spark, base_dir, "failed-load")
+    write = store.write
+
+    def refuse(name: str, *args, **options) -> DataFrame:
+        if name == failing:
+            raise OSError(f"{name} cannot be written")
+        return write(name, *args, **options)
+
+    store.write = refuse
+    return IN.run_ingestion(store, settings=EXPORT_SETTINGS)
 
 
 def replay_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark, base_dir, "replay")
-    return RP.replay_quarantine(store)
+    return RP.replay_quarantine(store, settings=EXPORT_SETTINGS)
 
 
 def replay_recovery_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -444,11 +516,11 @@ def run_attribution(spark: SparkSession, base_dir: str, models=None) -> DataFram
 
 
 def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RB.full_rebuild(_store(spark, base_dir, "full-rebuild"))
+    return RB.full_rebuild(_store(spark, base_dir, "full-rebuild"), EXPORT_SETTINGS)
 
 
 def bootstrap_if_empty(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RB.bootstrap_if_empty(_store(spark, base_dir, "bootstrap"))
+    return RB.bootstrap_if_empty(_store(spark, base_dir, "bootstrap"), EXPORT_SETTINGS)
 
 
 def reset_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,7 +530,7 @@ def reset_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def incremental_attribution(spark: SparkSession, base_dir: str,
                             settings: LoadSettings | None = None) -> DataFrame:
     """Score the stored tables, load the feed, then re-score only what changed."""
-    settings = settings or LoadSettings()
+    settings = settings or EXPORT_SETTINGS
     store = _store(spark, base_dir, "incremental")
     AT.run_attribution(store)
     t_before, c_before = store.read("touchpoints"), store.read("conversions")
@@ -474,7 +546,7 @@ def streaming_touchpoint_upsert(spark: SparkSession, base_dir: str,
                                 settings: LoadSettings | None = None) -> DataFrame:
     """Campaigns loaded as in ingest_campaigns, then the touchpoint pages of
     ``base_dir`` consumed as a stream; returns the touchpoints table."""
-    settings = settings or LoadSettings()
+    settings = settings or EXPORT_SETTINGS
     store = _store(spark, base_dir, "touchpoint-stream")
     IN.run_ingestion(store, ["campaigns"], settings).collect()
     ST.run_touchpoint_stream(store, base_dir, f"{store.root}/_stream_checkpoint", settings)
@@ -495,7 +567,7 @@ def resume_ingestion_after_stop(spark: SparkSession, base_dir: str, stop_after_c
                                 settings: LoadSettings | None = None) -> DataFrame:
     """A touchpoints load stopped part way and restarted from its saved
     progress; the restarted job opens the store afresh from its manifest."""
-    settings = settings or LoadSettings()
+    settings = settings or EXPORT_SETTINGS
     store = _store(spark, base_dir, "resume")
     IN.run_ingestion(store, ["campaigns"], settings).collect()
     try:

@@ -29,19 +29,6 @@ UNITS = 1_000_000
 # generous model of a channel.
 MODEL_NAMES = ("last_touch", "first_touch", "linear", "time_decay", "position_based")
 
-MODEL_CATALOGUE = (
-    ("last_touch", "Last touch", "All credit to the final touch before the order.",
-     "closing channels"),
-    ("first_touch", "First touch", "All credit to the touch that opened the journey.",
-     "opening channels"),
-    ("linear", "Linear", "Credit split equally over every touch in the journey.",
-     "long journeys"),
-    ("time_decay", "Time decay", "Recent touches weigh more; the weight halves every 7 days.",
-     "touches near the order"),
-    ("position_based", "Position based", "40% to first and last touch, 20% shared by the middle.",
-     "openers and closers"),
-)
-
 
 def check_models(models: Sequence[str] | None) -> tuple[str, ...]:
     """Validate a model selection, keeping registry order; None means all."""
@@ -102,6 +89,10 @@ MODELS: dict[str, ModelFn] = {
 }
 
 
+# 0.5 ** 600 is still far above the smallest double
+MOST_HALF_LIVES = 600
+
+
 def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bool,
                       groups) -> DataFrame:
     """Per-touch helpers every model reads: id rank, end ids, decay units.
@@ -112,10 +103,14 @@ def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bo
     out = groups.rank(journeys, [F.col("touchpoint_id")], "idrank")
     out = groups.totals(out, {
         "first_id": F.min_by("touchpoint_id", F.col("pos")),
-        "last_id": F.max_by("touchpoint_id", F.col("pos"))})
+        "last_id": F.max_by("touchpoint_id", F.col("pos")),
+        "_nearest": F.min("hours_before")})
     if need_decay:
         half_life_hours = float(half_life_days) * 24.0
-        weight = F.pow(F.lit(0.5), F.greatest(F.col("hours_before"), F.lit(0.0))
+        hours, nearest = (F.greatest(F.col(c), F.lit(0.0)) for c in ("hours_before", "_nearest"))
+        # only ratios count: where all weights would vanish, the nearest touch weighs 1
+        vanishing = nearest / F.lit(half_life_hours) > MOST_HALF_LIVES
+        weight = F.pow(F.lit(0.5), F.when(vanishing, hours - nearest).otherwise(hours)
                        / F.lit(half_life_hours))
         out = groups.totals(out.withColumn("_w", weight), {"_sw": F.sum("_w")})
         out = (out.withColumn("_raw", F.lit(float(UNITS)) * (F.col("_w") / F.col("_sw")))
@@ -126,7 +121,7 @@ def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bo
         out = (out.withColumn("decay_units", F.col("_fl") + F.when(
                    F.col("_drank") <= F.lit(UNITS) - F.col("_sfl"), 1).otherwise(0))
                .drop("_w", "_sw", "_raw", "_fl", "_frac", "_sfl", "_drank"))
-    return out
+    return out.drop("_nearest")
 
 
 def score_units(journeys: DataFrame, models: Sequence[str] | None = None,

@@ -153,7 +153,7 @@ def validate_records(records: DataFrame, source: str,
         fields_ok = fields_ok & e.isNull()
     record_err = F.lit(None).cast("string")
     if source == "ad_spend":
-        clicks, imps = vals["clicks"].cast("long"), vals["impressions"].cast("long")
+        clicks, imps = vals["clicks"].try_cast("long"), vals["impressions"].try_cast("long")
         record_err = F.when(fields_ok & (clicks > imps), F.concat(
             F.lit("clicks ("), clicks.cast("string"), F.lit(") cannot exceed impressions ("),
             imps.cast("string"), F.lit(")")))
@@ -166,9 +166,9 @@ def validate_records(records: DataFrame, source: str,
     for i, f in enumerate(fields):
         v = F.col(f"_val{i}")
         if f.rule == "money":
-            v = v.cast("decimal(12,2)")
+            v = v.try_cast("decimal(12,2)")
         elif f.rule == "count":
-            v = v.cast("long")
+            v = v.try_cast("long")
         typed.append(F.when(valid, v).alias(f.column))
     extra = []
     if source == "touchpoints":

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,22 @@ from creditflow.sources import feed
 from creditflow.sources.store import TableStore
 from creditflow.sources.tables import INGESTION_RUNS, SOURCES
 
-DEFAULT_NOW = dt.datetime(2026, 9, 1, 12, 0, 0)
-
 OUTCOME_COUNTERS = ("records_received", "records_ingested", "records_quarantined", "inserted",
                     "updated", "duplicates")
 
 
+def _wall_clock() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class LoadSettings:
-    now: dt.datetime = DEFAULT_NOW          # validation clock
+    """When a load takes place, in UTC. By default it is now, and every
+    delivery counts; with a ``cutoff``, deliveries that started at or after it
+    only serve to repair missing parents."""
+    now: dt.datetime = field(default_factory=_wall_clock)   # validation clock
     load_time: dt.datetime | None = None    # ingested_at / created_at of loaded rows
-    cutoff: dt.datetime | None = feed.DEFAULT_CUTOFF
+    cutoff: dt.datetime | None = None
 
     def load_time_col(self):
         t = self.load_time or self.now
@@ -93,6 +98,12 @@ class SourceLoad:
     outcomes: DataFrame       # one row per received record with its outcome
 
 
+def rejects(source: str, validated: DataFrame) -> DataFrame:
+    """Records that validation rejects, with payload and reason."""
+    return validated.where(~F.col("valid")).select(
+        *L.ARRIVAL, F.lit(source).alias("source"), F.col("payload").alias("raw_payload"), "error_reason")
+
+
 def plan_source_load(source: str, validated: DataFrame, stored: DataFrame, campaigns: DataFrame,
                      settings: LoadSettings, materialize=None) -> SourceLoad:
     """Lazy load plan from validated records (see validate_records).
@@ -114,10 +125,7 @@ def plan_source_load(source: str, validated: DataFrame, stored: DataFrame, campa
     frame, tkeys, kept, id_col, new_vals = _to_table(source, loadable, settings.load_time_col())
     table = L.merge_snapshot(stored, frame, tkeys, kept, id_col, new_vals)
 
-    invalid_q = validated.where(~F.col("valid")).select(
-        *L.ARRIVAL, F.lit(source).alias("source"), F.col("payload").alias("raw_payload"),
-        "error_reason")
-    quarantine = invalid_q
+    quarantine = rejects(source, validated)
     if source in ("ad_spend", "touchpoints"):
         quarantine = quarantine.unionByName(survivors.where(F.col("split") == "orphan").select(
             *L.ARRIVAL, F.lit(source).alias("source"), F.col("payload").alias("raw_payload"),
@@ -214,21 +222,37 @@ def finish_source(store: TableStore, source: str, validated: DataFrame, settings
         *OUTCOME_COUNTERS, "status")
 
 
-def _failed_source(store: TableStore, source: str, started: dt.datetime, error: str) -> DataFrame:
-    store.append("ingestion_runs", run_row(store, source, None, True, started, error))
+def _failed_source(store: TableStore, source: str, validated: DataFrame | None,
+                   settings: LoadSettings, started: dt.datetime, error: str) -> DataFrame:
+    """Record a load that failed: what had arrived and been rejected by then
+    is counted and quarantined, nothing is loaded."""
+    received = rejected = 0
+    if validated is not None:
+        received, rejected = validated.agg(F.count("*"), F.count_if(~F.col("valid"))).first()
+    counters = store.spark.createDataFrame(
+        [(received, 0, rejected)], "records_received long, records_ingested long, records_quarantined long")
+    with store.unit():
+        run = run_row(store, source, counters, True, started, error)
+        run = store.spark.createDataFrame(run.collect(), run.schema)  # one row
+        if rejected:
+            append_quarantine(store, rejects(source, validated), run.select(F.col("id").alias("_run_id")),
+                              settings.load_time_col())
+        store.append("ingestion_runs", run)
     return store.spark.createDataFrame(
-        [(0, 0, 0, 0, 0, 0, "failed")],
+        [(received, 0, rejected, 0, 0, 0, "failed")],
         "records_received long, records_ingested long, records_quarantined long, inserted long, "
         "updated long, duplicates long, status string")
 
 
-def ingest_source(store: TableStore, source: str, settings: LoadSettings) -> DataFrame:
+def ingest_source(store: TableStore, source: str, settings: LoadSettings,
+                  strict: bool = False) -> DataFrame:
     """Load one source; returns its one-row counter frame (with status).
 
-    A failure while loading is isolated: the run is recorded as failed and
-    the tables keep their previous snapshot.
+    A failure while loading is isolated: the run is recorded as failed with
+    its rejects and counters, and the table keeps its previous snapshot. With
+    ``strict`` the error is then raised.
     """
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started, validated = _wall_clock(), None
     pages = feed.select_deliveries(store.read("feed_pages"), settings.cutoff, before=True,
                                    source=source)
     try:
@@ -241,7 +265,9 @@ def ingest_source(store: TableStore, source: str, settings: LoadSettings) -> Dat
             feed.unnest_parsed(parsed), source, settings.now))
         out = finish_source(store, source, validated, settings, stopped, retries, started)
     except Exception as exc:  # one bad source must not stop the others
-        out = _failed_source(store, source, started, f"{type(exc).__name__}: {exc}"[:2000])
+        out = _failed_source(store, source, validated, settings, started, f"{type(exc).__name__}: {exc}")
+        if strict:
+            raise
     return out.select(F.lit(source).alias("source"), *OUTCOME_COUNTERS, "status")
 
 
@@ -303,11 +329,13 @@ def ingest_resumable(store: TableStore, source: str, settings: LoadSettings,
 
 
 def run_ingestion(store: TableStore, sources: Sequence[str] | None = None,
-                  settings: LoadSettings | None = None) -> DataFrame:
-    """Ingest sources in dependency order; per-source counters plus a total row."""
+                  settings: LoadSettings | None = None, strict: bool = False) -> DataFrame:
+    """Ingest sources in dependency order; per-source counters plus a total row.
+
+    A source that fails doesn't stop the others unless ``strict`` is set."""
     settings = settings or LoadSettings()
     ordered = check_sources(sources)
-    parts = [ingest_source(store, s, settings) for s in ordered]
+    parts = [ingest_source(store, s, settings, strict) for s in ordered]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -49,7 +49,8 @@ def full_rebuild(store: TableStore, settings: LoadSettings | None = None) -> Dat
 
     t0 = time.time()
     rep = replay_quarantine(store, settings=settings).collect()
-    stages.append(("replay", "success", sum(int(r["attempted"]) for r in rep),
+    last = store.read("ingestion_runs").where("source = 'replay'").agg(F.max_by("status", "id")).first()[0]
+    stages.append(("replay", last, sum(int(r["attempted"]) for r in rep),
                    sum(int(r["recovered"]) for r in rep), time.time() - t0))
 
     t0 = time.time()

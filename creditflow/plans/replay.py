@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,67 +137,55 @@ def replay_source(store: TableStore, source: str, validated_all: DataFrame,
     return status
 
 
-def apply_outcomes(store: TableStore, outcomes: list[DataFrame]) -> None:
-    """Drop recovered rows from the quarantine and refresh the others' reason."""
-    if not outcomes:
-        return
-    status = outcomes[0]
-    for o in outcomes[1:]:
-        status = status.unionByName(o)
-    refreshed = (store.read("quarantined_records").join(status, "id", "left")
-                 .where(~F.coalesce(F.col("recovered"), F.lit(False)))
-                 .select("id", "ingestion_run_id", "source", "raw_payload",
-                         F.coalesce("new_reason", "error_reason").alias("error_reason"),
-                         "quarantined_at"))
-    store.write("quarantined_records", refreshed)
+def replay_round(store: TableStore, payloads: dict[str, DataFrame], parents: DataFrame | None,
+                 settings: LoadSettings) -> bool:
+    """Repair parents, load every source's payloads again and rewrite the
+    quarantine without what was recovered. Tells whether anything was."""
+    if parents is not None:
+        repair_parents(store, settings, parents)
+    verdicts = [replay_source(store, source, validated, settings) for source, validated in payloads.items()]
+    verdict = store.scratch("replay-verdicts", reduce(DataFrame.unionByName, verdicts))
+    if verdict.isEmpty():
+        return False
+    reason = F.coalesce("new_reason", "error_reason").alias("error_reason")
+    store.write("quarantined_records", store.read("quarantined_records").join(verdict, "id", "left")
+                .where("recovered IS NOT TRUE")
+                .select("id", "ingestion_run_id", "source", "raw_payload", reason, "quarantined_at"))
+    return not verdict.where("recovered").isEmpty()
 
 
 def replay_quarantine(store: TableStore, sources: Sequence[str] | None = None,
                       max_rounds: int = 3, fetch_parents: bool = True,
                       settings: LoadSettings | None = None) -> DataFrame:
-    """Run up to ``max_rounds`` replay rounds; per-source summary frame."""
-    settings = settings or LoadSettings()
-    ordered = check_sources(sources)
-    spark = store.spark
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-    def counts() -> dict[str, int]:
-        rows = (store.read("quarantined_records").groupBy("source").count().collect())
-        got = {r["source"]: int(r["count"]) for r in rows}   # at most four rows
-        return {s: got.get(s, 0) for s in ordered}
-
-    before = counts()
-    recovered = {s: 0 for s in ordered}
-    wants_parents = fetch_parents and any(s in CAMPAIGN_DEPENDENT for s in ordered)
-    error = None
+    """Replay the quarantine and tell, per source, how many records were
+    attempted, recovered and are still there.
+
+    The figures compare the quarantine before and after, so they hold even if
+    a round fails; the run is then recorded as failed with its error.
+    """
+    settings, started, error = settings or LoadSettings(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), None
+    chosen = check_sources(sources)
+    waiting = store.scratch("replay-waiting", store.read("quarantined_records")
+                            .where(F.col("source").isin(chosen)).select("id", "source"))
     try:
-        validated = {s: validate_quarantine(store, s, settings) for s in ordered}
-        redelivered = validate_redelivery(store, settings) if wants_parents else None
+        payloads = {source: validate_quarantine(store, source, settings) for source in chosen}
+        needs_parents = fetch_parents and not set(CAMPAIGN_DEPENDENT).isdisjoint(chosen)
+        parents = validate_redelivery(store, settings) if needs_parents else None
         for _ in range(max_rounds):
-            round_recovered = (repair_parents(store, settings, redelivered)
-                               if wants_parents else 0)
-            outcomes = []
-            for s in ordered:
-                status = replay_source(store, s, validated[s], settings)
-                n = status.where(F.col("recovered")).count()
-                recovered[s] += n
-                round_recovered += n
-                outcomes.append(status)
-            # one quarantine rewrite per round: a source only reads its own rows
-            apply_outcomes(store, outcomes)
-            if round_recovered == 0:
+            if not replay_round(store, payloads, parents, settings):
                 break
-    except Exception as exc:  # the replay run is recorded as failed
-        error = f"{type(exc).__name__}: {exc}"[:2000]
-    after = counts()
-    attempted = sum(before.values())
-    total_recovered = sum(recovered.values())
-    remaining = sum(after.values())
-    counters = spark.createDataFrame([(attempted, total_recovered, remaining)],
-                                     "records_received long, records_ingested long, "
-                                     "records_quarantined long")
+    except Exception as exc:
+        error = f"{type(exc).__name__}: {exc}"
+
+    left = store.read("quarantined_records").select("id", F.lit(1).alias("left"))
+    found = (waiting.join(left, "id", "left").groupBy("source")
+             .agg(F.count("*").alias("attempted"), F.count("left").alias("still")).collect())  # four rows at most
+    by_source = {row.source: (row.attempted, row.attempted - row.still, row.still) for row in found}
+    summary = [(source, *by_source.get(source, (0, 0, 0))) for source in chosen]
+    totals = tuple(sum(column) for column in list(zip(*summary))[1:])
+    counters = store.spark.createDataFrame(
+        [totals], "records_received long, records_ingested long, records_quarantined long")
     run = run_row(store, "replay", counters, False, started, error)
-    store.append("ingestion_runs", spark.createDataFrame(run.collect(), run.schema))
-    summary = [(s, before[s], recovered[s], after[s]) for s in ordered]
-    return spark.createDataFrame(summary, "source string, attempted long, recovered long, "
-                                          "still_quarantined long")
+    store.append("ingestion_runs", store.spark.createDataFrame(run.collect(), run.schema))
+    return store.spark.createDataFrame(
+        summary, "source string, attempted long, recovered long, still_quarantined long")

@@ -15,10 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Deliveries whose first page landed at or after this instant are fresh
-# re-deliveries used to repair missing parents, not part of the regular load.
-DEFAULT_CUTOFF = dt.datetime(2026, 9, 1, 3, 45, 0)
-
 
 def latest_pages(feed_pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per (delivery_id, page): the latest landed copy, parsed.
@@ -47,7 +43,7 @@ def delivery_starts(feed_pages: DataFrame) -> DataFrame:
     return feed_pages.groupBy("delivery_id").agg(F.min("fetched_at").alias("first_fetched_at"))
 
 
-def select_deliveries(feed_pages: DataFrame, cutoff: dt.datetime | None = DEFAULT_CUTOFF,
+def select_deliveries(feed_pages: DataFrame, cutoff: dt.datetime | None = None,
                       before: bool = True, source: str | None = None) -> DataFrame:
     """Pages of deliveries that started before (or at/after) the cut-off."""
     pages = feed_pages if source is None else feed_pages.where(F.col("source") == source)

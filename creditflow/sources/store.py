@@ -108,7 +108,7 @@ class TableStore:
                  if n.startswith("v") and n.endswith(".json")]
         if not names:
             return
-        latest = names[-1]
+        latest = max(names, key=lambda name: int(name[1:-5]))
         self._manifest_version = int(latest[1:-5])
         # a handful of (table, parts) pointers, not data
         for line in read_small_text(self.spark, f"{self._manifest_dir()}/{latest}").splitlines():
@@ -194,7 +194,7 @@ class TableStore:
 
     def _next_path(self, name: str) -> str:
         existing = [d for d in list_dirs(self.spark, f"{self.root}/{name}") if d.startswith("v")]
-        nxt = int(existing[-1][1:]) + 1 if existing else 1
+        nxt = max((int(d[1:]) for d in existing), default=0) + 1
         return f"{self.root}/{name}/v{nxt:05d}"
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -228,14 +228,8 @@ class TableStore:
         return self.spark.read.parquet(target)
 
     def empty(self, name: str) -> DataFrame:
-        """Make ``name`` an empty table with its declared schema.
-
-        An empty snapshot needs no data files: the table simply has no parts
-        and reads as a typed frame without rows.
-        """
-        self._current[name] = []
-        self._save_manifest()
-        return self.read(name)
+        """Write an empty snapshot of ``name`` with its declared schema."""
+        return self.write(name, empty_table(self.spark, name))
 
     def next_id(self, name: str, column: str = "id") -> DataFrame:
         """One-row frame ``_base``: the largest id in use (0 when empty)."""

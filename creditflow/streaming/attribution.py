@@ -28,8 +28,8 @@ BATCH_META = "attribution_stream_batch"
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
     schema = {"touchpoints": TOUCHPOINTS, "conversions": CONVERSIONS}[name]
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
 def event_stream(spark: SparkSession, folder: str) -> DataFrame:

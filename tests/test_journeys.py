@@ -13,50 +13,48 @@ T = dt.datetime(2026, 9, 1, 12, 0, 0)
 D = dt.timedelta
 
 
-def seeded(spark):
-    campaigns = spark.createDataFrame([
-        ("cmp_display", "Display", "display", "meta_ads", T),
-        ("cmp_search", "Search", "paid_search", "google_ads", T),
-        ("cmp_organic", "Organic", "organic", "organic", T)], CAMPAIGNS)
-    spend = spark.createDataFrame([
-        ("cmp_display", dt.date(2026, 8, 30), Decimal("100.00"), 10000, 80, T),
-        ("cmp_search", dt.date(2026, 8, 31), Decimal("50.00"), 800, 48, T),
-        ("cmp_organic", dt.date(2026, 8, 31), Decimal("0.00"), 0, 0, T)], AD_SPEND)
-    touches = spark.createDataFrame([
-        (1, "evt_outside", "usr_seed", "cmp_display", "display", "impression", T - D(days=40), T),
-        (2, "evt_first", "usr_seed", "cmp_display", "display", "impression", T - D(days=10), T),
-        (3, "evt_middle", "usr_seed", None, "organic", "visit", T - D(days=4), T),
-        (4, "evt_last", "usr_seed", "cmp_search", "paid_search", "click", T - D(hours=2), T)],
-        TOUCHPOINTS)
-    conversions = spark.createDataFrame([
-        (1, "ord_seed_1", "usr_seed", T, Decimal("300.00"), "USD", T),
-        (2, "ord_seed_orphan", "usr_no_touches", T, Decimal("42.00"), "USD", T)], CONVERSIONS)
-    return campaigns, spend, touches, conversions
-
-
-def test_seeded_dataset_end_to_end(spark):
-    campaigns, spend, touches, conversions = seeded(spark)
+def small_shop(spark):
+    """Three invented customers. Ada sees an email, two searches and buys for
+    10.00, then buys again the next day; Bo buys after a single banner at the
+    very edge of the window; Cy's only touch comes after the order."""
+    day = lambda n, hour=9: dt.datetime(2026, 8, n, hour)
+    touches = [(1, "ada", "email", day(1)), (2, "ada", "paid_search", day(3)), (3, "ada", "paid_search", day(5)),
+               (4, "bo", "display", day(1)), (5, "cy", "social", day(20))]
+    orders = [(1, "ada", day(5, 12), "10.00"), (2, "ada", day(6), "0.02"), (3, "bo", day(31), "7.77"),
+              (4, "cy", day(19), "5.00")]
+    campaigns = spark.createDataFrame([(c, c, c, c, T) for c in ("email", "paid_search", "display")], CAMPAIGNS)
+    spend = spark.createDataFrame([("email", dt.date(2026, 8, 1), Decimal("2.00"), 9, 1, T),
+                                   ("email", dt.date(2026, 8, 2), Decimal("2.00"), 9, 1, T)], AD_SPEND)
+    return (campaigns, spend,
+            spark.createDataFrame([(n, f"e{n}", u, c, c, "click", at, T) for n, u, c, at in touches], TOUCHPOINTS),
+            spark.createDataFrame([(n, f"o{n}", u, at, Decimal(r), "EUR", T) for n, u, at, r in orders], CONVERSIONS))
+
+
+def test_small_shop_by_hand(spark):
+    campaigns, spend, touches, conversions = small_shop(spark)
     journeys = J.assemble_journeys(touches, conversions)
     results = M.attribute_enriched(journeys)
-    rows = results.collect()
-    per_model = {}
-    for r in rows:
-        per_model.setdefault(r.model_name, []).append(r)
-    assert {m: len(v) for m, v in per_model.items()} == {
-        "last_touch": 1, "first_touch": 1, "linear": 3, "time_decay": 3, "position_based": 3}
-    for m, v in per_model.items():
-        assert sum(r.attributed_revenue for r in v) == Decimal("300.00"), m
-    empty = J.empty_journeys(conversions, journeys).collect()
-    assert [r.conversion_id for r in empty] == [2]
-
-    top = A.top_journeys(results, conversions, "linear", 20).collect()
-    assert top[0].path == "display -> organic -> paid_search"
-    perf = {r.channel: r for r in A.channel_performance(results, spend, campaigns, "linear").collect()}
-    assert perf["organic"].roas is None
-    comparison = A.model_comparison(results).collect()
-    display = [r for r in comparison if r.channel == "display"][0]
-    assert display.swing == Decimal("300.00")
-    assert display.most_generous == "first_touch"
+    money = {}
+    for r in results.collect():
+        money.setdefault((r.model_name, r.conversion_id), {})[r.touchpoint_id] = str(r.attributed_revenue)
+    assert money["last_touch", 1] == {3: "10.00"} and money["first_touch", 2] == {1: "0.02"}
+    assert money["linear", 1] == {1: "3.34", 2: "3.33", 3: "3.33"}        # the odd cent goes to the lowest id
+    assert money["linear", 2] == {1: "0.01", 2: "0.01", 3: "0.00"}
+    assert money["position_based", 1] == {1: "4.00", 2: "2.00", 3: "4.00"}
+    assert {model for model, order in money if order == 3} == set(M.MODEL_NAMES)
+    assert [r.conversion_id for r in J.empty_journeys(conversions, journeys).collect()] == [4]
+
+    email = next(r for r in A.channel_performance(results, spend, campaigns, "linear").collect() if r.channel == "email")
+    assert (email.attributed_revenue, email.spend, email.roas) == (Decimal("3.35"), Decimal("4.00"), Decimal("0.84"))
+    assert A.top_journeys(results, conversions, "linear", 1).first().path == "email -> paid_search -> paid_search"
+
+
+def test_tiny_half_life_gives_all_to_the_nearest_touch(spark):
+    _, _, touches, conversions = small_shop(spark)
+    late = J.assemble_journeys(touches.where("touchpoint_id = 4 OR touchpoint_id = 1"), conversions)
+    rows = M.attribute(late, ["time_decay"], half_life_days=0.001).collect()
+    assert {(r.conversion_id, r.touchpoint_id, str(r.credit)) for r in rows} == {
+        (1, 1, "1.000000"), (2, 1, "1.000000"), (3, 4, "1.000000")}
 
 
 def brute_force_pairs(touches, conversions, lookback=D(days=30)):
