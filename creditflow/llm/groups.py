@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYED = "key long, node long, other long"
@@ -44,6 +44,37 @@ def links_by_key(rows: DataFrame) -> DataFrame:
     return rows.select("node", F.coalesce("other", lead).alias("other")).where("node != other").distinct()
 
 
+class Sieve:
+    """A bit table of fixed size (4 MB) that most numbers outside a set fail.
+
+    Filtering by it before a join keeps rows without a partner out of the
+    shuffle. It never turns a member away; with very many members it only lets
+    more others through.
+    """
+
+    BITS = 1 << 25
+    PART = 1 << 15  # bits of one row of bitmap_construct_agg
+
+    def __init__(self, members: DataFrame):
+        spot = F.pmod(F.col(members.columns[0]), F.lit(self.BITS)) + 1
+        parts = members.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits")).collect()  # 1024 rows at most
+        table = np.zeros((self.BITS // self.PART, self.PART // 8), np.uint8)
+        for row in parts:
+            table[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+        self.table = members.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def passes(self, numbers: np.ndarray) -> np.ndarray:
+        spot = numbers & (self.BITS - 1)
+        return (self.table.value[spot >> 3] >> (spot & 7).astype(np.uint8)) & 1 > 0
+
+    def column(self, name: str) -> Column:
+        """Whether the numbers of a column pass; nulls don't."""
+        def passing(numbers: pa.Array) -> pa.Array:
+            return pa.array(self.passes(numbers.fill_null(0).to_numpy()) & numbers.is_valid().to_numpy(False))
+        return F.arrow_udf(passing, "boolean")(name)
+
+
 def with_roots(components: DataFrame) -> DataFrame:
     """``node`` and ``group`` of every node with a link, the smallest ones too."""
     return components.union(components.select("component", "component").distinct()).toDF("node", "group")

@@ -242,7 +242,8 @@ def exact_links(documents: DataFrame, members: DataFrame, words: int, percent: i
         a, b = (np.array(side, np.int64) for side in (zip(*pairs) if pairs else ((), ())))
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["node", "other"])
 
-    texts = documents.select("doc_id", "text").join(placed, "doc_id").select(
+    sieve = G.Sieve(members.select("doc_id"))
+    texts = documents.select("doc_id", "text").where(sieve.column("doc_id")).join(placed, "doc_id").select(
         "text", "node", F.explode("tiles").alias("at")).select("text", "node", "at.tile", "at.side")
     return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(compared, "node long, other long")
 
