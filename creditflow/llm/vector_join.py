@@ -19,12 +19,13 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from creditflow.llm.components import connected_components
 from creditflow.session import new_work_dir
 
 LEAST_COSINE = 0.9
-BLOCK_ROWS = 2_048
+BLOCK_ROWS = 4_096
 GRID_DIMENSIONS = 4
 BOX_DIMENSIONS = 16
 FAN_OUT = 16
@@ -52,22 +53,26 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
         sample.select(array_to_vector(F.col("vector").cast("array<double>")).alias("x"))).pc.toArray()
 
 
-def _unit(batch: pa.RecordBatch) -> np.ndarray:
-    column = batch.column("vector")
-    rows = column.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1).astype(np.float64)
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    """The rows in double precision, scaled to length 1."""
+    rows = rows.astype(np.float64)
     rows /= np.abs(rows).max(axis=1, keepdims=True)  # keeps very small and very large vectors exact
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _blocks(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
     """The vectors of one length in grid order, a row per block: nodes, copies,
-    unit vectors and bounding box."""
+    vectors as they came and the bounding box of their directions."""
     cells = [f"c{n}" for n in range(min(GRID_DIMENSIONS, axes.shape[1]))]
 
     def gridded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cell = np.floor(_unit(batch) @ axes[:, :len(cells)] / width).astype(np.int32)
+                cell = np.floor(_unit(_matrix(batch)) @ axes[:, :len(cells)] / width).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, cell.T)],
                                                  names=["node", "copies", "vector", *cells])
 
@@ -75,20 +80,20 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
-                unit = _unit(part)
-                spot = unit @ axes
+                rows = _matrix(part)
+                spot = _unit(rows) @ axes
                 yield pa.RecordBatch.from_arrays(
                     [part.column(name).slice(0, 1) for name in cells]
                     + [pa.array([part.column(name).to_numpy().tobytes()], pa.binary()) for name in ("node", "copies")]
-                    + [pa.array([unit.tobytes()], pa.binary()), pa.array([spot.min(axis=0).tolist()]),
+                    + [pa.array([rows.tobytes()], pa.binary()), pa.array([spot.min(axis=0).tolist()]),
                        pa.array([spot.max(axis=0).tolist()])],
-                    names=[*cells, "nodes", "copies", "unit", "low", "high"])
+                    names=[*cells, "nodes", "copies", "rows", "low", "high"])
 
     kinds = "".join(f", {name} int" for name in cells)
     placed = vectors.select("node", "copies", "vector").mapInArrow(
         gridded, f"node long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}{kinds}")
     return placed.repartitionByRange(*cells, "node").sortWithinPartitions(*cells, "node").mapInArrow(
-        packed, kinds[2:] + ", nodes binary, copies binary, unit binary, low array<double>, high array<double>")
+        packed, kinds[2:] + ", nodes binary, copies binary, rows binary, low array<double>, high array<double>")
 
 
 def near_blocks(boxes: DataFrame, distance: float) -> DataFrame:
@@ -159,11 +164,11 @@ def _links(left: dict, right: dict, same: bool, cosine: float) -> Iterator[tuple
         yield right["nodes"][linked], counts, column_mark[linked]
 
 
-def _compared(table: pa.Table, cosine: float) -> pa.Table:
+def _compared(table: pa.Table, cosine: float, kind: str) -> pa.Table:
     """Links between the two blocks of a pair, or within one."""
     table = table.combine_chunks().sort_by("block")
     read = lambda row: {name: np.frombuffer(row[name], np.int64) for name in ("nodes", "copies")} | {
-        "unit": np.frombuffer(row["unit"]).reshape(len(row["nodes"]) // 8, -1)}
+        "unit": _unit(np.frombuffer(row["rows"], kind).reshape(len(row["nodes"]) // 8, -1))}
     sides = [read(row) for row in table.to_pylist()]
     parts = [(np.zeros(0, np.int64),) * 3, *_links(sides[0], sides[-1], len(sides) == 1, cosine)]
     return pa.table([pa.array(np.concatenate(column).astype(np.int64)) for column in zip(*parts)],
@@ -222,8 +227,9 @@ def _links_of_length(nodes: DataFrame, cosine: float) -> DataFrame:
     number = F.row_number().over(Window.orderBy(*cells, "key")) - 1
     keyed = blocks.withColumn("key", F.xxhash64("nodes"))
     boxes = keyed.select("key", *cells, "low", "high").withColumn("block", number)
-    numbered = keyed.select("key", "nodes", "copies", "unit").join(boxes.select("key", "block"), "key").drop("key")
+    numbered = keyed.select("key", "nodes", "copies", "rows").join(boxes.select("key", "block"), "key").drop("key")
     pairs = near_blocks(boxes.select("block", "low", "high"), distance)
     sides = pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("block"))
-    compare = lambda table: _compared(table, cosine)
+    kind = "f4" if isinstance(nodes.schema["vector"].dataType.elementType, FloatType) else "f8"
+    compare = lambda table: _compared(table, cosine, kind)
     return sides.join(numbered, "block").groupBy("a", "b").applyInArrow(compare, "node long, links long, other long")
