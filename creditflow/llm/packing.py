@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,13 +26,13 @@ from creditflow.session import new_work_dir
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-MEMO_CHUNKS = 300_000
-TEXTS_AT_ONCE = 200
+MEMO_CHUNKS = 600_000
+TEXTS_AT_ONCE = 10_000
 RANK_BUCKETS = 256
 
 
 class ChunkTokenizer:
-    """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
+    """Token ids of whole texts.
 
     The tokenizer drops white space and never looks across it, so a text is
     tokenized chunk by chunk and equal chunks only once. New words go through
@@ -39,8 +40,6 @@ class ChunkTokenizer:
     tokens that end a word (``</w>``) tell them apart again.
     """
 
-    #: white space to str.split but not to the tokenizer
-    SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
     RUN = 200
 
     def __init__(self, definition: str):
@@ -58,7 +57,7 @@ class ChunkTokenizer:
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, chunks: set[str]) -> None:
-        marked = {c: c[:-1] for c in chunks if c[-1] in self._marks and _stays_letters(c[:-1])}
+        marked = {c: c[:-1] for c in chunks if c[-1:] in self._marks and _stays_letters(c[:-1])}
         words = [c for c in chunks.difference(marked).union(marked.values()) if c not in self._memo]
         letters, others = [c for c in words if c.isalpha()], [c for c in words if not c.isalpha()]
         runs = [letters[at:at + self.RUN] for at in range(0, len(letters), self.RUN)]
@@ -71,20 +70,29 @@ class ChunkTokenizer:
         self._memo.update(zip(others, self._encode(others)))
         self._memo.update((c, self._memo[word] + self._marks[c[-1]]) for c, word in marked.items())
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text."""
-        plain = [not any(map(text.__contains__, self.SEPARATORS)) for text in texts]
-        chunks = [text.split() if simple else [] for text, simple in zip(texts, plain)]
-        new = set().union(*chunks).difference(self._memo)
+    def _known(self, chunks: list[str]) -> list[bytes]:
+        """Token ids of different chunks."""
+        new = set(chunks).difference(self._memo)
         known = new.intersection(self._older)
         if len(self._memo) + len(new) > MEMO_CHUNKS:
             self._older, self._memo = self._memo, {}
-            new = set().union(*chunks)
+            new = set(chunks)
             known = new.intersection(self._older)
         self._memo.update((chunk, self._older[chunk]) for chunk in known)
         self._learn(new - known)
-        return [b"".join(map(self._memo.__getitem__, found)) if simple else self._encode([text])[0]
-                for text, simple, found in zip(texts, plain, chunks)]
+        return list(map(self._memo.__getitem__, chunks))
+
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text; Python only sees the different chunks."""
+        chunks = pc.ascii_split_whitespace(texts.fill_null(""))
+        found = chunks.flatten().dictionary_encode()
+        parts = self._known(found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which = found.indices.to_numpy()
+        sizes = np.array([len(part) // 4 for part in parts], np.int64)
+        begin = np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        place = np.arange(ends[-1]) + np.repeat(begin[which] - ends[:-1], sizes[which])
+        return np.split(np.frombuffer(b"".join(parts), "<u4")[place], ends[chunks.offsets.to_numpy()[1:-1]])
 
 
 def _stays_letters(word: str) -> bool:
@@ -118,9 +126,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         for batch in batches:
             rows, starts, lengths, sums = [], [], [], []
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                texts = [text or "" for text in batch.column("text").slice(first, TEXTS_AT_ONCE).to_pylist()]
-                for row, ids in enumerate(tokenizer.ids(texts), first):
-                    ids += end  # every document ends with this id
+                for row, ids in enumerate(tokenizer.ids(batch.column("text").slice(first, TEXTS_AT_ONCE)), first):
+                    ids = ids.tobytes() + end  # every document ends with this id
                     for at in range(0, len(ids), step):
                         part = ids[at:at + step]
                         rows.append(row)

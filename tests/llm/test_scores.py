@@ -156,10 +156,10 @@ def test_packing_is_whole_and_tight(spark):
 
 def test_chunked_tokenization_equals_the_tokenizer():
     tokenizer = packing.ChunkTokenizer(open(TOKENIZER, encoding="utf-8").read())
-    texts = ["ΟΔΟΣ. İ. İstanbul it's IT'S l'été, a.b", "a\x1cb c\xa0d", "", " ", "x<|endoftext|> ﬁ Ⅷ 12.5", "你好 世界。 ǅ ẞ. क़."]
+    texts = ["ΟΔΟΣ. İ. İstanbul it's IT'S l'été, a.b", "a\x1cb c\xa0d\x85e", "", " ", "x<|endoftext|> ﬁ Ⅷ 12.5", "你好 世界。 ǅ ẞ. क़."]
     plain = [tokenizer._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in range(2):
-        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.ids(texts)] == plain
+        assert [ids.tolist() for ids in tokenizer.ids(pa.array([*texts, None]))] == [*plain, []]
 
 
 def test_two_pieces_replace_the_smallest_when_they_fit_more_tightly():
