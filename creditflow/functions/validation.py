@@ -242,11 +242,11 @@ def count_error(r: Raw, value: Column) -> Column:
             .when(value < 0, "Input should be greater than or equal to 0"))
 
 
-def describe(keys_and_errors: list[tuple[str, Column]], record_error: Column | None = None,
+def describe(keys_and_errors: list[tuple[Column, Column]], record_error: Column | None = None,
              limit: int = MAX_LISTED_ERRORS) -> Column:
     """'key: message' parts in field order; first three joined by '; ',
     then ' (+N more)'; cut to 400 characters with '...'. Null when valid."""
-    parts = [F.when(err.isNotNull(), F.concat(F.lit(f"{key}: "), err)) for key, err in keys_and_errors]
+    parts = [F.when(err.isNotNull(), F.concat(key, F.lit(": "), err)) for key, err in keys_and_errors]
     if record_error is not None:
         parts.append(F.when(record_error.isNotNull(), F.concat(F.lit("<record>: "), record_error)))
     arr = F.array_compact(F.array(*parts))

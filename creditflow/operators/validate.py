@@ -23,12 +23,13 @@ class Field:
     key: str
     column: str
     rule: str   # str, optional_str, currency, timestamp, date, money, count
+    other_key: str | None = None   # serves when ``key`` is absent
 
 
 SCHEMAS: dict[str, tuple[Field, ...]] = {
     "campaigns": (
-        Field("campaign_id", "campaign_id", "str"),
-        Field("campaign_name", "name", "str"),
+        Field("campaign_id", "campaign_id", "str", "external_id"),
+        Field("campaign_name", "name", "str", "name"),
         Field("channel", "channel", "str"),
         Field("platform", "platform", "str"),
     ),
@@ -56,14 +57,6 @@ SCHEMAS: dict[str, tuple[Field, ...]] = {
     ),
 }
 
-# Order in which failing keys are listed in bad_fields.
-BAD_FIELD_ORDER = {
-    "campaigns": ("campaign_id", "campaign_name", "channel", "platform"),
-    "ad_spend": ("campaign_id", "date", "spend_usd", "impressions", "clicks"),
-    "touchpoints": ("event_id", "user_id", "campaign_id", "channel", "event_type", "timestamp"),
-    "conversions": ("order_id", "customer_id", "amount", "currency", "created_at"),
-}
-
 # Published column order of each source's validated records.
 OUTPUT_COLUMNS = {
     "campaigns": ("campaign_id", "name", "channel", "platform"),
@@ -131,7 +124,13 @@ def validate_records(records: DataFrame, source: str,
     base_cols = records.columns
     rec = F.col("record")
     # stage 1: the raw value of every key, its JSON type and its text
-    stage = records.select("*", *[V.field(rec, f.key).alias(f"_v{i}") for i, f in enumerate(fields)])
+    renamed = {f.key: V.field(rec, f.key).isNull() & V.field(rec, f.other_key).isNotNull()
+               for f in fields if f.other_key}
+    stage = records.select(
+        "*", *[(F.when(renamed[f.key], V.field(rec, f.other_key)).otherwise(V.field(rec, f.key))
+                if f.other_key else V.field(rec, f.key)).alias(f"_v{i}") for i, f in enumerate(fields)],
+        *[F.when(renamed[f.key], f.other_key).otherwise(f.key).alias(f"_k{i}")
+          for i, f in enumerate(fields) if f.other_key])
     stage = stage.select("*", *[c for i, _ in enumerate(fields) for c in (
         V.json_type(F.col(f"_v{i}")).alias(f"_t{i}"), V.as_string(F.col(f"_v{i}")).alias(f"_s{i}"))])
     stage = stage.select("*", *[V.strip(F.col(f"_s{i}")).alias(f"_x{i}")
@@ -141,7 +140,8 @@ def validate_records(records: DataFrame, source: str,
                                 for i, f in enumerate(fields)])
     # stage 3: per-field errors; the raw views are dropped here so later
     # operators carry few columns (keeps generated code within JVM limits)
-    keep_types = [F.col(f"_t{i}") for i, f in enumerate(fields) if f.rule == "optional_str"]
+    keep_types = [F.col(f"_t{i}") for i, f in enumerate(fields) if f.rule == "optional_str"] + [
+        F.col(f"_k{i}") for i, f in enumerate(fields) if f.other_key]
     stage = stage.select(*base_cols, *[F.col(f"_val{i}") for i, _ in enumerate(fields)],
                          *keep_types,
                          *[_error(f.rule, _raw(i), F.col(f"_val{i}"), now_col).alias(f"_e{i}")
@@ -160,7 +160,8 @@ def validate_records(records: DataFrame, source: str,
     # stage 4: outcome, typed columns, reason
     stage = stage.select("*", fields_ok.alias("_fields_ok"), record_err.alias("_rec_err"))
     valid = F.col("_fields_ok") & F.col("_rec_err").isNull()
-    bad = [F.when(errs[k].isNotNull(), F.lit(k)) for k in BAD_FIELD_ORDER[source]]
+    names = {f.key: F.col(f"_k{i}") if f.other_key else F.lit(f.key) for i, f in enumerate(fields)}
+    bad = [F.when(errs[f.key].isNotNull(), names[f.key]) for f in fields]
     bad.append(F.when(F.col("_rec_err").isNotNull(), F.lit("<record>")))
     typed = []
     for i, f in enumerate(fields):
@@ -174,7 +175,7 @@ def validate_records(records: DataFrame, source: str,
     if source == "touchpoints":
         idx = [f.key for f in fields].index("campaign_id")
         extra.append(F.when(valid, F.col(f"_t{idx}") == "VOID").alias("organic"))
-    reason = V.describe([(f.key, errs[f.key]) for f in fields], F.col("_rec_err"))
+    reason = V.describe([(names[f.key], errs[f.key]) for f in fields], F.col("_rec_err"))
     return stage.select(
         *base_cols, *typed, *extra, valid.alias("valid"),
         F.array_compact(F.array(*bad)).alias("bad_fields"),
