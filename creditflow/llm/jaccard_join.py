@@ -35,8 +35,9 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 BAND_GROWTH = 1.5
 # A part of a group holds about so many documents and shingles at most
-PART_DOCUMENTS = 2_000
-PART_SHINGLES = 1_000_000
+PART_DOCUMENTS = 4_000
+PART_SHINGLES = 2_000_000
+SKETCH_BITS = 1 << 26
 
 
 class Bands(NamedTuple):
@@ -180,7 +181,9 @@ def links_within(shingles: np.ndarray, first: np.ndarray, side: np.ndarray, perc
     """
     size = np.diff(first)
     # long sets need wide sketches, or unrelated ones would look alike
-    bits = max(64, 1 << int(np.ceil(np.log2(1 + 16 * (100 - percent) / percent * size.max()))))
+    wanted = 1 + 16 * (100 - percent) / percent * size.max()
+    # narrower ones let more pairs through to the exact check, but bound the memory of many sets
+    bits = 1 << int(max(6, min(np.ceil(np.log2(wanted)), np.log2(SKETCH_BITS / len(size)))))
     sketches = _bit_sketches(shingles, first, bits)
     order = np.argsort(size, kind="stable")
     sketches, ranked, side = sketches[order], size[order], side[order]
