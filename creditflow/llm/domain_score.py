@@ -1,49 +1,25 @@
 """Score documents by how much more they read like wanted text than like the rest.
 
-Two n-gram models of the same kind share one vocabulary: the target model is
-trained on wanted documents, the background model on the whole corpus. The
-difference of their losses on every symbol, averaged over a text, is its score;
-the lower, the closer to the target.
+Two word-pair models share one vocabulary: the target model is trained on all
+wanted documents, the background model on the whole corpus. The difference of
+their losses on every word, averaged over a text, is its score; the lower, the
+closer to the target.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm import character_model as C
-from creditflow.llm import text_arrays as A
-
-WANTED_ROWS = 50_000
+from creditflow.llm import word_model
 
 
-def score_by_cross_entropy(documents: DataFrame, labels: DataFrame, wanted_rows: int = WANTED_ROWS) -> DataFrame:
+def score_by_cross_entropy(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``target_bits``, ``background_bits`` and ``score``, their difference.
 
-    About ``wanted_rows`` documents with ``quality`` 1 train the target model,
-    all documents the background. Bits are means per symbol; null texts and
-    those under four bytes have 0 in all three columns.
+    The documents with ``quality`` 1 train the target model, all documents the
+    background. Bits are means per word; texts without words have 0 in all three
+    columns.
     """
-    spark = documents.sparkSession
-    symbols = C.symbol_table(documents)
-    marked = C.marked_sample(documents.select("doc_id", "text"), labels, "quality", wanted_rows)
-    counts = C.count_ngrams(marked, symbols, "wanted").toArrow()  # bounded by the models' size
-    model = lambda times: C.kneser_ney_bits(counts["ngram"].to_numpy(), counts[times].to_numpy())
-    models = spark.sparkContext.broadcast((model("times_in"), model("times")))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = list(A.text_slices(batch.column("text")))
-            bits = [pa.array(np.concatenate([np.zeros(0), *(C.mean_bits(text, symbols, table) for text in texts)]))
-                    for table in models.value]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *bits],
-                                             names=["doc_id", "target_bits", "background_bits"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, target_bits double, background_bits double").withColumn(
-        "score", F.col("target_bits") - F.col("background_bits"))
+    return word_model.mean_bits(documents.select("doc_id", "text"), labels).select(
+        "doc_id", "target_bits", "background_bits", (F.col("target_bits") - F.col("background_bits")).alias("score"))

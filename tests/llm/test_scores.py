@@ -10,7 +10,7 @@ import pytest
 from llm.helpers import SCHEMA, WORD, documents, labels, words
 
 from creditflow.llm import (character_model, curriculum_mix, domain_score, packing, perplexity_filter, quality_rules,
-                            text_arrays, toxicity, url_filter)
+                            text_arrays, toxicity, url_filter, word_model)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -95,6 +95,26 @@ def test_kneser_ney_probabilities_add_up():
     assert np.allclose(chance.reshape(-1, character_model.SYMBOLS).sum(axis=1), 1, atol=1e-3)
 
 
+def test_word_pairs_of_all_texts_count(spark):
+    after = ["a", "b", "ж", "щ", "d"]
+    frame = spark.createDataFrame([(n, f"a {w}", None, None, 0, None, n, None) for n, w in enumerate(after + after[:2])], SCHEMA)
+    rows = word_model.pair_bits(frame, frame.where("doc_id < 3")).collect()
+    assert len(rows) == 6  # five words after "a", and "a" at the beginning
+    start = min(rows, key=lambda r: r.background)
+    for model in ("target", "background"):
+        assert abs(sum(2 ** -r[model] for r in rows if r != start) - 1) < 1e-9
+
+
+def test_word_order_counts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"{w} {w}s" for w in rng.choices(["ba", "ce", "di", "fo", "gu", "жу"], k=40)) for _ in range(60)]
+    mixed = [" ".join(rng.sample(text.split(), 80)) for text in texts[:20]]
+    frame = spark.createDataFrame([(n, t, "en", "s", 0, None, n, None) for n, t in enumerate(texts + mixed)], SCHEMA)
+    scores = {r.doc_id: r.score for r in domain_score.score_by_cross_entropy(
+        frame, labels(spark, [(n, 1, 0) for n in range(30)])).collect()}
+    assert max(scores[n] for n in range(60)) < min(scores[n] for n in range(60, 80))
+
+
 def test_url_rules(spark):
     urls = ["http://www.Example.com/en/a?x", "https://example.com/en/", "https://a.example.com/fr/1#t", "http://x.net/es/1",
             "http://notnet/es/1", "x.com/en/", None, "http://com", "http://b.org/de/1", "see http://q.net/fr/?u=http://com/"]
