@@ -1,58 +1,36 @@
 """Keep texts that read like trusted text: a perplexity filter.
 
-An interpolated modified Kneser-Ney model is trained on trusted documents and
-gives every document its perplexity per character. Languages differ in that,
+An interpolated modified Kneser-Ney model of word pairs is trained on all trusted
+documents and gives every document its perplexity per word. Languages differ in that,
 so each has its own threshold, set by the quantiles of all its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm import character_model as C
-from creditflow.llm import text_arrays as A
+from creditflow.llm import word_model
 from creditflow.session import new_work_dir
 
-TRUSTED_ROWS = 50_000
 FENCE = 3.0
 SHORT_BYTES = 200
 
 
-def filter_by_perplexity(documents: DataFrame, labels: DataFrame, trusted_rows: int = TRUSTED_ROWS,
-                         fence: float = FENCE) -> DataFrame:
+def filter_by_perplexity(documents: DataFrame, labels: DataFrame, fence: float = FENCE) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept`` of every document.
 
-    About ``trusted_rows`` documents with ``quality`` 1 train the model. A text
+    The documents with ``quality`` 1 train the model. A text
     is dropped when the logarithm of its perplexity lies above its language's
     third quartile by more than ``fence`` times the distance between the
     quartiles. A short text says little, so its distance from the third quartile
-    counts by the factor length / (length + 200). Null texts and those under four bytes have perplexity 1 and are
-    kept; a null language is a language of its own.
+    counts by the factor length / (length + 200). Texts without words have perplexity 1
+    and are kept; a null language is a language of its own.
     """
     spark = documents.sparkSession
-    trusted = C.marked_sample(documents.select("doc_id", "text"), labels, "quality", trusted_rows).where("wanted")
-    symbols = C.symbol_table(trusted)
-    counts = C.count_ngrams(trusted, symbols).toArrow()  # bounded by the model's size
-    model = spark.sparkContext.broadcast(C.kneser_ney_bits(counts["ngram"].to_numpy(), counts["times"].to_numpy()))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = [C.mean_bits(text, symbols, model.value) for text in A.text_slices(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pc.fill_null(pc.binary_length(batch.column("text")), 0),
-                 pa.array(np.concatenate([np.zeros(0), *bits]))],
-                names=["doc_id", "lang", "size", "bits"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
     folder = new_work_dir(spark, "perplexity")
-    documents.select("doc_id", "lang", "text").mapInArrow(
-        scored, f"doc_id {kind}, lang string, size int, bits double").write.parquet(folder)
+    word_model.mean_bits(documents.select("doc_id", "lang", "text"), labels).select(
+        "doc_id", "lang", "size", F.col("target_bits").alias("bits")).write.parquet(folder)
     scores = spark.read.parquet(folder)
     low, high = (F.percentile_approx("bits", F.lit(share), F.lit(10_000)) for share in (0.25, 0.75))
     limits = scores.groupBy(F.col("lang").alias("_lang")).agg(

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from llm.helpers import SCHEMA, WORD, documents, labels, words
 
-from creditflow.llm import (character_model, curriculum_mix, domain_score, packing, perplexity_filter, quality_rules,
+from creditflow.llm import (curriculum_mix, domain_score, packing, perplexity_filter, quality_rules,
                             text_arrays, toxicity, url_filter, word_model)
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -88,14 +88,7 @@ def test_language_models(labelled):
     assert max(scores[n] for n in good if good[n]) < min(scores[n] for n in good if not good[n])
 
 
-def test_kneser_ney_probabilities_add_up():
-    rng = np.random.default_rng(1)
-    found, times = np.unique(rng.zipf(1.3, 20_000) % character_model.SYMBOLS ** 4, return_counts=True)
-    chance = 2.0 ** -character_model.kneser_ney_bits(found, times).astype(float)
-    assert np.allclose(chance.reshape(-1, character_model.SYMBOLS).sum(axis=1), 1, atol=1e-3)
-
-
-def test_word_pairs_of_all_texts_count(spark):
+def test_kneser_ney_probabilities_add_up(spark):
     after = ["a", "b", "ж", "щ", "d"]
     frame = spark.createDataFrame([(n, f"a {w}", None, None, 0, None, n, None) for n, w in enumerate(after + after[:2])], SCHEMA)
     rows = word_model.pair_bits(frame, frame.where("doc_id < 3")).collect()
