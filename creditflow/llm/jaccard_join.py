@@ -130,7 +130,8 @@ def _nodes(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``node`` (null without shingles) and ``n_shingles`` of every document."""
+    """``doc_id``, ``own`` (a hash of the text), ``node`` (null without shingles)
+    and ``n_shingles`` of every document."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -140,10 +141,11 @@ def shingle_counts(documents: DataFrame, words: int) -> DataFrame:
                 sizes.append(np.diff(first))
             sizes = np.concatenate(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(nodes), mask=sizes == 0), pa.array(sizes)],
-                names=["doc_id", "node", "n_shingles"])
+                [batch.column("doc_id"), batch.column("own"), pa.array(np.concatenate(nodes), mask=sizes == 0), pa.array(sizes)],
+                names=["doc_id", "own", "node", "n_shingles"])
 
-    return documents.select("doc_id", "text").mapInArrow(counted, "doc_id long, node long, n_shingles long")
+    return documents.select("doc_id", F.xxhash64("text").alias("own"), "text").mapInArrow(
+        counted, "doc_id long, own long, node long, n_shingles long")
 
 
 def candidate_links(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -251,15 +253,8 @@ def exact_links(documents: DataFrame, members: DataFrame, words: int, percent: i
     return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(compared, "node long, other long")
 
 
-def linked_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
-
-    Two documents are linked when the sets of their distinct ``words``-word
-    shingles, A-Z in lower case, have at least ``percent`` per cent of their
-    union in common; ``component_id`` is the smallest ``doc_id`` that links
-    reach. A document with fewer words has its whole text as one shingle. Null
-    texts and texts without words have no shingles and stand alone.
-    """
+def _linked_nodes(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of ``shingle_counts``, the distinct nodes, and the components of linked nodes."""
     spark = documents.sparkSession
     written = lambda frame, name: (frame.write.parquet(folder := new_work_dir(spark, name)), spark.read.parquet(folder))[1]
     counts = written(shingle_counts(documents, words), "shingles")
@@ -268,7 +263,19 @@ def linked_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
 
     groups = connected_components(candidate_links(documents, words, percent))
     links = connected_components(exact_links(documents, nodes.join(G.with_roots(groups), "node"), words, percent))
+    return counts, nodes, links
+
 
+def linked_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+
+    Two documents are linked when the sets of their distinct ``words``-word
+    shingles, A-Z in lower case, have at least ``percent`` per cent of their
+    union in common; ``component_id`` is the smallest ``doc_id`` that links
+    reach. A document with fewer words has its whole text as one shingle. Null
+    texts and texts without words have no shingles and stand alone.
+    """
+    counts, nodes, links = _linked_nodes(documents, words, percent)
     named = nodes.join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = named.where("component != node").select("node", "component").union(
@@ -281,7 +288,14 @@ def linked_documents(documents: DataFrame, words: int = SHINGLE_WORDS, percent:
 def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """The documents with the smallest ``doc_id`` of their group, as they are.
 
-    Documents without words stay, and of rows with the same ``doc_id`` one stays.
+    Documents without words and rows without a ``doc_id`` stay. Rows with the same
+    ``doc_id`` are one document only if their texts are equal.
     """
-    first = linked_documents(documents, words, percent).where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    counts, _, links = _linked_nodes(documents, words, percent)
+    rows = counts.where("doc_id IS NOT NULL").join(links, "node", "left").select(
+        F.struct("doc_id", "own").alias("row"), F.coalesce("component", "node").alias("group"))
+    first = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("row").alias("row")).select("row.*").union(
+        rows.where("group IS NULL").select("row.*")).toDF("_doc", "_own")
+    own = F.xxhash64("text")
+    kept = documents.join(first, (F.col("doc_id") == F.col("_doc")) & (own == F.col("_own")), "left_semi")
+    return kept.withColumn("_own", own).dropDuplicates(["doc_id", "_own"]).drop("_own").union(documents.where("doc_id IS NULL"))
