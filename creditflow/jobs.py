@@ -279,9 +279,12 @@ def _earlier_rows(spark: SparkSession, base_dir: str, before: dt.datetime) -> Da
 
 
 def attribution_results_history(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:
-    """What changed in the attribution rows since an earlier run."""
-    return R.attribution_changes(materialized(_earlier_rows(spark, base_dir, before), "earlier-run"),
-                                 materialized(attribution_rows(spark, base_dir), "later-run"))
+    """What changed in the attribution rows since an earlier run. The counts per
+    model and kind of change, unchanged rows too, are written beside both runs."""
+    runs = (materialized(_earlier_rows(spark, base_dir, before), "earlier-run"),
+            materialized(attribution_rows(spark, base_dir), "later-run"))
+    materialized(R.attribution_change_counts(*runs), "run-changes")
+    return R.attribution_changes(*runs)
 
 
 def attribution_rerun(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:

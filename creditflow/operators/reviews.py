@@ -30,17 +30,26 @@ def top_journey_touches(results: DataFrame, touchpoints: DataFrame, model: str =
         "attributed_revenue").orderBy("rank", "pos")
 
 
-def attribution_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows on which two attribution runs differ, with both values."""
+def _compared_runs(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every row of two attribution runs, with both values and the kind of change."""
     key = ["conversion_id", "touchpoint_id", "model_name"]
     side = lambda rows, name: rows.select(*key, F.col("credit").alias(f"{name}_credit"),
                                           F.col("attributed_revenue").alias(f"{name}_revenue"))
     both = side(old, "old").join(side(new, "new"), key, "full")
     same = (F.col("old_credit") == F.col("new_credit")) & (F.col("old_revenue") == F.col("new_revenue"))
     change = (F.when(F.col("old_credit").isNull(), "added").when(F.col("new_credit").isNull(), "removed")
-              .when(~same, "changed"))
-    return both.withColumn("change", change).where("change IS NOT NULL").select(
-        *key, "change", "old_credit", "new_credit", "old_revenue", "new_revenue")
+              .when(~same, "changed").otherwise("unchanged"))
+    return both.select(*key, change.alias("change"), "old_credit", "new_credit", "old_revenue", "new_revenue")
+
+
+def attribution_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows on which two attribution runs differ, with both values."""
+    return _compared_runs(old, new).where("change != 'unchanged'")
+
+
+def attribution_change_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``rows`` that were added, removed, changed and unchanged between two runs, per model."""
+    return _compared_runs(old, new).groupBy("model_name", "change").agg(F.count("*").alias("rows"))
 
 
 def period_over_period(results: DataFrame, ad_spend: DataFrame, campaigns: DataFrame,

@@ -122,6 +122,9 @@ def test_reviews_by_hand(spark):
     assert {r.change for r in R.attribution_changes(earlier, results).collect()} == {"added"}
     assert {r.change for r in R.attribution_changes(results, earlier).collect()} == {"removed"}
     assert R.attribution_changes(results, results).count() == 0
+    counts = R.attribution_change_counts(earlier, results).collect()
+    assert sum(r.rows for r in counts if r.change == "unchanged") == earlier.count()
+    assert sum(r.rows for r in counts) == results.count()
     detail = R.top_journey_touches(results, touches, "linear", 1).collect()
     assert [(r.rank, r.pos, r.channel, str(r.attributed_revenue)) for r in detail] == [(1, 1, "email", "30.00")]
 
