@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,11 +5,6 @@ import pytest
 from creditflow.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, below $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", extra={

@@ -1,7 +1,8 @@
-"""Shared helpers of the tests: DuckDB views and row normalisation."""
+"""The test tables: their folder, DuckDB views and row normalisation."""
 
 import datetime as dt
 import decimal
+import os
 
 import duckdb
 
@@ -9,6 +10,11 @@ TABLES = ("campaigns", "ad_spend", "touchpoints", "conversions", "feed_pages",
           "quarantined_records", "ingestion_runs")
 
 
+def data_dir(scale: str) -> str:
+    """Folder of one scale of the test tables, below $TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(base_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

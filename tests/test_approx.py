@@ -9,7 +9,7 @@ from creditflow.operators import approx as X
 from creditflow.operators import journeys as J
 from creditflow.sources.tables import read_table
 
-from conftest import data_dir
+from tables import data_dir
 
 
 def test_distinct_users_within_bounds(spark):

@@ -16,7 +16,7 @@ from creditflow.sources.tables import read_table
 from creditflow.streaming import attribution as SA
 from creditflow.streaming import touchpoints as ST
 
-from conftest import data_dir
+from tables import data_dir
 
 FIXED = ["external_id", "user_id", "campaign_id", "channel", "touch_type", "occurred_at"]
 RESULT = ["conversion_id", "touchpoint_id", "model_name", "credit", "attributed_revenue"]

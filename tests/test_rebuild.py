@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from conftest import data_dir
+from tables import data_dir
 
 from creditflow import jobs
 from creditflow.operators import journeys as J

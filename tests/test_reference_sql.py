@@ -5,8 +5,7 @@ import pytest
 from creditflow import jobs
 from creditflow.operators import analytics, audit, derived, journeys, models
 
-from conftest import data_dir
-from helpers import duck, duck_rows, spark_rows
+from tables import data_dir, duck, duck_rows, spark_rows
 
 CASES = {
     "assemble_journeys": (jobs.assemble_journeys, journeys.ASSEMBLE_JOURNEYS_SQL),
