@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import creditflow
-from creditflow.llm import (curriculum_mix, domain_score, jaccard_join, line_dedup, packing, perplexity_filter,
-                            quality_rules, toxicity, url_filter, vector_join)
+from creditflow.llm import (curriculum_mix, domain_score, fill_in_middle, jaccard_join, line_dedup, packing,
+                            perplexity_filter, quality_rules, substring_dedup, toxicity, url_filter, vector_join, whitening)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,29 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return vector_join.linked_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def middles_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests
+    of the result and of the text restored from it."""
+    texts = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents"))
+    return texts.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored("text", "form"), 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, one row for each."""
+    points = whitening.on_grid(read_table(spark, base_dir, "embeddings"))
+    model = whitening.fit_whitening(points)
+    explained = F.array(*map(F.lit, model.explained.tolist() if model else [0.0]))
+    return whitening.whitened(points, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, "at").alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts of every document and the digest of its text without the
+    passages of 50 words and more that earlier documents have."""
+    left = substring_dedup.drop_repeated_passages(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
