@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditflow.operators import analytics as A
@@ -20,6 +20,7 @@ from creditflow.operators import audit as U
 from creditflow.operators import derived as D
 from creditflow.operators import journeys as J
 from creditflow.operators import load as LD
+from creditflow.operators import markov as MK
 from creditflow.operators import models as M
 from creditflow.operators import reviews as R
 from creditflow.operators import validate as VR
@@ -118,6 +119,23 @@ def position_based_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_rows(spark, base_dir, "position_based")
 
 
+def only_clicks(touch: dict[str, Column]) -> Column:
+    """Weight 1 for clicks, 0 for everything else."""
+    return (touch["touch_type"] == "click").cast("int")
+
+
+def custom_model_attribution(spark: SparkSession, base_dir: str, name: str = "clicks_only",
+                             weight: M.WeightRule = only_clicks) -> DataFrame:
+    """Add an attribution model by name and store its rows beside those of the others."""
+    M.register_model(name, weight)
+    return run_attribution(spark, base_dir, [name])
+
+
+def markov_channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each channel adds to the chance that a user's path ends in an order."""
+    return MK.markov_attribution(MK.channel_steps(*_tables(spark, base_dir, "touchpoints", "conversions")))
+
+
 def attribution_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five models' rows computed from the stored tables (no write)."""
     return _results_only(M.attribute(journeys(spark, base_dir)))
@@ -164,8 +182,8 @@ def campaign_performance(spark: SparkSession, base_dir: str, model: str = "linea
 
 
 def model_comparison(spark: SparkSession, base_dir: str, start: dt.date | None = None,
-                     end: dt.date | None = None) -> DataFrame:
-    return A.model_comparison(attribution(spark, base_dir), start=start, end=end)
+                     end: dt.date | None = None, models=None) -> DataFrame:
+    return A.model_comparison(attribution(spark, base_dir, models), models, start, end)
 
 
 def comparison_totals(spark: SparkSession, base_dir: str) -> DataFrame:

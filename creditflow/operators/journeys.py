@@ -74,8 +74,8 @@ def journey_pairs(touchpoints: DataFrame, conversions: DataFrame, lookback_days:
     hot = F.broadcast(hot)
 
     touch_cols = ["touchpoint_id", "user_id", "occurred_at", "channel"]
-    if "campaign_id" in touchpoints.columns:
-        touch_cols.append("campaign_id")
+    more = [c for c in ("campaign_id", "touch_type") if c in touchpoints.columns]
+    touch_cols += more
     t = touchpoints.select(*touch_cols).join(hot, "user_id", "left")
     t_width = F.when(F.col("_salts").isNull(), F.lit(lookback_micros)).otherwise(F.lit(DAY_MICROS))
     t = t.select(
@@ -106,7 +106,7 @@ def journey_pairs(touchpoints: DataFrame, conversions: DataFrame, lookback_days:
         "inner")
     return pairs.select("conversion_id", c["user_id"], "conv_at", "revenue",
                         "touchpoint_id", "occurred_at", "channel",
-                        *(["campaign_id"] if "campaign_id" in touch_cols else []), "_hot")
+                        *more, "_hot")
 
 
 def _positions(pairs: DataFrame, groups) -> DataFrame:
@@ -117,7 +117,7 @@ def _positions(pairs: DataFrame, groups) -> DataFrame:
         F.col("n").cast("int").alias("n"),
         ((_micros("conv_at") - _micros("occurred_at")) / F.lit(float(HOUR_MICROS)))
         .alias("hours_before"),
-        *[c for c in pairs.columns if c in ("channel", "campaign_id")],
+        *[c for c in pairs.columns if c in ("channel", "campaign_id", "touch_type")],
         "occurred_at", "conv_at", "revenue")
 
 
@@ -128,8 +128,8 @@ def assemble_journeys(touchpoints: DataFrame, conversions: DataFrame, lookback_d
     """Journey rows with ``pos`` (1-based), ``n`` and fractional ``hours_before``.
 
     Besides the published columns (conversion_id, touchpoint_id, user_id, pos,
-    n, hours_before, channel) the frame keeps campaign_id (when the touches
-    have it), conv_at, revenue and occurred_at for the models and rollups.
+    n, hours_before, channel) the frame keeps campaign_id and touch_type (when the
+    touches have them), conv_at, revenue and occurred_at for the models and rollups.
 
     A journey of an ordinary user has at most ``hot_user_rows`` touches and
     is ranked with a window in one task. When heavy users exist, their

@@ -1,4 +1,7 @@
-"""The five attribution models and exact apportionment of credit and revenue.
+"""Attribution models and exact apportionment of credit and revenue.
+
+Five models are built in; ``register_model`` adds others by name, each a rule
+that weighs the touches of a journey.
 
 Each model turns a journey into integer *units* out of ``UNITS`` (one
 million) per touch; the units of a journey always sum to exactly ``UNITS``.
@@ -14,6 +17,7 @@ Tie-break for every leftover unit or cent is the smaller ``touchpoint_id``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,14 +34,34 @@ UNITS = 1_000_000
 MODEL_NAMES = ("last_touch", "first_touch", "linear", "time_decay", "position_based")
 
 
+WeightRule = Callable[[dict[str, Column]], Column]
+
+_weight_rules: dict[str, WeightRule] = {}
+
+
+def register_model(name: str, weight: WeightRule) -> None:
+    """Add an attribution model, or replace one that was added before.
+
+    ``weight`` gets the columns of a journey's touches by name (``pos``, ``n``,
+    ``hours_before``, ``channel``, ``campaign_id``, ``touch_type``, ``revenue``,
+    ...) and returns a number for each touch. Credit is shared in proportion;
+    null, NaN and negative weights count as 0, and a journey without any weight is
+    shared equally. The name works wherever a model can be chosen.
+    """
+    if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in MODEL_NAMES:
+        raise ValueError(f"a model can't be called {name!r}")
+    _weight_rules[name] = weight
+
+
 def check_models(models: Sequence[str] | None) -> tuple[str, ...]:
-    """Validate a model selection, keeping registry order; None means all."""
+    """Validate a model selection, keeping registry order; None means all built-in ones."""
     if models is None:
         return MODEL_NAMES
-    unknown = [m for m in models if m not in MODEL_NAMES]
+    known = (*MODEL_NAMES, *_weight_rules)
+    unknown = [m for m in models if m not in known]
     if unknown:
         raise ValueError(f"unknown attribution models: {unknown}")
-    return tuple(m for m in MODEL_NAMES if m in set(models))
+    return tuple(m for m in known if m in set(models))
 
 
 def idiv(a: Column, b: Column) -> Column:
@@ -93,9 +117,29 @@ MODELS: dict[str, ModelFn] = {
 MOST_HALF_LIVES = 600
 
 
-def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bool,
+def _whole_units(rows: DataFrame, raw: Column, name: str, groups) -> DataFrame:
+    """Add ``name``: ``raw`` units rounded down, and what is left of ``UNITS``
+    one each to the largest fractions, ties to the smaller touchpoint_id."""
+    out = (rows.withColumn("_raw", raw).withColumn("_fl", F.floor("_raw"))
+           .withColumn("_frac", F.col("_raw") - F.col("_fl")))
+    out = groups.totals(out, {"_sfl": F.sum("_fl")})
+    out = groups.rank(out, [F.col("_frac").desc(), F.col("touchpoint_id")], "_drank")
+    return (out.withColumn(name, F.col("_fl") + F.when(F.col("_drank") <= F.lit(UNITS) - F.col("_sfl"), 1).otherwise(0))
+            .drop("_raw", "_fl", "_frac", "_sfl", "_drank"))
+
+
+def _weighted_units(rows: DataFrame, model: str, groups) -> DataFrame:
+    """Add the units that a registered model gives each touch."""
+    weight = _weight_rules[model]({c: F.col(c) for c in rows.columns}).cast("double")
+    rows = rows.withColumn("_w", F.when((weight > 0) & ~F.isnan(weight), weight).otherwise(0.0))
+    rows = groups.totals(rows, {"_sw": F.sum("_w")})
+    raw = F.when(F.col("_sw") > 0, F.lit(float(UNITS)) * F.col("_w") / F.col("_sw")).otherwise(F.lit(float(UNITS)) / F.col("n"))
+    return _whole_units(rows, raw, f"_{model}_units", groups).drop("_w", "_sw")
+
+
+def _journey_features(journeys: DataFrame, half_life_days: float, models: Sequence[str],
                       groups) -> DataFrame:
-    """Per-touch helpers every model reads: id rank, end ids, decay units.
+    """Per-touch helpers the models read: id rank, end ids, units by weight.
 
     ``groups`` ranks and totals per conversion (windows for ordinary
     journeys, a spread computation for journeys of heavy users).
@@ -105,7 +149,7 @@ def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bo
         "first_id": F.min_by("touchpoint_id", F.col("pos")),
         "last_id": F.max_by("touchpoint_id", F.col("pos")),
         "_nearest": F.min("hours_before")})
-    if need_decay:
+    if "time_decay" in models:
         half_life_hours = float(half_life_days) * 24.0
         hours, nearest = (F.greatest(F.col(c), F.lit(0.0)) for c in ("hours_before", "_nearest"))
         # only ratios count: where all weights would vanish, the nearest touch weighs 1
@@ -113,14 +157,10 @@ def _journey_features(journeys: DataFrame, half_life_days: float, need_decay: bo
         weight = F.pow(F.lit(0.5), F.when(vanishing, hours - nearest).otherwise(hours)
                        / F.lit(half_life_hours))
         out = groups.totals(out.withColumn("_w", weight), {"_sw": F.sum("_w")})
-        out = (out.withColumn("_raw", F.lit(float(UNITS)) * (F.col("_w") / F.col("_sw")))
-               .withColumn("_fl", F.floor("_raw"))
-               .withColumn("_frac", F.col("_raw") - F.col("_fl")))
-        out = groups.totals(out, {"_sfl": F.sum("_fl")})
-        out = groups.rank(out, [F.col("_frac").desc(), F.col("touchpoint_id")], "_drank")
-        out = (out.withColumn("decay_units", F.col("_fl") + F.when(
-                   F.col("_drank") <= F.lit(UNITS) - F.col("_sfl"), 1).otherwise(0))
-               .drop("_w", "_sw", "_raw", "_fl", "_frac", "_sfl", "_drank"))
+        out = _whole_units(out, F.lit(float(UNITS)) * (F.col("_w") / F.col("_sw")), "decay_units", groups).drop("_w", "_sw")
+    for model in models:
+        if model in _weight_rules:
+            out = _weighted_units(out, model, groups)
     return out.drop("_nearest")
 
 
@@ -135,12 +175,12 @@ def score_units(journeys: DataFrame, models: Sequence[str] | None = None,
     models = check_models(models)
     if half_life_days <= 0:
         raise ValueError("half_life_days must be positive")
-    feats = _journey_features(journeys, half_life_days, "time_decay" in models,
+    feats = _journey_features(journeys, half_life_days, models,
                               groups or WindowGroups(["conversion_id"]))
     cols = {c: F.col(c) for c in feats.columns}
     scored = F.explode(F.array(*[
         F.struct(F.lit(m).alias("model_name"),
-                 MODELS[m](cols, half_life_days).cast("long").alias("units"))
+                 (cols[f"_{m}_units"] if m in _weight_rules else MODELS[m](cols, half_life_days)).cast("long").alias("units"))
         for m in models]))
     return (feats.select("conversion_id", "touchpoint_id", "revenue", *carry, scored.alias("_m"))
             .select("conversion_id", "touchpoint_id", "_m.model_name", "_m.units", "revenue",

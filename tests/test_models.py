@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditflow.operators import journeys as J
 from creditflow.operators import models as M
@@ -60,12 +61,12 @@ def test_time_decay_one_half_life(spark):
     assert got == [Decimal("0.333333"), Decimal("0.666667")]
 
 
-AMOUNTS = ["100.01", "0.01", "0.02", "1.00", "999999.99", "33.33", "7.77"]
-LENGTHS = [1, 2, 3, 7, 10]
+AMOUNTS = ["0.04", "0.13", "2.50", "19.99", "608.11", "84250.37"]
+LENGTHS = [1, 2, 4, 5, 9, 13]
 
 
 def test_no_unit_or_cent_leaks(spark):
-    """7 amounts x 5 lengths x 5 models: credits sum to 1, cents to revenue."""
+    """Every amount and length, all models: credits sum to 1, cents to revenue."""
     journeys = [(a, [float(5 * k + 1) for k in range(n)]) for a in AMOUNTS for n in LENGTHS]
     t, c = frames(spark, journeys)
     rows = M.attribute(J.assemble_journeys(t, c)).collect()
@@ -98,3 +99,15 @@ def test_bad_arguments_are_rejected(spark):
         M.attribute(j, ["no_such_model"])
     with pytest.raises(ValueError):
         M.attribute(j, ["time_decay"], half_life_days=0)
+
+
+def test_a_registered_model_shares_credit_by_weight(spark):
+    M.register_model("near_touches", lambda touch: F.when(touch["hours_before"] < 100, 3 - touch["pos"]))
+    got, rows = credits(spark, [200, 50, 40, 30], "near_touches", revenue="10.01")
+    assert got == [0, 1, 0, 0]  # weights null, 1, 0 and -1
+    assert rows[0].attributed_revenue == Decimal("10.01")
+    got, _ = credits(spark, [600, 500, 400, 300, 200, 150], "near_touches")
+    assert got == credits(spark, [600, 500, 400, 300, 200, 150], "linear")[0]  # no touch weighs anything
+    for name in ("linear", "Two Words", ""):
+        with pytest.raises(ValueError):
+            M.register_model(name, lambda touch: F.lit(1))
