@@ -187,6 +187,12 @@ class TableStore:
         self._current[name] = self.parts(name) + [target]
         self._save_manifest()
 
+    def remember(self, name: str, table: str) -> None:
+        """Keep the current snapshot of ``table`` under another name; snapshots
+        never change, so nothing is copied."""
+        self._current[name] = self.parts(table)
+        self._save_manifest()
+
     def read_parts(self, name: str) -> DataFrame | None:
         """All parts of a state table, or None when it has none yet."""
         parts = self.parts(name)

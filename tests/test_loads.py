@@ -1,6 +1,7 @@
 """Loads, replay, restartable and streaming jobs end to end on real tables."""
 
 import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from creditflow.plans import attribution as AT
 from creditflow.plans import ingest as IN
 from creditflow.plans import replay as RP
+from creditflow.session import new_work_dir
 from creditflow.sources.store import TableStore
-from creditflow.sources.tables import read_table
+from creditflow.sources.tables import CAMPAIGNS, FEED_PAGES, TOUCHPOINTS, read_table
 from creditflow.streaming import attribution as SA
 from creditflow.streaming import touchpoints as ST
 
@@ -127,6 +129,39 @@ def test_touchpoint_stream_equals_batch_load(spark):
     assert TableStore(spark, stream.root).read("touchpoints").count() == before
 
 
+def test_late_orphans_and_corrected_pages_in_a_stream(spark):
+    """Made-up pages: a later arrival that is rejected undoes an earlier one,
+    and a corrected page takes back what its first copy held."""
+    settings = IN.LoadSettings(now=dt.datetime(2026, 8, 20))
+    touch = lambda event, campaign, user: {"event_id": event, "user_id": user, "campaign_id": campaign, "channel": "email",
+                                           "event_type": "click", "timestamp": "2026-08-19T00:00:00Z"}
+    pages = [(1, 1, [touch("kept", "C", "a"), touch("undone", "C", "a"), touch("stored", "C", "a"), touch("gone", "C", "a")]),
+             (2, 1, [touch("undone", "unknown", "b"), touch("stored", "unknown", "b"), touch("back", "unknown", "b")]),
+             (1, 2, [touch("kept", "C", "c"), touch("stored", "C", "c"), touch("new", None, "c")]),
+             (3, 1, [touch("back", "C", "d"), touch("kept", "C", "d")]), (3, 2, [touch("back", "C", "e")])]
+    folder, feed_rows = tempfile.mkdtemp(prefix="run-feed-"), []
+    for n, (page, attempt, records) in enumerate(pages):
+        feed_rows.append((1, "touchpoints", page, attempt, dt.datetime(2026, 8, 19, n), json.dumps({"data": records, "total_pages": 3})))
+        spark.createDataFrame(feed_rows[-1:], FEED_PAGES).coalesce(1).write.parquet(f"{folder}/feed_pages-{n}.parquet")
+    found = []
+    for streamed in (False, True):
+        store = TableStore(spark, new_work_dir(spark, "late"))
+        store.write("campaigns", spark.createDataFrame([("C", "C", "email", "post", settings.now)], CAMPAIGNS))
+        store.write("touchpoints", spark.createDataFrame(
+            [(7, "stored", "old", "C", "email", "visit", settings.now, settings.now)], TOUCHPOINTS))
+        if streamed:
+            ST.run_touchpoint_stream(store, folder, f"{store.root}/_ckpt", settings)
+            runs = store.read("ingestion_runs").collect()
+            assert len(runs) == 5 and all(r.records_received == r.records_ingested + r.records_quarantined for r in runs)
+        else:
+            store.write("feed_pages", spark.createDataFrame(feed_rows, FEED_PAGES))
+            IN.run_ingestion(store, ["touchpoints"], settings, strict=True).collect()
+        found.append(rows(store.read("touchpoints"), FIXED))
+        assert store.read("touchpoints").where("external_id = 'stored'").first().touchpoint_id == 7
+    assert found[0] == found[1]
+    assert {r.user_id for r in store.read("touchpoints").collect()} == {"old", "c", "e"}
+
+
 def test_attribution_stream_equals_full_run(spark):
     folder = tempfile.mkdtemp(prefix="run-tables-")
     split_files(spark, data_dir("sf0.01"), folder, "touchpoints", "ingested_at")
