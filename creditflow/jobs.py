@@ -296,13 +296,21 @@ def _earlier_rows(spark: SparkSession, base_dir: str, before: dt.datetime) -> Da
     return _results_only(M.attribute(J.assemble_journeys(t, c)))
 
 
-def attribution_results_history(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:
-    """What changed in the attribution rows since an earlier run. The counts per
-    model and kind of change, unchanged rows too, are written beside both runs."""
-    runs = (materialized(_earlier_rows(spark, base_dir, before), "earlier-run"),
+def _two_runs(spark: SparkSession, base_dir: str, before: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of an earlier attribution run and of one over everything."""
+    return (materialized(_earlier_rows(spark, base_dir, before), "earlier-run"),
             materialized(attribution_rows(spark, base_dir), "later-run"))
-    materialized(R.attribution_change_counts(*runs), "run-changes")
-    return R.attribution_changes(*runs)
+
+
+def attribution_results_history(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:
+    """What changed in the attribution rows since an earlier run."""
+    return R.attribution_changes(*_two_runs(spark, base_dir, before))
+
+
+def attribution_history_summary(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:
+    """How many attribution rows were added, removed, changed and left as they
+    were since an earlier run, per model."""
+    return R.attribution_change_counts(*_two_runs(spark, base_dir, before))
 
 
 def attribution_rerun(spark: SparkSession, base_dir: str, before: dt.datetime = EARLIER_RUN) -> DataFrame:

@@ -249,11 +249,14 @@ def recent_runs(ingestion_runs: DataFrame, n: int = 20) -> DataFrame:
 
 
 def quarantine_breakdown(quarantined: DataFrame) -> DataFrame:
-    """Counts per (source, reason), per source and in total, in one rollup."""
-    level = (F.when(F.grouping_id() == 0, "reason").when(F.grouping_id() == 1, "source")
-             .otherwise("total"))
-    out = (quarantined.rollup("source", "error_reason")
-           .agg(F.count(F.lit(1)).alias("records"), level.alias("level")))
+    """Counts per (source, reason), per source and in total; an empty table has a total of 0."""
+    reasons = quarantined.groupBy("source", "error_reason").agg(F.count(F.lit(1)).alias("records"))
+    none = F.lit(None).cast("string")
+    sources = reasons.groupBy("source").agg(F.sum("records").alias("records"))
+    total = reasons.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))
+    out = (reasons.withColumn("level", F.lit("reason"))
+           .unionByName(sources.select(F.lit("source").alias("level"), "source", none.alias("error_reason"), "records"))
+           .unionByName(total.select(F.lit("total").alias("level"), none.alias("source"), none.alias("error_reason"), "records")))
     order = F.when(F.col("level") == "reason", 0).when(F.col("level") == "source", 1).otherwise(2)
     return (out.select("level", "source", "error_reason", "records")
             .orderBy(order, F.col("records").desc(), F.col("source"), F.col("error_reason")))

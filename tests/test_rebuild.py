@@ -7,6 +7,7 @@ from decimal import Decimal
 from tables import data_dir
 
 from creditflow import jobs
+from creditflow.operators import analytics as A
 from creditflow.operators import journeys as J
 from creditflow.operators import models as M
 from creditflow.operators import reviews as R
@@ -15,7 +16,7 @@ from creditflow.plans import ingest as IN
 from creditflow.plans import rebuild as RB
 from creditflow.session import new_work_dir
 from creditflow.sources.store import TableStore
-from creditflow.sources.tables import AD_SPEND, CAMPAIGNS, CONVERSIONS, FEED_PAGES, TOUCHPOINTS
+from creditflow.sources.tables import AD_SPEND, CAMPAIGNS, CONVERSIONS, FEED_PAGES, SCHEMAS, TOUCHPOINTS
 
 NOW = dt.datetime(2026, 8, 20, 12)
 
@@ -131,3 +132,8 @@ def test_reviews_by_hand(spark):
     decay = R.time_decay_sensitivity(journeys, (7, 30), (1, 168)).groupBy("lookback_days", "half_life_hours").agg(
         {"attributed_revenue": "sum"}).collect()
     assert {str(r[2]) for r in decay} == {"50.00"} and len(decay) == 4
+
+
+def test_an_empty_quarantine_has_a_total(spark):
+    rows = A.quarantine_breakdown(spark.createDataFrame([], SCHEMAS["quarantined_records"])).collect()
+    assert [tuple(r) for r in rows] == [("total", None, None, 0)]
