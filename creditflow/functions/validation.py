@@ -16,7 +16,7 @@ timestamps, implausible instants, negative or non-finite money).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,8 @@ _NON_FINITE = r"(?i)^[+-]?(s?nan|inf|infinity)$"
 # Unix seconds representable as a calendar instant (years 1 to 9999).
 _MIN_EPOCH = -62135596800
 _MAX_EPOCH = 253402300799
+DAYS_PER_400_YEARS = 146_097
+MOST_YEARS = 2_147_483_647   # a year beyond that has no number in messages
 
 @dataclass(frozen=True)
 class Raw:
@@ -56,6 +58,7 @@ class Raw:
     s: Column       # the value cast to string
     text: Column    # s with surrounding white space removed
     repr: Column    # Python-like repr for messages
+    text_repr: Column    # the same of ``text``
     ptype: Column   # Python type name for messages
 
 
@@ -110,6 +113,18 @@ def _in_epoch_range(seconds: Column) -> Column:
     return (seconds >= F.lit(_MIN_EPOCH)) & (seconds <= F.lit(_MAX_EPOCH))
 
 
+def _epoch_problem(v: Column) -> Column:
+    """Why a number of seconds is no calendar instant: the year it would fall in."""
+    seconds = F.try_variant_get(v, "$", "double")
+    days = F.floor(F.greatest(F.least(seconds, F.lit(1e17)), F.lit(-1e17)) / 86_400)
+    cycles = F.floor(days / DAYS_PER_400_YEARS)
+    within = F.date_add(F.lit("1970-01-01").cast("date"), (days - cycles * DAYS_PER_400_YEARS).cast("int"))
+    year = cycles * 400 + F.year(within)
+    return F.when(F.abs(year) <= MOST_YEARS, F.concat(F.lit("year "), year.cast("string"), F.lit(" is out of range"))).when(
+        F.abs(seconds) < 2.0 ** 63, "[Errno 75] Value too large for defined data type").otherwise(
+        "timestamp out of range for platform time_t")
+
+
 def _plausible(moment: Column, original: Column, low: Column, high: Column) -> Column:
     return (F.when(moment < low, F.concat(
         original, F.lit(f" is outside the plausible window (more than {MAX_AGE_DAYS // 365} "
@@ -160,7 +175,7 @@ def instant_shape_error(r: Raw, value: Column) -> Column:
     return (F.when(r.v.isNull(), "Field required")
             .when(r.t == "BOOLEAN", "must not be a boolean")
             .when(_is_number(r.t) & value.isNull(),
-                  F.concat(F.lit("invalid unix timestamp "), r.repr, F.lit(": year is out of range")))
+                  F.concat(F.lit("invalid unix timestamp "), r.repr, F.lit(": "), _epoch_problem(r.v)))
             .when(_is_number(r.t), F.lit(None))
             .when(r.t != "STRING", F.concat(F.lit("must be a timestamp, got "), r.ptype))
             .when(r.text == "", "must not be empty")
@@ -182,12 +197,14 @@ def date_value(r: Raw) -> Column:
 
 
 def date_error(r: Raw, value: Column, now: Column) -> Column:
+    # a text that is no date is read, and quoted, without the white space around it
+    trimmed = replace(r, repr=r.text_repr)
     shape = (F.when(r.v.isNull(), "Field required")
              .when(r.t == "VOID", "must be a date, got NoneType")
              .when(r.t.startswith("OBJECT") | r.t.startswith("ARRAY"),
                    F.concat(F.lit("must be a date, got "), r.ptype))
              .when(value.isNotNull(), F.lit(None))
-             .otherwise(instant_shape_error(r, value)))
+             .otherwise(instant_shape_error(trimmed, value)))
     low = F.to_date(now - F.make_dt_interval(F.lit(MAX_AGE_DAYS)))
     high = F.to_date(now + F.make_dt_interval(F.lit(MAX_SKEW_DAYS)))
     return F.coalesce(shape, _plausible(value, r.repr, low, high))
@@ -242,14 +259,9 @@ def count_error(r: Raw, value: Column) -> Column:
             .when(value < 0, "Input should be greater than or equal to 0"))
 
 
-def describe(keys_and_errors: list[tuple[Column, Column]], record_error: Column | None = None,
-             limit: int = MAX_LISTED_ERRORS) -> Column:
+def describe(arr: Column, limit: int = MAX_LISTED_ERRORS) -> Column:
     """'key: message' parts in field order; first three joined by '; ',
-    then ' (+N more)'; cut to 400 characters with '...'. Null when valid."""
-    parts = [F.when(err.isNotNull(), F.concat(key, F.lit(": "), err)) for key, err in keys_and_errors]
-    if record_error is not None:
-        parts.append(F.when(record_error.isNotNull(), F.concat(F.lit("<record>: "), record_error)))
-    arr = F.array_compact(F.array(*parts))
+    then ' (+N more)'; cut to 400 characters with '...'. Null without parts."""
     n = F.size(arr)
     summary = F.concat(F.array_join(F.slice(arr, 1, limit), "; "),
                        F.when(n > limit, F.concat(F.lit(" (+"), (n - limit).cast("string"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,11 +101,13 @@ def _error(rule: str, r: V.Raw, value: Column, now: Column) -> Column:
     raise ValueError(f"unknown rule {rule!r}")
 
 
-def _raw(i: int) -> V.Raw:
-    v, t, s = F.col(f"_v{i}"), F.col(f"_t{i}"), F.col(f"_s{i}")
-    # repr and type name only feed error messages: left inline so they are
-    # evaluated in the failing branch only, never for a valid field
-    return V.Raw(v, t, s, F.col(f"_x{i}"), V.python_repr(v, t, s), V.python_type(t))
+def _raw(i: int, views: Column | None = None) -> V.Raw:
+    """The views of field ``i``: plain columns, whose messages stay empty, or the
+    fields of a struct ``views``, whose messages quote the value."""
+    v, t, s, x = (F.col(f"_{c}{i}") if views is None else views[f"_{c}{i}"] for c in "vtsx")
+    if views is None:
+        return V.Raw(v, t, s, x, *[F.lit("")] * 3)
+    return V.Raw(v, t, s, x, V.python_repr(v, t, s), V.python_repr(v, t, x), V.python_type(t))
 
 
 def validate_records(records: DataFrame, source: str,
@@ -114,8 +118,11 @@ def validate_records(records: DataFrame, source: str,
     ``bad_fields``, ``error_reason``, ``payload`` (the record as JSON) and,
     for touchpoints, ``organic`` (campaign_id was an explicit JSON null).
 
-    The work is staged in projections (raw views, parsed values, errors,
-    outcome) so shared sub-expressions are computed once per record.
+    The work is staged in projections (raw views, parsed values, failing fields,
+    outcome) so shared sub-expressions are computed once per record. Every record
+    is tested, but only rejected ones are explained: the reason is computed in a
+    ``transform`` over an array that is null for valid records, which also keeps
+    the long message rules out of the generated code.
     """
     if source not in SCHEMAS:
         raise ValueError(f"unknown source {source!r}")
@@ -138,31 +145,21 @@ def validate_records(records: DataFrame, source: str,
     # stage 2: parsed values
     stage = stage.select("*", *[_VALUE[f.rule](_raw(i)).alias(f"_val{i}")
                                 for i, f in enumerate(fields)])
-    # stage 3: per-field errors; the raw views are dropped here so later
-    # operators carry few columns (keeps generated code within JVM limits)
-    keep_types = [F.col(f"_t{i}") for i, f in enumerate(fields) if f.rule == "optional_str"] + [
-        F.col(f"_k{i}") for i, f in enumerate(fields) if f.other_key]
-    stage = stage.select(*base_cols, *[F.col(f"_val{i}") for i, _ in enumerate(fields)],
-                         *keep_types,
-                         *[_error(f.rule, _raw(i), F.col(f"_val{i}"), now_col).alias(f"_e{i}")
-                           for i, f in enumerate(fields)])
-    errs = {f.key: F.col(f"_e{i}") for i, f in enumerate(fields)}
-    vals = {f.key: F.col(f"_val{i}") for i, f in enumerate(fields)}
-    fields_ok = F.lit(True)
-    for e in errs.values():
-        fields_ok = fields_ok & e.isNull()
-    record_err = F.lit(None).cast("string")
+    # stage 3: which fields fail
+    stage = stage.select("*", *[_error(f.rule, _raw(i), F.col(f"_val{i}"), now_col).isNotNull().alias(f"_b{i}")
+                                for i, f in enumerate(fields)])
+    fields_ok = ~reduce(or_, (F.col(f"_b{i}") for i, _ in enumerate(fields)))
+    at = {f.key: i for i, f in enumerate(fields)}
+    more_clicks = F.lit(False)
     if source == "ad_spend":
-        clicks, imps = vals["clicks"].try_cast("long"), vals["impressions"].try_cast("long")
-        record_err = F.when(fields_ok & (clicks > imps), F.concat(
-            F.lit("clicks ("), clicks.cast("string"), F.lit(") cannot exceed impressions ("),
-            imps.cast("string"), F.lit(")")))
+        clicks, imps = (F.col(f"_val{at[key]}").try_cast("long") for key in ("clicks", "impressions"))
+        more_clicks = F.coalesce(fields_ok & (clicks > imps), F.lit(False))
+    stage = stage.select("*", more_clicks.alias("_more_clicks"), (fields_ok & ~more_clicks).alias("_valid"))
     # stage 4: outcome, typed columns, reason
-    stage = stage.select("*", fields_ok.alias("_fields_ok"), record_err.alias("_rec_err"))
-    valid = F.col("_fields_ok") & F.col("_rec_err").isNull()
+    valid = F.col("_valid")
     names = {f.key: F.col(f"_k{i}") if f.other_key else F.lit(f.key) for i, f in enumerate(fields)}
-    bad = [F.when(errs[f.key].isNotNull(), names[f.key]) for f in fields]
-    bad.append(F.when(F.col("_rec_err").isNotNull(), F.lit("<record>")))
+    bad = [F.when(F.col(f"_b{i}"), names[f.key]) for i, f in enumerate(fields)]
+    bad.append(F.when(F.col("_more_clicks"), F.lit("<record>")))
     typed = []
     for i, f in enumerate(fields):
         v = F.col(f"_val{i}")
@@ -173,13 +170,25 @@ def validate_records(records: DataFrame, source: str,
         typed.append(F.when(valid, v).alias(f.column))
     extra = []
     if source == "touchpoints":
-        idx = [f.key for f in fields].index("campaign_id")
-        extra.append(F.when(valid, F.col(f"_t{idx}") == "VOID").alias("organic"))
-    reason = V.describe([(names[f.key], errs[f.key]) for f in fields], F.col("_rec_err"))
+        extra.append(F.when(valid, F.col(f"_t{at['campaign_id']}") == "VOID").alias("organic"))
+
+    def reasons(views: Column) -> Column:
+        """'key: message' of every failing field; a concat with a null message is null."""
+        parts = [F.concat(views[f"_k{i}"] if f.other_key else F.lit(f.key), F.lit(": "),
+                          _error(f.rule, _raw(i, views), views[f"_val{i}"], now_col)) for i, f in enumerate(fields)]
+        if source == "ad_spend":
+            clicks, imps = (views[f"_val{at[key]}"].cast("decimal(38,0)").cast("string") for key in ("clicks", "impressions"))
+            parts.append(F.when(views["_more_clicks"], F.concat(
+                F.lit("<record>: clicks ("), clicks, F.lit(") cannot exceed impressions ("), imps, F.lit(")"))))
+        return F.array_compact(F.array(*parts))
+
+    views = F.struct(*[c for c in stage.columns if c.startswith("_") and c not in base_cols])
+    explained = F.get(F.transform(F.when(~valid, F.array(views)), reasons), F.lit(0))
     return stage.select(
-        *base_cols, *typed, *extra, valid.alias("valid"),
-        F.array_compact(F.array(*bad)).alias("bad_fields"),
-        reason.alias("error_reason"), F.to_json(rec).alias("payload"))
+        *base_cols, *typed, *extra, valid.alias("valid"), F.array_compact(F.array(*bad)).alias("bad_fields"),
+        explained.alias("_reasons"), F.to_json(rec).alias("payload")).select(
+        *base_cols, *[f.column for f in fields], *(["organic"] if extra else []), "valid", "bad_fields",
+        V.describe(F.col("_reasons")).alias("error_reason"), "payload")
 
 
 def published(validated: DataFrame, source: str) -> DataFrame:
