@@ -26,7 +26,9 @@ from creditflow.session import new_work_dir
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-MEMO_CHUNKS = 600_000
+# What a worker remembers between its tasks: chunks of usual length, about 200 bytes each, in two halves
+MEMO_CHUNKS = 150_000
+MEMO_CHUNK_LENGTH = 60
 TEXTS_AT_ONCE = 10_000
 RANK_BUCKETS = 256
 
@@ -80,7 +82,10 @@ class ChunkTokenizer:
             known = new.intersection(self._older)
         self._memo.update((chunk, self._older[chunk]) for chunk in known)
         self._learn(new - known)
-        return list(map(self._memo.__getitem__, chunks))
+        found = list(map(self._memo.__getitem__, chunks))
+        for chunk in [c for c in new if len(c) > MEMO_CHUNK_LENGTH]:
+            del self._memo[chunk]
+        return found
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """Token ids of each text; Python only sees the different chunks."""
