@@ -10,6 +10,7 @@ gap more tightly.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import unicodedata
 import zlib
@@ -116,6 +117,14 @@ def _tokenizer(definition: str) -> ChunkTokenizer:
     return _tokenizers[key]
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system: a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize every document and cut those longer than ``capacity``.
 
@@ -144,6 +153,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array((starts // capacity).astype(np.int32)),
                  pa.array(starts), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        _release_memory()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
