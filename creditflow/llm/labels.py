@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 20_000
+# So many labels, about 50 MB, go to every task; more meet the documents in a shuffle
+MOST_BROADCAST = 2_000_000
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
@@ -24,3 +26,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
     return (documents.drop("label", "_key", "_label")
             .join(F.broadcast(chosen), F.col(key) == F.col("_key"))
             .drop("_key").withColumnRenamed("_label", "label"))
+
+
+def with_label(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
+    """The documents with their label as ``_label``, null where there is none. A
+    key that is labelled twice counts as 1 if either row says so."""
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
+        F.max(label).alias("_label"))
+    if known.count() <= MOST_BROADCAST:
+        known = F.broadcast(known)
+    return documents.drop("_key", "_label").join(known, F.col(key) == F.col("_key"), "left").drop("_key")

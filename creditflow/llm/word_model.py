@@ -1,150 +1,304 @@
 """Word-pair language models with modified Kneser-Ney smoothing, over whole corpora.
 
-A target and a background model share the vocabulary of all documents. Counts
-and probabilities are rows that grow with the text: no task holds a whole model.
-The pairs of the documents meet the probabilities in shards by hash, packed into
-few rows, and leave them as one sum for each document.
+All models share one vocabulary, the 65,000 or so most frequent words of the texts
+that train them; other words are one unknown word. So a word takes two bytes and a
+pair four. Pairs and their counts lie in shards by hash and grow with the text. The
+documents' pairs are packed into few rows, meet the counts in their shard, and
+leave as one sum for each document. Frequent pairs, of which there can only be a few
+thousand, are counted into the sums before that, so no shard has to hold them.
+
+No document is scored by a model that has seen it: each model is trained twice, on
+either half of its texts, and a document meets the half that it isn't in. Equal
+texts are in the same half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.llm import groups as G
 from creditflow.llm import text_arrays as A
 from creditflow.session import new_work_dir
 
-MODELS = ("target", "background")
-SHARD_PAIRS = 500_000
+VOCABULARY = 65_534
+UNKNOWN, BEGINNING = 65_534, 65_535
+WORDS = 1 << 16
+SHARD_PAIRS = 8_000_000
+MOST_FREQUENT = 4_096
+COUNTS = "shard long, model int, steps binary, times binary"
+
 
+def half_of(text: str = "text") -> Column:
+    """Which half of the texts a document is in: 0 or 1."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
-def _pairs(text: A.TextSlice) -> tuple[np.ndarray, ...]:
-    """Hashes of each word (A-Z in lower case) and of the one before it, which is
-    0 for the first word of a document, and the word's document."""
+
+def _written(frame: DataFrame) -> DataFrame:
+    folder = new_work_dir(frame.sparkSession, "word-model")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
+def _hashes(text: A.TextSlice) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, first = A.word_spans(text.data, text.bounds)
-    word = A.span_hashes(text.data, starts, ends, A.LOWER_CODES).astype(np.int64)
-    before = np.concatenate([[0], word])[:-1]
-    before[first[:-1][np.diff(first) > 0]] = 0
-    return before, word, A.owners(first)
+    return A.span_hashes(text.data, starts, ends, A.LOWER_CODES).astype(np.int64), first
+
 
+def _places(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each value among the ``known`` ones, which ascend, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return at, known[at] == values
 
-def _count_pairs(documents: DataFrame) -> DataFrame:
-    """``before``, ``word`` and ``times``, summed up for each batch of documents."""
+
+def learn_vocabulary(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Hashes, ascending, of the most frequent words (A-Z in lower case), and the number of all others."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_pairs(text)[:2] for text in A.text_slices(batch.column(0))]
+            found = [_hashes(text)[0] for text in A.text_slices(batch.column("text"))]
             if found:
-                before, word = (np.concatenate(side) for side in zip(*found))
-                _, at, times = np.unique(before << 1 ^ word, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(before[at]), pa.array(word[at]), pa.array(times)],
-                                                 names=["before", "word", "times"])
+                word, times = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times)], names=["word", "times"])
 
-    return documents.select("text").mapInArrow(counted, "before long, word long, times long")
+    rows = _written(texts.select("text").mapInArrow(counted, "word long, times long").groupBy("word").agg(F.sum("times").alias("times")))
+    known = np.sort(rows.orderBy(F.desc("times"), "word").limit(VOCABULARY).toArrow().column("word").to_numpy())
+    return known, rows.count() - len(known)
 
 
-def _written(frame: DataFrame) -> DataFrame:
-    folder = new_work_dir(frame.sparkSession, "word-model")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.parquet(folder)
+def _pairs(text: A.TextSlice, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the one before it, as one number, and the first word of each document."""
+    found, first = _hashes(text)
+    at, known = _places(found, vocabulary)
+    word = np.where(known, at, UNKNOWN).astype(np.uint32)
+    before = np.concatenate([[BEGINNING], word])[:-1].astype(np.uint32)
+    before[first[:-1][np.diff(first) > 0]] = BEGINNING
+    return before << np.uint32(16) | word, first
 
 
-def _discounts(frame: DataFrame) -> dict[str, list[float]]:
-    """What counts of one, two and more give up, for each model."""
-    seen = frame.agg(*(F.count_if(F.col(m) == n).alias(f"{m}{n}") for m in MODELS for n in (1, 2, 3, 4))).first()
-    cuts = {}
-    for m in MODELS:
-        one, two, three, four = (seen[f"{m}{n}"] for n in (1, 2, 3, 4))
-        share = one / max(one + 2 * two, 1)
-        cuts[m] = [min(max(n - (n + 1) * share * more / max(less, 1), 0.05), 0.95 * n)
-                   for n, less, more in ((1, one, two), (2, two, three), (3, three, four))]
-    return cuts
+def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
+    return (A.mix(pairs) % np.uint64(shards)).astype(np.int64)
 
 
-def _cut(model: str, cuts: dict[str, list[float]]) -> Column:
-    one, two, more = cuts[model]
-    times = F.col(model)
-    return F.when(times == 0, 0.0).when(times == 1, one).when(times == 2, two).otherwise(more)
+def count_pairs(texts: DataFrame, vocabulary: np.ndarray, shards: int) -> DataFrame:
+    """One row for each shard and ``model`` of the texts: the pairs, ascending, as
+    steps from one to the next, and how often each occurs."""
+    words = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def packed(model: int, pairs: np.ndarray, times: np.ndarray, shard: int) -> tuple:
+        return shard, model, np.diff(pairs, prepend=np.uint32(0)).astype(np.uint32).tobytes(), times.astype(np.uint32).tobytes()
 
-def pair_bits(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``pair``, ``target`` and ``background``: the bits that the second word of
-    each pair in ``documents`` costs after the first.
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (
+            pa.int64(), pa.int32(), pa.binary(), pa.binary()))], names=["shard", "model", "steps", "times"])
 
-    The target model is trained on ``wanted``, some of the documents, the
-    background model on all. Pairs that a model has not seen fall back on the
-    number of different words before the second one, then on equal chances.
-    """
-    none = F.lit(0).cast("long")
-    pairs = _written(_count_pairs(documents).select("before", "word", none.alias("target"), F.col("times").alias("background"))
-                     .union(_count_pairs(wanted).select("before", "word", "times", none))
-                     .groupBy("before", "word").agg(*(F.sum(m).alias(m) for m in MODELS)))
-    words = _written(pairs.groupBy("word").agg(*(F.count_if(F.col(m) > 0).alias(m) for m in MODELS)))
-    cuts, low = _discounts(pairs), _discounts(words)
-    total = words.agg(F.count("*").alias("words"), *(F.sum(m).alias(m) for m in MODELS),
-                      *(F.sum(_cut(m, low)).alias(f"{m}_spare") for m in MODELS)).first()
-    chance = lambda m: ((F.col(m) - _cut(m, low) + total[f"{m}_spare"] / total["words"]) / total[m]
-                        if total[m] else F.lit(1 / max(total["words"], 1)))
-    words = words.select("word", *(chance(m).alias(f"{m}_low") for m in MODELS))
-    contexts = pairs.groupBy("before").agg(*(F.sum(m).alias(f"{m}_total") for m in MODELS),
-                                           *(F.sum(_cut(m, cuts)).alias(f"{m}_spare") for m in MODELS))
-    bits = lambda m: -F.log2(F.when(F.col(f"{m}_total") > 0, (
-        F.col(m) - _cut(m, cuts) + F.col(f"{m}_spare") * F.col(f"{m}_low")) / F.col(f"{m}_total")).otherwise(F.col(f"{m}_low")))
-    return pairs.join(contexts, "before").join(words, "word").select(
-        F.shiftleft("before", 1).bitwiseXOR(F.col("word")).alias("pair"), *(bits(m).alias(m) for m in MODELS))
-
-
-def mean_bits(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents without their text, with ``size`` (its bytes) and the mean
-    bits of a word under both models, 0 for texts without words.
-
-    All documents with ``quality`` 1 train the target model.
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            models, parts = batch.column("model").to_numpy(), []
+            for text in A.text_slices(batch.column("text")):
+                pairs, first = _pairs(text, words.value)
+                parts.append((np.repeat(models[text.first:text.last], np.diff(first)), pairs))
+            if not parts:
+                continue
+            owner, pairs = (np.concatenate(side) for side in zip(*parts))
+            found = []
+            for model in np.unique(owner).tolist():
+                pair, times = np.unique(pairs[owner == model], return_counts=True)
+                shard = _shard(pair, shards)
+                found += [packed(model, pair[shard == n], times[shard == n], n) for n in np.unique(shard).tolist()]
+            if found:
+                yield rows(found)
+
+    def merged(table: pa.Table) -> pa.Table:
+        pairs, times = _unpacked(table)
+        pair, at = np.unique(pairs, return_inverse=True)
+        row = packed(table.column("model")[0].as_py(), pair, np.bincount(at, times), table.column("shard")[0].as_py())
+        return pa.Table.from_batches([rows([row])])
+
+    return _written(texts.select("text", "model").mapInArrow(counted, COUNTS).groupBy("shard", "model").applyInArrow(merged, COUNTS))
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    steps, times = ([np.frombuffer(cell.as_py(), np.uint32) for cell in table.column(name)] for name in ("steps", "times"))
+    return np.concatenate([np.cumsum(s, dtype=np.uint32) for s in steps]), np.concatenate(times)
+
+
+class Smoothing(NamedTuple):
+    """What one model needs besides its pair counts: what counts of one, two and
+    more give up, and for each word its uses as a first word, the share of the
+    chances after it that is left for others, and its own chance without a context.
+    An unknown word costs ``unknown_bits`` more, for it is one of many."""
+
+    discounts: np.ndarray
+    uses: np.ndarray
+    spare: np.ndarray
+    alone: np.ndarray
+    unknown_bits: float
+
+
+def _discounts(seen: np.ndarray) -> np.ndarray:
+    """What counts of 0, 1, 2 and more give up, from how many there are of 1 to 4."""
+    one, two, three, four = (float(n) for n in seen)
+    share = one / max(one + 2 * two, 1)
+    return np.array([0.0, *(min(max(n - (n + 1) * share * more / max(less, 1), 0.05), 0.95 * n)
+                            for n, less, more in ((1, one, two), (2, two, three), (3, three, four)))])
+
+
+def fit_smoothing(counts: DataFrame, models: int, others: int = 0) -> list[Smoothing]:
+    """Sum up the pair counts of each model by word; at most one row per word comes
+    to the driver. ``others`` is the number of different words outside the vocabulary."""
+    def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(at, 1)])
+                pairs, times = _unpacked(row)
+                before, word = pairs >> np.uint32(16), pairs & np.uint32(WORDS - 1)
+                few = [np.bincount(before[times == n], minlength=WORDS) for n in (1, 2)]
+                all_, uses = np.bincount(before, minlength=WORDS), np.bincount(before, times, WORDS).astype(np.int64)
+                kinds = np.bincount(word, minlength=WORDS)
+                some = np.flatnonzero(all_ + kinds)
+                rare = [np.bincount(before[times == n], minlength=WORDS)[some] for n in (3, 4)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(some), row.column("model")[0].as_py(), np.int32)), pa.array(some.astype(np.int32)),
+                     *(pa.array(c.astype(np.int64)) for c in (uses[some], few[0][some], few[1][some], *rare, all_[some], kinds[some]))],
+                    names=["model", "word", "uses", "n1", "n2", "n3", "n4", "pairs", "kinds"])
+
+    columns = ["uses", "n1", "n2", "n3", "n4", "pairs", "kinds"]
+    table = counts.mapInArrow(by_word, "model int, word int, " + ", ".join(f"{c} long" for c in columns)).groupBy(
+        "model", "word").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
+    found = []
+    for model in range(models):
+        own = table.filter(pa.compute.equal(table.column("model"), model))
+        sums = {c: np.bincount(own.column("word").to_numpy(), own.column(c).to_numpy(), WORDS) for c in columns}
+        cut = _discounts([sums[f"n{n}"].sum() for n in (1, 2, 3, 4)])
+        spare = cut[1] * sums["n1"] + cut[2] * sums["n2"] + cut[3] * (sums["pairs"] - sums["n1"] - sums["n2"])
+        kinds = sums["kinds"]
+        given = _discounts([(kinds == n).sum() for n in (1, 2, 3, 4)])[np.minimum(kinds, 3).astype(int)]
+        alone = (kinds - given + given.sum() / WORDS) / kinds.sum() if kinds.any() else np.full(WORDS, 1 / WORDS)
+        found.append(Smoothing(cut, sums["uses"], spare, alone, float(np.log2(max(others, 1)))))
+    return found
+
+
+def pair_bits(pairs: np.ndarray, times: np.ndarray, model: Smoothing) -> np.ndarray:
+    """Bits that the second word of each pair costs after the first, seen ``times`` times together."""
+    before, word = pairs >> np.uint32(16), pairs & np.uint32(WORDS - 1)
+    uses = model.uses[before]
+    seen = times - model.discounts[np.minimum(times, 3)] + model.spare[before] * model.alone[word]
+    return model.unknown_bits * (word == UNKNOWN) - np.log2(np.where(uses > 0, seen / np.maximum(uses, 1), model.alone[word]))
+
+
+def _times_in(pairs: np.ndarray, table: pa.Table, model: int) -> np.ndarray:
+    """How often a model has seen each pair; ``table`` has at most one row for the model."""
+    own = table.filter(pa.compute.equal(table.column("model"), model))
+    if not len(own):
+        return np.zeros(len(pairs), np.int64)
+    known, times = _unpacked(own)
+    at, seen = _places(pairs, known)
+    return np.where(seen, times[at], 0).astype(np.int64)
+
+
+def _frequent(counts: DataFrame, total: int) -> np.ndarray:
+    """Pairs with more than one in 4,096 of all counted uses."""
+    least = max(total // MOST_FREQUENT, 100)
+
+    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                pairs, times = _unpacked(pa.Table.from_batches([batch.slice(at, 1)]))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[times > least].astype(np.int64))], names=["pair"])
+
+    return np.unique(counts.mapInArrow(top, "pair long").toArrow().column("pair").to_numpy()).astype(np.uint32)
+
+
+def mean_bits(documents: DataFrame, training: DataFrame, names: list[str]) -> DataFrame:
+    """The documents without their text, with ``size`` (its bytes), ``words`` and, for
+    each model of ``names``, the mean bits of a word (null for texts without words).
+
+    ``training`` has ``text`` and ``name``, the number of the model that the text trains.
     """
-    known = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    wanted = documents.select("doc_id", "text").where(G.Sieve(known).column("doc_id")).join(known, "doc_id", "left_semi")
-    model = _written(pair_bits(documents, wanted))
-    shards = 1 + model.count() // SHARD_PAIRS
+    training = training.select("text", (2 * F.col("name") + half_of()).cast("int").alias("model"))
+    (vocabulary, others), models = learn_vocabulary(training), 2 * len(names)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = 1 + size // 6 // SHARD_PAIRS  # a word has about six bytes
+    counts = count_pairs(training, vocabulary, shards)
+    smoothing = fit_smoothing(counts, models, others)
+    often = _frequent(counts, int(sum(s.uses.sum() for s in smoothing)))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(at, 1)])
+                pairs, times = _unpacked(row)
+                keep = _places(pairs, often)[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pairs[keep].astype(np.int64)), pa.array(times[keep].astype(np.int64)),
+                     pa.array(np.full(keep.sum(), row.column("model")[0].as_py(), np.int32))], names=["pair", "times", "model"])
+
+    top, often_times = counts.mapInArrow(pick, "pair long, times long, model int").toArrow(), np.zeros((models, len(often)), np.int64)
+    often_times[top.column("model").to_numpy(), np.searchsorted(often, top.column("pair").to_numpy())] = top.column("times").to_numpy()
+    often_bits = np.array([pair_bits(often, t, s) for t, s in zip(often_times, smoothing)])
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, smoothing, often, often_bits))
+    sums_type = "row long, words long, " + ", ".join(f"{name} double" for name in names)
+
+    def summed(row: np.ndarray, size: np.ndarray, half: np.ndarray, bits: list[np.ndarray]) -> pa.Table:
+        """One row for each document with words; ``bits`` are those of both halves' models."""
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        sums = [A.sums_between(b, bounds) for b in bits]
+        own = [np.where(half == 0, sums[2 * n + 1], sums[2 * n]) for n in range(len(names))]
+        return pa.table([pa.array(row), pa.array(size.astype(np.int64)), *map(pa.array, own)], names=["row", "words", *names])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, _, often, often_bits = shared.value
         for batch in batches:
-            row, found = batch.column("row").to_numpy(), []
+            row, half = batch.column("row").to_numpy(), batch.column("half").to_numpy()
+            found = []
             for text in A.text_slices(batch.column("text")):
-                before, word, doc = _pairs(text)
-                found.append((before << 1 ^ word, doc + text.first))
+                pairs, first = _pairs(text, vocabulary)
+                found.append((pairs, A.owners(first).astype(np.int64) + text.first))
             if not found:
                 continue
-            pair, doc = (np.concatenate(side) for side in zip(*found))
-            shard = pair % shards
+            pairs, doc = (np.concatenate(side) for side in zip(*found))
+            (place, known), out = _places(pairs, often), []
+            shard = np.where(known, -1, _shard(pairs, shards))
             order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            out = []
+            cuts = np.searchsorted(shard[order], np.arange(-1, shards + 1))
             for n in np.flatnonzero(np.diff(cuts)).tolist():
                 part = order[cuts[n]:cuts[n + 1]]
-                docs, times = np.unique(doc[part], return_counts=True)  # the words of a document stand together
-                out.append((n, row[docs].tobytes(), times.tobytes(), pair[part].tobytes()))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*out)], names=["shard", "row", "times", "pair"])
-
-    def summed(texts: pa.Table, table: pa.Table) -> pa.Table:
-        pairs = table.column("pair").to_numpy()
-        order = np.argsort(pairs)
-        pairs, bits = pairs[order], [table.column(m).to_numpy()[order] for m in MODELS]
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
-        for row, times, pair in zip(*(texts.column(name) for name in ("row", "times", "pair"))):
-            times = np.frombuffer(times.as_py(), np.int64)
-            at = np.searchsorted(pairs, np.frombuffer(pair.as_py(), np.int64))
-            bounds = np.concatenate([[0], np.cumsum(times)])
-            parts.append((np.frombuffer(row.as_py(), np.int64), times, *(A.sums_between(b[at], bounds) for b in bits)))
-        return pa.table([np.concatenate(column) for column in zip(*parts)], names=["row", "times", *MODELS])
+                docs, size = np.unique(doc[part], return_counts=True)  # the words of a document stand together
+                if n == 0:  # frequent pairs are done here; their sums travel with any shard, without halves
+                    table = summed(row[docs], size, half[docs], [b[place[part]] for b in often_bits])
+                    out.append((int(row[0] % shards), *(table.column(c).to_numpy().tobytes() for c in ("row", "words")), b"",
+                                np.stack([table.column(c).to_numpy() for c in names]).tobytes()))
+                else:
+                    out.append((n - 1, row[docs].tobytes(), size.astype(np.int64).tobytes(), half[docs].astype(np.int8).tobytes(),
+                                pairs[part].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] + [pa.binary()] * 4)],
+                                             names=["shard", "row", "size", "half", "pair"])
+
+    def looked_up(texts: pa.Table, table: pa.Table) -> pa.Table:
+        _, smoothing, _, _ = shared.value
+        parts = [pa.table([[], []] + [[]] * len(names), schema=pa.schema(
+            [("row", pa.int64()), ("words", pa.int64()), *((name, pa.float64()) for name in names)]))]
+        for row, size, half, pair in zip(*(texts.column(c) for c in ("row", "size", "half", "pair"))):
+            row, size = (np.frombuffer(c.as_py(), np.int64) for c in (row, size))
+            if not half.as_py():
+                sums = np.frombuffer(pair.as_py(), np.float64).reshape(len(names), -1)
+                parts.append(pa.table([row, size, *sums], names=["row", "words", *names]))
+                continue
+            pairs = np.frombuffer(pair.as_py(), np.uint32)
+            bits = [pair_bits(pairs, _times_in(pairs, table, m), s) for m, s in enumerate(smoothing)]
+            parts.append(summed(row, size, np.frombuffer(half.as_py(), np.int8), bits))
+        return pa.concat_tables(parts)
 
     row = F.xxhash64("doc_id", "text")  # equal rows add up to the same mean
-    texts = documents.select(row.alias("row"), "text").mapInArrow(packed, "shard long, row binary, times binary, pair binary")
-    sums = texts.groupBy("shard").cogroup(model.withColumn("shard", F.pmod("pair", F.lit(shards))).groupBy("shard")).applyInArrow(
-        summed, "row long, times long, target double, background double").groupBy("row").agg(
-        *((F.sum(m) / F.sum("times")).alias(f"{m}_bits") for m in MODELS))
+    texts = documents.select(row.alias("row"), half_of().alias("half"), "text").mapInArrow(
+        packed, "shard long, row binary, size binary, half binary, pair binary")
+    sums = texts.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(looked_up, sums_type).groupBy("row").agg(
+        F.sum("words").alias("_words"), *((F.sum(name) / F.sum("words")).alias(f"{name}_bits") for name in names))
     return (documents.withColumn("row", row).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0))).drop("text")
-            .join(sums, "row", "left").drop("row").fillna(0.0, [f"{m}_bits" for m in MODELS]))
+            .join(sums, "row", "left").drop("row", "_words"))

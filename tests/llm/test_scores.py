@@ -89,13 +89,45 @@ def test_language_models(labelled):
 
 
 def test_kneser_ney_probabilities_add_up(spark):
-    after = ["a", "b", "ж", "щ", "d"]
-    frame = spark.createDataFrame([(n, f"a {w}", None, None, 0, None, n, None) for n, w in enumerate(after + after[:2])], SCHEMA)
-    rows = word_model.pair_bits(frame, frame.where("doc_id < 3")).collect()
-    assert len(rows) == 6  # five words after "a", and "a" at the beginning
-    start = min(rows, key=lambda r: r.background)
-    for model in ("target", "background"):
-        assert abs(sum(2 ** -r[model] for r in rows if r != start) - 1) < 1e-9
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["a", "b", "ж", "щ", "d", "e"], [9, 5, 3, 2, 1, 1], k=12)) for _ in range(40)]
+    frame = spark.createDataFrame([(t, n % 2) for n, t in enumerate(texts)], "text string, model int")
+    vocabulary, others = word_model.learn_vocabulary(frame)
+    assert (len(vocabulary), others) == (6, 0)
+    counts = word_model.count_pairs(frame, vocabulary, 3)
+    table, every = counts.toArrow(), np.arange(word_model.WORDS, dtype=np.uint32)
+    for model, smoothing in enumerate(word_model.fit_smoothing(counts, 2)):
+        expected = Counter(p for t in texts[model::2] for p in zip(["", *t.split()], t.split()))
+        parts = table.filter(pa.compute.equal(table.column("model"), model))
+        assert sorted(word_model._unpacked(parts)[1].tolist()) == sorted(expected.values())
+        for before in (0, 3, word_model.UNKNOWN, word_model.BEGINNING):
+            pairs = every | np.uint32(before << 16)
+            times = sum(word_model._times_in(pairs, parts.slice(n, 1), model) for n in range(len(parts)))
+            assert abs((2 ** -word_model.pair_bits(pairs, times, smoothing)).sum() - 1) < 1e-9
+
+
+def test_shards_and_frequent_pairs_change_nothing(labelled, monkeypatch):
+    frame, marks = labelled
+    whole = {r.doc_id: r.score for r in domain_score.score_by_cross_entropy(frame, marks).collect()}
+    monkeypatch.setattr(word_model, "SHARD_PAIRS", 5_000)
+    monkeypatch.setattr(word_model, "MOST_FREQUENT", 1)
+    parts = {r.doc_id: r.score for r in domain_score.score_by_cross_entropy(frame.repartition(3), marks).collect()}
+    assert whole == pytest.approx(parts)
+
+
+def test_trained_documents_are_scored_like_others(spark):
+    """On the small test tables: what the filter drops, and whether a label's use in training shows."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    frame, marks = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("documents", "labels"))
+    good = {r.doc_id: r.quality for r in marks.collect()}
+    kept = {r.doc_id: r.kept for r in perplexity_filter.filter_by_perplexity(frame, marks.where("doc_id % 2 = 0")).collect()}
+    held = lambda quality: np.mean([kept[n] for n, q in good.items() if q == quality and n % 2])
+    print("kept of held-back documents: good", held(1), "bad", held(0))
+    assert held(1) > 0.95 and held(0) < 0.5
+    scores = {r.doc_id: r.score for r in domain_score.score_by_cross_entropy(frame, marks.where("doc_id % 2 = 0")).collect()}
+    median = lambda quality, odd: np.median([scores[n] for n, q in good.items() if q == quality and n % 2 == odd and scores[n] is not None])
+    print("median scores: trained", median(1, 0), "held back", median(1, 1), "bad", median(0, 1))
+    assert abs(median(1, 0) - median(1, 1)) < 0.25 * abs(median(0, 1) - median(1, 1))
 
 
 def test_word_order_counts(spark):
