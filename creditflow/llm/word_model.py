@@ -243,14 +243,13 @@ def mean_bits(documents: DataFrame, training: DataFrame, names: list[str]) -> Da
     often_times[top.column("model").to_numpy(), np.searchsorted(often, top.column("pair").to_numpy())] = top.column("times").to_numpy()
     often_bits = np.array([pair_bits(often, t, s) for t, s in zip(often_times, smoothing)])
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, smoothing, often, often_bits))
-    sums_type = "row long, words long, " + ", ".join(f"{name} double" for name in names)
+    sums_type = "row long, words double, " + ", ".join(f"{name} double" for name in names)
 
-    def summed(row: np.ndarray, size: np.ndarray, half: np.ndarray, bits: list[np.ndarray]) -> pa.Table:
-        """One row for each document with words; ``bits`` are those of both halves' models."""
+    def summed(size: np.ndarray, half: np.ndarray, bits: list[np.ndarray]) -> bytes:
+        """Words of each document and their bits under its models; ``bits`` are those of both halves."""
         bounds = np.concatenate([[0], np.cumsum(size)])
         sums = [A.sums_between(b, bounds) for b in bits]
-        own = [np.where(half == 0, sums[2 * n + 1], sums[2 * n]) for n in range(len(names))]
-        return pa.table([pa.array(row), pa.array(size.astype(np.int64)), *map(pa.array, own)], names=["row", "words", *names])
+        return np.stack([size, *(np.where(half == 0, sums[2 * n + 1], sums[2 * n]) for n in range(len(names)))]).astype(float).tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, _, often, often_bits = shared.value
@@ -270,35 +269,40 @@ def mean_bits(documents: DataFrame, training: DataFrame, names: list[str]) -> Da
             for n in np.flatnonzero(np.diff(cuts)).tolist():
                 part = order[cuts[n]:cuts[n + 1]]
                 docs, size = np.unique(doc[part], return_counts=True)  # the words of a document stand together
-                if n == 0:  # frequent pairs are done here; their sums travel with any shard, without halves
-                    table = summed(row[docs], size, half[docs], [b[place[part]] for b in often_bits])
-                    out.append((int(row[0] % shards), *(table.column(c).to_numpy().tobytes() for c in ("row", "words")), b"",
-                                np.stack([table.column(c).to_numpy() for c in names]).tobytes()))
+                if n == 0:  # frequent pairs are done here; their sums travel with any shard, without sizes
+                    out.append((int(row[0] % shards), int(row[0]), row[docs].tobytes(), b"", b"",
+                                summed(size, half[docs], [b[place[part]] for b in often_bits])))
                 else:
-                    out.append((n - 1, row[docs].tobytes(), size.astype(np.int64).tobytes(), half[docs].astype(np.int8).tobytes(),
-                                pairs[part].tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] + [pa.binary()] * 4)],
-                                             names=["shard", "row", "size", "half", "pair"])
+                    out.append((n - 1, int(row[0]), row[docs].tobytes(), size.astype(np.int64).tobytes(),
+                                half[docs].astype(np.int8).tobytes(), pairs[part].tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 2 + [pa.binary()] * 4)],
+                                             names=["shard", "batch", "row", "size", "half", "pair"])
 
     def looked_up(texts: pa.Table, table: pa.Table) -> pa.Table:
+        """One row for each one of ``texts``, with the sums of its documents."""
         _, smoothing, _, _ = shared.value
-        parts = [pa.table([[], []] + [[]] * len(names), schema=pa.schema(
-            [("row", pa.int64()), ("words", pa.int64()), *((name, pa.float64()) for name in names)]))]
-        for row, size, half, pair in zip(*(texts.column(c) for c in ("row", "size", "half", "pair"))):
-            row, size = (np.frombuffer(c.as_py(), np.int64) for c in (row, size))
-            if not half.as_py():
-                sums = np.frombuffer(pair.as_py(), np.float64).reshape(len(names), -1)
-                parts.append(pa.table([row, size, *sums], names=["row", "words", *names]))
+        sums = []
+        for size, half, pair in zip(*(texts.column(c) for c in ("size", "half", "pair"))):
+            if not size.as_py():
+                sums.append(pair.as_py())
                 continue
             pairs = np.frombuffer(pair.as_py(), np.uint32)
             bits = [pair_bits(pairs, _times_in(pairs, table, m), s) for m, s in enumerate(smoothing)]
-            parts.append(summed(row, size, np.frombuffer(half.as_py(), np.int8), bits))
-        return pa.concat_tables(parts)
+            sums.append(summed(np.frombuffer(size.as_py(), np.int64), np.frombuffer(half.as_py(), np.int8), bits))
+        return texts.select(["batch", "row"]).append_column("sums", pa.array(sums, pa.binary()))
+
+    def merged(table: pa.Table) -> pa.Table:
+        """One row for each document of a batch."""
+        row = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in table.column("row")])
+        sums = np.concatenate([np.frombuffer(c.as_py()).reshape(1 + len(names), -1) for c in table.column("sums")], axis=1)
+        row, at = np.unique(row, return_inverse=True)
+        return pa.table([row, *(np.bincount(at, part, len(row)) for part in sums)], names=["row", "words", *names])
 
     row = F.xxhash64("doc_id", "text")  # equal rows add up to the same mean
     texts = documents.select(row.alias("row"), half_of().alias("half"), "text").mapInArrow(
-        packed, "shard long, row binary, size binary, half binary, pair binary")
-    sums = texts.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(looked_up, sums_type).groupBy("row").agg(
+        packed, "shard long, batch long, row binary, size binary, half binary, pair binary")
+    found = texts.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(looked_up, "batch long, row binary, sums binary")
+    sums = found.groupBy("batch").applyInArrow(merged, sums_type).groupBy("row").agg(
         F.sum("words").alias("_words"), *((F.sum(name) / F.sum("words")).alias(f"{name}_bits") for name in names))
     return (documents.withColumn("row", row).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0))).drop("text")
             .join(sums, "row", "left").drop("row", "_words"))
