@@ -88,15 +88,20 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return table[:length]
 
 
-def span_hasher(data: np.ndarray, codes: np.ndarray = BYTE_CODES):
-    """A function of the starts and ends of spans that gives a 64-bit hash of
-    the bytes of each, the same wherever the span lies."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _power_table(_ODD, len(data)), out=sums[1:], dtype=np.uint64)
-    shift_back = _power_table(_INVERSE, len(data) + 1)
+def run_hasher(values: np.ndarray):
+    """A function of the starts and ends of runs of 64-bit ``values`` that gives
+    a 64-bit hash of each run, the same wherever the run lies."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_ODD, len(values)), out=sums[1:], dtype=np.uint64)
+    shift_back = _power_table(_INVERSE, len(values) + 1)
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * shift_back[starts])
 
 
+def span_hasher(data: np.ndarray, codes: np.ndarray = BYTE_CODES):
+    """``run_hasher`` for the bytes of a text."""
+    return run_hasher(codes[data])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """64-bit hash of the bytes of each span."""
