@@ -137,3 +137,31 @@ def test_reviews_by_hand(spark):
 def test_an_empty_quarantine_has_a_total(spark):
     rows = A.quarantine_breakdown(spark.createDataFrame([], SCHEMAS["quarantined_records"])).collect()
     assert [tuple(r) for r in rows] == [("total", None, None, 0)]
+
+
+def touch(event, campaign_id, day):
+    return {"event_id": event, "user_id": "U", "campaign_id": campaign_id, "channel": "email", "event_type": "click",
+            "timestamp": f"2026-08-{day}T00:00:00Z"}
+
+
+def test_an_empty_system_is_filled_once_and_orphans_find_their_campaign(spark):
+    """Invented deliveries: C2 is missing at first and comes with a later campaigns delivery."""
+    first = landed(spark, NOW - dt.timedelta(days=2), campaigns=[campaign("C1")],
+                   touchpoints=[touch("T1", "C1", 10), touch("T2", "C2", 11), touch("T3", "C9", 12)],
+                   conversions=[{"order_id": "O", "customer_id": "U", "amount": 5, "currency": "EUR",
+                                 "created_at": "2026-08-13T00:00:00Z"}])
+    again = landed(spark, NOW, campaigns=[campaign("C1") | {"campaign_name": "changed"}, campaign("C2"), campaign(None)])
+    folder = new_work_dir(spark, "base")
+    spark.read.parquet(first).union(spark.read.parquet(again).selectExpr(
+        "delivery_id + 10", "source", "page", "attempt", "fetched_at", "body")).write.parquet(f"{folder}/feed_pages.parquet")
+    settings = IN.LoadSettings(now=NOW, cutoff=NOW - dt.timedelta(days=1))
+    store = TableStore(spark, new_work_dir(spark, "bootstrap"), {"feed_pages": f"{folder}/feed_pages.parquet"})
+    assert [tuple(r) for r in RB.bootstrap_if_empty(store, settings).collect()] == [(True, 0)]
+    assert {tuple(r) for r in store.read("campaigns").select("external_id", "name").collect()} == {("C1", "C1"), ("C2", "C2")}
+    assert {r.external_id for r in store.read("touchpoints").collect()} == {"T1", "T2"}
+    assert "T3" in " ".join(r.raw_payload for r in store.read("quarantined_records").collect())
+    assert store.read("attribution_results").count() > 0
+    assert [tuple(r) for r in RB.bootstrap_if_empty(store, settings).collect()] == [(False, 2)]
+    store.read("campaigns").where("external_id = 'C1'").write.parquet(f"{folder}/campaigns.parquet")
+    assert {(r.record_key, r.split) for r in jobs.orphan_campaign_split(spark, folder, settings).collect()} == {
+        ("T1", "known"), ("T2", "orphan"), ("T3", "orphan")}
