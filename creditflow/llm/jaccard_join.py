@@ -6,9 +6,10 @@ of the smaller set. So sets are put into size bands; within a band each shingle
 flips one bit of a sketch, and the Hamming distance of two sketches is at most
 the number of shingles by which the sets differ. When a sketch is cut into more
 blocks than that, similar sets have at least one equal block: the blocks'
-values are the keys of the join. The join only gathers documents into groups
-that may hold links. The exact comparison takes place inside tasks, group by
-group: sketches are compared bit by bit and what passes by the sets themselves.
+values are the keys of the join. Sets with an equal block are compared by small
+sketches first, so sets that have only a passage in common stay apart. What is
+near enough is gathered into groups, and the exact comparison takes place inside
+tasks, group by group, by the sets themselves.
 
 Equal sets are one node throughout, so copies cost nothing after the first
 step, and no list of pairs is ever written: a group yields at most one link for
@@ -23,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditflow.llm import groups as G
@@ -38,6 +39,10 @@ BAND_GROWTH = 1.5
 PART_DOCUMENTS = 4_000
 PART_SHINGLES = 2_000_000
 SKETCH_BITS = 1 << 26
+# Blocks that more documents share say little; they count only where a document has hardly others
+MOST_SHARING = 32
+BAND_BITS = 6  # the lowest bits of a key tell its band
+PAIRS_AT_ONCE = 1 << 16
 
 
 class Bands(NamedTuple):
@@ -75,15 +80,16 @@ def size_bands(percent: int, largest: int = 1 << 32) -> Bands:
 
 
 def _block_keys(shingles: np.ndarray, first: np.ndarray, docs: np.ndarray, band: np.ndarray,
-                bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the blocks of some documents, each under a band, and their documents."""
+                bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the blocks of some documents, each under a band, their documents, and
+    how many more blocks each of these could do without."""
     counts = np.diff(first)[docs]
     begin = np.concatenate([[0], np.cumsum(counts)])
     owner = np.repeat(np.arange(len(docs)), counts)
     values = shingles[np.arange(begin[-1]) - np.repeat(begin[:-1] - first[docs], counts)]
     block = ((values >> np.uint64(18)) * bands.blocks[band][owner].astype(np.uint64)) >> np.uint64(32)
     if not len(values):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     # shingles are in order, so those of a block stand together
     start = np.flatnonzero(np.concatenate([[True], (block[1:] != block[:-1]) | (owner[1:] != owner[:-1])]))
     flipped = np.bitwise_xor.reduceat(A.mix(values), start)
@@ -97,11 +103,13 @@ def _block_keys(shingles: np.ndarray, first: np.ndarray, docs: np.ndarray, band:
         label = (np.uint64(band[doc]) << np.uint64(40)) | missing
         more.append((A.mix(A.mix(label + np.uint64(1))), np.full(len(missing), doc)))
     keys, holders = (np.concatenate(column) for column in zip(*more))
-    return keys, docs[holders]
+    keys = keys >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | band[holders].astype(np.uint64)
+    return keys, docs[holders], np.maximum(bands.slack[band] - empty, -1)[holders]
 
 
-def sketch_keys(shingles: np.ndarray, first: np.ndarray, percent: int, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of every set and the number of the set each belongs to.
+def sketch_keys(shingles: np.ndarray, first: np.ndarray, percent: int, bands: Bands) -> tuple[np.ndarray, ...]:
+    """Join keys of every set, the number of the set each belongs to, and how many
+    keys of that band the set can do without.
 
     A set takes part in its own band, and in lower ones if it can be the
     larger partner of a set there.
@@ -109,17 +117,15 @@ def sketch_keys(shingles: np.ndarray, first: np.ndarray, percent: int, bands: Ba
     size = np.diff(first)
     own = np.searchsorted(bands.edges, size, side="right") - 1
     smallest = -(-size * percent // 100)  # size of the smallest partner
-    keys, docs = [], []
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for down in range(int(np.max(own, initial=0)) + 1):
         band = own - down
         part = np.flatnonzero((size > 0) & (band >= 0) & (smallest < bands.edges[band + 1]))
         if not len(part):
             break
         part = part[bands.blocks[band[part]] > 0]
-        found = _block_keys(shingles, first, part, band[part], bands)
-        keys.append(found[0])
-        docs.append(found[1])
-    return (np.concatenate(keys), np.concatenate(docs)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        found.append(_block_keys(shingles, first, part, band[part], bands))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def _nodes(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -129,40 +135,117 @@ def _nodes(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return A.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).astype(np.int64)
 
 
+def small_sketches(shingles: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """A parity sketch of each set with at least as many bits as shingles.
+
+    Half of a sketch XOR the other half is the sketch of half the width, so sets of
+    different sizes can be compared.
+    """
+    size = np.diff(first)
+    width = 1 << np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(width)])
+    place = A.mix(shingles) & np.repeat(width - 1, size).astype(np.uint64)
+    flags = np.bincount(place.astype(np.int64) + np.repeat(bounds[:-1], size), minlength=bounds[-1]) & 1
+    data, ends = np.packbits(flags.astype(np.uint8)).tobytes(), (bounds // 8).tolist()
+    return [data[begin:end] for begin, end in zip(ends[:-1], ends[1:])]
+
+
 def shingle_counts(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``own`` (a hash of the text), ``node`` (null without shingles)
-    and ``n_shingles`` of every document."""
+    """``doc_id``, ``own`` (a hash of the text), ``node`` (null without shingles),
+    ``n_shingles`` and ``sketch`` of every document."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            nodes, sizes, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
             for text in A.text_slices(batch.column("text")):
                 shingles, first = A.shingle_sets(text.data, text.bounds, words)
                 nodes.append(_nodes(shingles, first))
                 sizes.append(np.diff(first))
+                sketches += small_sketches(shingles, first)
             sizes = np.concatenate(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("own"), pa.array(np.concatenate(nodes), mask=sizes == 0), pa.array(sizes)],
-                names=["doc_id", "own", "node", "n_shingles"])
+                [batch.column("doc_id"), batch.column("own"), pa.array(np.concatenate(nodes), mask=sizes == 0), pa.array(sizes),
+                 pa.array(sketches, pa.binary())], names=["doc_id", "own", "node", "n_shingles", "sketch"])
 
     return documents.select("doc_id", F.xxhash64("text").alias("own"), "text").mapInArrow(
-        counted, "doc_id long, own long, node long, n_shingles long")
+        counted, "doc_id long, own long, node long, n_shingles long, sketch binary")
 
 
-def candidate_links(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of nodes that connect all sets with an equal sketch block."""
+def near_pairs(first: np.ndarray, size: np.ndarray, sketches: pa.Array, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs within each team of sets that can be similar, going by size and sketch.
+
+    ``first`` has the number of the first set of each team, and one more entry.
+    """
+    _, ends, data = sketches.buffers()
+    ends = np.frombuffer(ends, np.int32)[sketches.offset:sketches.offset + len(sketches) + 1] // 8
+    start, width, data = ends[:-1].astype(np.int64), np.diff(ends), np.frombuffer(data, np.uint64, ends[-1])
+    before = np.arange(len(size)) - np.repeat(first[:-1], np.diff(first))  # earlier sets of the same team
+    b = np.repeat(np.arange(len(size)), before)
+    a = b - 1 - np.arange(len(b)) + np.repeat(np.cumsum(before) - before, before)
+    fits = 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+    a, b = a[fits], b[fits]
+    shared, near = np.minimum(width[a], width[b]), np.zeros(len(a), bool)
+
+    def folded(sets: np.ndarray, words: int) -> np.ndarray:
+        rows = data[start[sets][:, None] + np.arange(words)]
+        for part in range(1, int(width[sets].max()) // words):
+            wide = np.flatnonzero(width[sets] > part * words)
+            rows[wide] ^= data[start[sets[wide]][:, None] + part * words + np.arange(words)]
+        return rows
+
+    for words in np.unique(shared).tolist():
+        pairs, step = np.flatnonzero(shared == words), max(PAIRS_AT_ONCE // words, 1)
+        for some in (pairs[at:at + step] for at in range(0, len(pairs), step)):
+            apart = np.bitwise_count(folded(a[some], words) ^ folded(b[some], words)).sum(axis=1, dtype=np.int64)
+            near[some] = apart * (100 + percent) <= (100 - percent) * (size[a[some]] + size[b[some]])
+    return a[near], b[near]
+
+
+def candidate_links(documents: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of nodes that connect all sets which can be similar.
+
+    ``sketches`` has ``node``, ``n_shingles`` and ``sketch``. Similar sets have more
+    equal blocks than a set can do without. So blocks that very many sets share are
+    left out like empty ones, except for sets that would have to do without too many;
+    these are linked by such blocks unseen.
+    """
     bands = size_bands(percent)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in A.text_slices(batch.column("text")):
                 shingles, first = A.shingle_sets(text.data, text.bounds, words)
-                found, docs = sketch_keys(shingles, first, percent, bands)
-                keys.append(found)
-                nodes.append(_nodes(shingles, first)[docs])
-            yield G.keyed_nodes(np.concatenate(keys), np.concatenate(nodes))
+                node, (keys, docs, room) = _nodes(shingles, first), sketch_keys(shingles, first, percent, bands)
+                lone = np.zeros(len(node), bool)
+                lone[np.unique(node, return_index=True)[1]] = True
+                own = lone[docs]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[own].view(np.int64)), pa.array(node[docs[own]]), pa.array(room[own].astype(np.int32))],
+                    names=["key", "node", "room"])
 
-    return G.links_by_key(documents.select("text").mapInArrow(keyed, G.KEYED))
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            team = batch.column("sets")
+            node, size, sketch = team.flatten().flatten()
+            a, b = near_pairs(np.concatenate([[0], np.cumsum(team.value_lengths().to_numpy())]), size.to_numpy(), sketch.cast(pa.binary()), percent)
+            yield pa.RecordBatch.from_arrays([node.take(pa.array(a)), node.take(pa.array(b))], names=["node", "other"])
+
+    spark, folder, key = documents.sparkSession, new_work_dir(documents.sparkSession, "blocks"), Window.partitionBy("key")
+    rows = documents.select("text").mapInArrow(keyed, "key long, node long, room int")
+    # blocks with the same sets are one team; if two others ever get the same number, they are only compared together
+    rows.select("*", F.min("node").over(key).alias("least"), F.max("node").over(key).alias("most"),
+                F.count("*").over(key).alias("sharing"), F.bit_xor("node").over(key).alias("all")).where("least != most").select(
+        "key", "node", "room", (F.col("sharing") > MOST_SHARING).alias("common"),
+        F.xxhash64("least", "most", "sharing", "all").alias("team")).write.parquet(folder)
+    shared = spark.read.parquet(folder)
+
+    teams = shared.where("NOT common").select("team", "node").distinct().join(sketches, "node").groupBy("team").agg(
+        F.collect_list(F.struct("node", "n_shingles", "sketch")).alias("sets"))  # a few sets at most
+    near = teams.select("sets").mapInArrow(compared, "node long, other long")
+    band = F.col("key").bitwiseAND((1 << BAND_BITS) - 1).alias("band")
+    common = shared.where("common").select("key", "node", "room", band).distinct()
+    bound = common.groupBy("node", "band").agg(F.count("*").alias("blocks"), F.min("room").alias("least")).where("blocks > least")
+    unseen = common.join(bound, ["node", "band"], "left_semi").select("key", "node", F.lit(None).cast("long").alias("other"))
+    return near.union(G.links_by_key(unseen))
 
 
 def _bit_sketches(shingles: np.ndarray, first: np.ndarray, bits: int) -> np.ndarray:
@@ -261,7 +344,8 @@ def _linked_nodes(documents: DataFrame, words: int, percent: int) -> tuple[DataF
     nodes = counts.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"))
 
-    groups = connected_components(candidate_links(documents, words, percent))
+    sketches = counts.where("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    groups = connected_components(candidate_links(documents, sketches, words, percent))
     links = connected_components(exact_links(documents, nodes.join(G.with_roots(groups), "node"), words, percent))
     return counts, nodes, links
 

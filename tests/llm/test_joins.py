@@ -68,6 +68,24 @@ def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     assert whole == {tuple(r) for r in jaccard_join.linked_documents(frame).collect()}
 
 
+@pytest.mark.parametrize("sharing", [32, 3, 0])
+def test_frequent_blocks_lose_no_link(spark, monkeypatch, sharing):
+    monkeypatch.setattr(jaccard_join, "MOST_SHARING", 1 << 40)
+    frame = documents(spark, 200, seed=11, edit=0.3)
+    whole = {tuple(r) for r in jaccard_join.linked_documents(frame).collect()}
+    monkeypatch.setattr(jaccard_join, "MOST_SHARING", sharing)
+    assert whole == {tuple(r) for r in jaccard_join.linked_documents(frame).collect()}
+
+
+def test_texts_with_a_common_passage_are_not_gathered(spark):
+    rng = random.Random(12)
+    parts = [words(rng, 40) for _ in range(61)]
+    texts = [" ".join([*parts[n], *words(rng, 60), *parts[n + 1]]) for n in range(60)]  # each shares one with the next
+    frame = spark.createDataFrame([(n, t, None, "s", 0, None, n, "x") for n, t in enumerate(texts)], SCHEMA)
+    sketches = jaccard_join.shingle_counts(frame, 5).select("node", "n_shingles", "sketch")
+    assert not jaccard_join.candidate_links(frame, sketches, 5, 80).collect()
+
+
 def line_edits(a, b):
     """Words replaced between two lines, or one more with the best word taken out of the longer one."""
     a, b = sorted((a.split(), b.split()), key=len, reverse=True)
