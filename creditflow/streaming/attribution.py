@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 
 from creditflow.operators import journeys as J
 from creditflow.plans.attribution import rescore
-from creditflow.sources.store import TableStore
+from creditflow.sources.store import TableStore, files_at_once
 from creditflow.sources.tables import CONVERSIONS, TOUCHPOINTS
 
 BATCH_META = "attribution_stream_batch"
+# Each batch writes the results anew, so their number must not grow with the tables
+MOST_BATCHES = 4
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stored table as a stream; without ``max_files``, what is there now comes in
+    ``MOST_BATCHES`` batches at most."""
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
     schema = {"touchpoints": TOUCHPOINTS, "conversions": CONVERSIONS}[name]
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
+    return (spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files or files_at_once(spark, path, MOST_BATCHES)).parquet(path))
 
 
 def event_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,6 +90,13 @@ def test_resumed_load_equals_uninterrupted(spark):
     assert run.records_received == run.records_ingested + run.records_quarantined
 
 
+def test_a_resumable_load_has_few_chunks(spark):
+    store = new_store(spark)
+    IN.ingest_resumable(store, "touchpoints", IN.LoadSettings(), pages_per_chunk=1)
+    pages = store.read("feed_pages").where("source = 'touchpoints'").count()
+    assert len(store.parts("resume_touchpoints_validated")) <= IN.MOST_CHUNKS < pages
+
+
 def test_replay_recovers_orphans_and_is_idempotent(spark):
     store = new_store(spark)
     summary = {r.source: r for r in RP.replay_quarantine(store).collect()}
@@ -162,6 +169,18 @@ def test_late_orphans_and_corrected_pages_in_a_stream(spark):
     assert {r.user_id for r in store.read("touchpoints").collect()} == {"old", "c", "e"}
 
 
+@pytest.mark.parametrize("module,table", [(SA, "touchpoints"), (ST, "feed_pages")])
+def test_many_files_are_streamed_in_few_batches(spark, module, table):
+    folder = tempfile.mkdtemp(prefix="run-tables-")
+    read_table(spark, data_dir("sf0.001"), table).repartition(11).write.parquet(f"{folder}/{table}.parquet")
+    stream = SA.table_stream(spark, folder, table) if module is SA else ST.page_stream(spark, folder)
+    batches = []
+    stream.writeStream.foreachBatch(lambda rows, number: batches.append(rows.count())).option(
+        "checkpointLocation", f"{folder}/_ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert 1 < len(batches) <= module.MOST_BATCHES
+    assert sum(batches) == read_table(spark, data_dir("sf0.001"), table).count()
+
+
 def test_attribution_stream_equals_full_run(spark):
     folder = tempfile.mkdtemp(prefix="run-tables-")
     split_files(spark, data_dir("sf0.01"), folder, "touchpoints", "ingested_at")
