@@ -58,3 +58,10 @@ def test_payload_keeps_null_versus_missing(spark):
     got = [json.loads(r.payload) for r in
            feed.unnest_feed_pages(spark.createDataFrame(rows, FEED_PAGES)).orderBy("position").collect()]
     assert got == [{"campaign_id": None, "x": [1, {"y": 2}]}, {"x": 1.5}]
+
+
+def test_large_feeds_are_parsed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(feed, "PAGES_PER_TASK", 2)
+    rows = [(1, "touchpoints", page, 1, T, envelope([{"x": page}], page, 60, page < 60)) for page in range(1, 61)]
+    parsed = feed.latest_pages(spark.createDataFrame(rows, FEED_PAGES))
+    assert parsed.rdd.getNumPartitions() == 30
