@@ -1,11 +1,12 @@
 """Remove lines that repeat across documents, also with small differences.
 
-Equal lines meet by their hash. Lines are also the same when few words for their
-length differ. A line with room for k such edits is cut into k + 1 segments, of
-which one must be whole in every partner, at its place or one word further. So each
-line looks up its own segments and those that a partner one word shorter would
-have, and no pair within the limit is missed. Only lines with a common segment are
-compared, in a band of one or two diagonals.
+Equal lines meet by their hash. Lines are also the same when few edits for their
+length lie between them: words replaced, added and taken out, as long as no word
+moves by more than one place. A line with room for k edits is cut into k + 1
+segments, of which one must be whole in every partner, at its place or one word
+further. So each line looks up its own segments and those that a partner one word
+shorter would have, and no pair within the limit is missed. Only lines with a common
+segment are compared, by an edit distance on bit vectors of the band's diagonals.
 """
 
 from __future__ import annotations
@@ -101,25 +102,55 @@ def segment_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     own, granted = np.flatnonzero(edits), np.flatnonzero(more > edits)
     look_up(own, size[own], edits[own], 0)
     look_up(granted, size[granted], more[granted], 0)
-    for shift in (0, 1):  # a word too many stands after the common segment, or before it
+    # a word too many stands after the common segment, or before it; lines of equal length
+    # with a word added and another taken out also meet here
+    for shift in (0, 1):
         look_up(own, size[own] - 1, edits[own], shift, skip=1)
     return np.concatenate(keys), np.concatenate(lines)
 
 
-def edits_between(line: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Words to replace, and to take out, to turn a line into each row of ``others``.
+def _walk(unlike: tuple[int, int], size: int, apart: int, most: int) -> bool:
+    """Whether ``most`` edits lead through the distance table on two diagonals.
 
-    These have as many words as the line or one less. The band of the distance table
-    is then one diagonal, or two with one step between them, and is worked out for
-    all words and rows at once.
+    Bit i of ``unlike[d]`` says that word i of the second line differs from word i + d
+    of the first, which is longer by ``apart`` words. Equal words cost nothing, so
+    each edit is followed by a leap to the next bit that is set.
+    """
+    leap = lambda bits, at: at + ((rest := bits >> at) & -rest).bit_length() - 1
+    ends = size, size - 1 + apart
+    unlike = unlike[0] | 1 << ends[0], unlike[1] | 1 << ends[1]
+    straight, moved = leap(unlike[0], 0), -1
+    for _ in range(most):
+        if (straight, moved)[apart] == size:
+            break
+        # replace a word, or take one out of the first line (to the second diagonal) or the second (back)
+        straight, moved = max(straight, moved) + 1, max(straight, moved + 1)
+        straight, moved = leap(unlike[0], min(straight, ends[0])), leap(unlike[1], min(moved, ends[1]))
+    return (straight, moved)[apart] == size
+
+
+def within_edits(line: np.ndarray, others: np.ndarray, most: int) -> np.ndarray:
+    """Which rows of ``others`` are at most ``most`` edits away from a line.
+
+    These have as many words as the line or one less. The comparisons on each diagonal
+    of the band are one bit vector for each row.
     """
     size = others.shape[1]
-    unlike = others != line[:size]
-    if len(line) == size:
-        return unlike.sum(axis=1)
-    shifted = others != line[1:]
-    step = np.cumsum(unlike.astype(np.int8) - shifted.astype(np.int8), axis=1, dtype=np.int32)
-    return 1 + shifted.sum(axis=1) + step.min(axis=1, initial=0)
+    apart = len(line) - size
+    unlike = [others != line[:size], np.ones(others.shape, bool)]
+    unlike[1][:, :len(line) - 1] = others[:, :len(line) - 1] != line[1:]
+    lone = unlike[0] & unlike[1]
+    if not apart:  # either line may be the one with the added word
+        unlike.append(np.ones(others.shape, bool))
+        unlike[2][:, :-1] = others[:, 1:] != line[:-1]
+        lone[:, 1:] &= unlike[2][:, :-1]
+    near = np.zeros(len(others), bool)
+    some = np.flatnonzero(lone.sum(axis=1) <= most)  # a word without its like on any diagonal is an edit
+    rows = [np.packbits(bits[some], axis=1, bitorder="little") for bits in unlike]
+    for row, other in enumerate(some.tolist()):
+        straight, *moved = (int.from_bytes(bits[row].tobytes(), "little") for bits in rows)
+        near[other] = any(_walk((straight, bits), size, apart, most) for bits in moved)
+    return near
 
 
 def _words(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -157,8 +188,7 @@ def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]
             some = others[size[others] == length]
             if not len(some):
                 continue
-            far = edits_between(words[starts[line]:ends[line]], words[starts[some][:, None] + np.arange(length)])
-            near = some[far <= edits[line]]
+            near = some[within_edits(words[starts[line]:ends[line]], words[starts[some][:, None] + np.arange(length)], edits[line])]
             for other in near[np.unique(group[near], return_index=True)[1]].tolist():
                 if group[other] != group[line]:
                     links.append((int(by_size[other]), int(by_size[line])))
@@ -216,9 +246,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without the lines that came before.
 
     Of equal lines, and of lines connected by few edits, the first stays (smallest
-    ``doc_id``, then first in the text). One word in ten of the longer line may be
-    replaced, one at least, and one of these edits may be an extra word instead;
-    lines under eight words must be equal. Lines under 20 bytes and lines of white
+    ``doc_id``, then first in the text). One word in ten of the longer line, one at
+    least, may be replaced, added or taken out, as long as no word moves by more than
+    one place; lines under eight words must be equal. Lines under 20 bytes and lines of white
     space go when they repeat together with the lines around them. ``text`` is
     replaced, and ``lines_dropped`` tells how many lines went. Null texts stay null; rows with the same ``doc_id`` are one document
     to this operator, so a repeated row keeps the same lines as the first.

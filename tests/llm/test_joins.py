@@ -87,21 +87,28 @@ def test_texts_with_a_common_passage_are_not_gathered(spark):
 
 
 def line_edits(a, b):
-    """Words replaced between two lines, or one more with the best word taken out of the longer one."""
+    """Edit distance of two lines in words, where no word moves by more than one place."""
     a, b = sorted((a.split(), b.split()), key=len, reverse=True)
-    unlike = lambda x: sum(v != w for v, w in zip(x, b))
-    if len(a) - len(b) > 1:
-        return len(a)
-    return unlike(a) if len(a) == len(b) else 1 + min(unlike(a[:n] + a[n + 1:]) for n in range(len(a)))
+
+    def banded(a, b):
+        cost = {(0, 0): 0}
+        for i, j in ((i, j) for i in range(len(a) + 1) for j in (i - 1, i) if 0 <= j <= len(b) and i):
+            cost[i, j] = min(cost.get((i - 1, j), 1e9) + 1, cost.get((i, j - 1), 1e9) + 1,
+                             cost.get((i - 1, j - 1), 1e9) + (not j or a[i - 1] != b[j - 1]))
+        return cost.get((len(a), len(b)), 1e9)
+    return min(banded(a, b), banded(b, a))
 
 
 def near_copy(rng, line):
-    """A made-up variant: some words replaced, and at times one added or taken out."""
+    """A made-up variant: some words replaced, and at times one added, taken out, or both."""
     line = line.split()
     for at in rng.sample(range(len(line)), rng.randint(0, len(line) // 7 + 1)):
         line[at] = rng.choice(("new", "other"))
-    at, kind = rng.randrange(len(line) + 1), rng.randrange(4)
-    line[at:at + (kind == 1)] = ["more"] if kind == 0 else []
+    kind = rng.randrange(5)
+    if kind in (0, 4):
+        line.insert(rng.randrange(len(line) + 1), "more")
+    if kind in (1, 4):
+        del line[rng.randrange(len(line))]
     return " ".join(line)
 
 
@@ -125,6 +132,28 @@ def test_repeated_lines_go(spark, monkeypatch, part):
     assert not line_dedup.drop_repeated_lines(frame.limit(0)).collect()
 
 
+def test_edit_distance_equals_brute_force():
+    rng = random.Random(6)
+    for _ in range(3_000):
+        a = [rng.choice("abc") if rng.random() < 0.3 else n for n in range(rng.randint(8, 30))]
+        b = near_copy(rng, " ".join(map(str, a))).split()
+        a, b = sorted((list(map(str, a)), b), key=len, reverse=True)
+        codes = {word: n for n, word in enumerate({*a, *b})}
+        first, second = (np.array([codes[word] for word in line], np.uint64) for line in (a, b))
+        least = line_edits(" ".join(a), " ".join(b))
+        assert [bool(line_dedup.within_edits(first, second[None], most)[0]) for most in range(9)] == [
+            least <= most for most in range(9)]
+
+
+def test_lines_with_a_word_moved_go(spark):
+    rng = random.Random(7)
+    lines = [words(rng, n) for n in (20, 45, 120)]
+    moved = [["new", *line[:-1]] for line in lines]  # one word added in front, one taken out at the end
+    rows = [(n, " ".join(line), None, "s", 0, None, n, "x") for n, line in enumerate(lines + moved)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.lines_dropped for r in found} == {n: int(n >= len(lines)) for n in range(2 * len(lines))}
+
+
 def test_lines_with_a_changed_word_go(spark):
     rng = random.Random(4)
     lines = [words(rng, n) for n in (9, 12, 30, 80, 300, 30_000)]
