@@ -48,6 +48,13 @@ def test_counters_add_up(loaded):
     assert summary["total"].status is None
 
 
+def test_intermediate_tables_hold_each_payload_once(spark, loaded):
+    store = loaded[0]
+    columns = lambda name: set(spark.read.parquet(f"{store.root}/_work/{name}/v00001").columns)
+    assert "payload" in columns("conversions-validated") and "record" not in columns("conversions-validated")
+    assert "payload" in columns("touchpoints-survivors") and "payload" not in columns("conversions-survivors")
+
+
 def test_keys_stay_unique_and_orphans_are_never_nulled(spark, loaded):
     store, _ = loaded
     t = store.read("touchpoints")
