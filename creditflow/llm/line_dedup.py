@@ -1,12 +1,16 @@
 """Remove lines that repeat across documents, also with small differences.
 
 Equal lines meet by their hash. Lines are also the same when few edits for their
-length lie between them: words replaced, added and taken out, as long as no word
-moves by more than one place. A line with room for k edits is cut into k + 1
-segments, of which one must be whole in every partner, at its place or one word
-further. So each line looks up its own segments and those that a partner one word
-shorter would have, and no pair within the limit is missed. Only lines with a common
-segment are compared, by an edit distance on bit vectors of the band's diagonals.
+length lie between them: words replaced, added and taken out anywhere. A line with
+room for k edits is cut into k + 1 segments, of which one must be whole in every
+partner, moved by no more words than there are edits before it. So each line looks
+up its own segments and those that a partner may have, at every such shift, and no
+pair within the limit is missed. Only lines with a common segment are compared, by
+an edit distance in a band that keeps a column of the band in two bit vectors.
+
+Most lines have no partner. To find those that may have one, a segment is first
+represented by the one short run of words in it with the smallest hash; segments that
+overlap mostly have the same, so these are few.
 """
 
 from __future__ import annotations
@@ -26,10 +30,14 @@ from creditflow.session import new_work_dir
 WORDS_PER_EDIT = 10
 # Lines with fewer words repeat only if equal
 LEAST_WORDS = 8
+# From so many words on, the segments of a line and its partners have so many words
+SEGMENTS = np.array([[0, 0], [8, 3], [9, 4], [13, 6], [40, 7], [80, 8]])
 # Shorter lines go only with the lines around them
 LEAST_BYTES = 20
 PART_LINES = 5_000
 PART_BYTES = 4_000_000
+# Small groups are compared together, about so many lines at a time
+LINES_AT_ONCE = 1_000
 
 
 def _lines(text: A.TextSlice) -> tuple[np.ndarray, ...]:
@@ -76,80 +84,103 @@ def allowed_edits(words: np.ndarray) -> np.ndarray:
     return np.where(words < LEAST_WORDS, 0, np.maximum(words // WORDS_PER_EDIT, 1))
 
 
-def segment_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _segments(size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Line, first word and kind (row of ``SEGMENTS``) of the segments that lines of so
+    many words look up.
+
+    The longer line of a pair sets the number and length of the segments; they follow
+    each other from the start of the shorter line. One of them is whole in both
+    lines with as many edits before it as segments, so segment i is found at most i words
+    further, and moved back by no more words than edits are left.
+    """
+    longest = np.where(size < LEAST_WORDS - 1, 0, np.maximum(size + 1, size * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1)))
+    most = allowed_edits(longest)
+    own, granted = (np.searchsorted(SEGMENTS[:, 0], words, side="right") - 1 for words in (size, longest))
+    found = []
+    for kind, lines in ((own, np.flatnonzero(own)), (granted, np.flatnonzero(granted != own))):
+        count = size[lines] - SEGMENTS[kind[lines], 1] + 1
+        line = np.repeat(lines, count)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
+        length, edits = SEGMENTS[kind, 1][line], most[line]
+        piece = -(-place // (length + 1))  # the first segment that may be moved as far as this place
+        fits = (piece <= edits) & (piece * length - np.minimum(piece, edits - piece) <= place)
+        if kind is granted:  # only as the shorter line of a pair
+            fits &= place % length == 0
+        found.append((line[fits], place[fits], kind[line[fits]]))
+    return tuple(np.concatenate(both) for both in zip(*found))
+
+
+def segment_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Keys that lines within the allowed edits have in common, and the line of each key.
 
     ``words`` are hashes, of which each line has those from its start to its end.
-    The longer line of a pair sets the number of segments, so a line that a longer one
-    grants more edits is cut for these too.
+    A key stands for a whole segment, or for the run of words in it that has the smallest
+    hash among those with ``less`` words less (three are left at least). Segments that overlap
+    mostly have the same run, so these keys are fewer, but more lines share one by chance.
     """
-    hasher, size = A.run_hasher(words), ends - starts
-    edits, more = allowed_edits(size), allowed_edits(size + 1)
-    keys, lines = [], []
-
-    def look_up(line: np.ndarray, length: np.ndarray, most: np.ndarray, shift: int, skip: int = 0) -> None:
-        """Segments of a text of ``length`` words, ``shift`` words further in the line;
-        the last ``skip`` ones are left out, or the first ones if there is a shift."""
-        count = most + 1 - skip
-        at = np.repeat(np.arange(len(line)), count)
-        piece = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count) + skip * shift
-        line, length, pieces = line[at], length[at], most[at] + 1
-        begin = starts[line] + shift
-        found = hasher(begin + length * piece // pieces, begin + length * (piece + 1) // pieces)
-        keys.append(A.mix(found ^ A.mix((length * pieces + piece).astype(np.uint64))))
-        lines.append(line)
-
-    own, granted = np.flatnonzero(edits), np.flatnonzero(more > edits)
-    look_up(own, size[own], edits[own], 0)
-    look_up(granted, size[granted], more[granted], 0)
-    # a word too many stands after the common segment, or before it; lines of equal length
-    # with a word added and another taken out also meet here
-    for shift in (0, 1):
-        look_up(own, size[own] - 1, edits[own], shift, skip=1)
-    return np.concatenate(keys), np.concatenate(lines)
-
-
-def _walk(unlike: tuple[int, int], size: int, apart: int, most: int) -> bool:
-    """Whether ``most`` edits lead through the distance table on two diagonals.
-
-    Bit i of ``unlike[d]`` says that word i of the second line differs from word i + d
-    of the first, which is longer by ``apart`` words. Equal words cost nothing, so
-    each edit is followed by a leap to the next bit that is set.
+    hasher = A.run_hasher(words)
+    line, place, kind = _segments(ends - starts)
+    begin, length = starts[line] + place, SEGMENTS[kind, 1]
+    run = np.maximum(length - less, 3)
+    keys = hasher(begin, begin + run)
+    for further in range(1, less + 1):
+        at = begin + np.minimum(further, length - run)
+        keys = np.minimum(keys, hasher(at, at + run))
+    keys = A.mix(keys ^ kind.astype(np.uint64))
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
+    return keys[new], line[new]
+
+
+def _reaches(first: list[int], second: list[int], most: int) -> bool:
+    """Whether ``most`` edits lead from some words to others that aren't more.
+
+    The distance table is worked out word by word of ``second``, in a band of ``most``
+    cells on either side of the diagonal. Bits tell where the distance rises or falls
+    from one cell of a column to the next; the band moves down by a cell each time.
     """
-    leap = lambda bits, at: at + ((rest := bits >> at) & -rest).bit_length() - 1
-    ends = size, size - 1 + apart
-    unlike = unlike[0] | 1 << ends[0], unlike[1] | 1 << ends[1]
-    straight, moved = leap(unlike[0], 0), -1
-    for _ in range(most):
-        if (straight, moved)[apart] == size:
-            break
-        # replace a word, or take one out of the first line (to the second diagonal) or the second (back)
-        straight, moved = max(straight, moved) + 1, max(straight, moved + 1)
-        straight, moved = leap(unlike[0], min(straight, ends[0])), leap(unlike[1], min(moved, ends[1]))
-    return (straight, moved)[apart] == size
+    if most >= len(first):
+        return True
+    width, places = 2 * most + 1, {}
+    band = (1 << width) - 1
+    for at, word in enumerate(first):
+        places[word] = places.get(word, 0) | 1 << at + most
+    rises, falls, edits = band >> most << most, 0, most  # edits: at the lower edge of the band
+    bottom = len(first) - most  # from here on the edge is the last row, which moves up in the band
+    for at, word in enumerate(second):
+        same = places.get(word, 0) >> at & band
+        level = ((same & rises) + rises ^ rises | same | falls) & band
+        more, less = falls | band & ~(level | rises), level & rises
+        if at < bottom:
+            edits += not level >> width - 1
+            if edits > most + len(second) - bottom:  # the last row can't make up for it
+                return False
+        else:
+            row = width - 2 - at + bottom
+            edits += (more >> row & 1) - (less >> row & 1)
+        level >>= 1
+        rises, falls = less | band & ~(level | more), level & more
+    return edits <= most
 
 
 def within_edits(line: np.ndarray, others: np.ndarray, most: int) -> np.ndarray:
     """Which rows of ``others`` are at most ``most`` edits away from a line.
 
-    These have as many words as the line or one less. The comparisons on each diagonal
-    of the band are one bit vector for each row.
+    Words are small numbers. The rows have as many as the line or fewer.
     """
     size = others.shape[1]
-    apart = len(line) - size
-    unlike = [others != line[:size], np.ones(others.shape, bool)]
-    unlike[1][:, :len(line) - 1] = others[:, :len(line) - 1] != line[1:]
-    lone = unlike[0] & unlike[1]
-    if not apart:  # either line may be the one with the added word
-        unlike.append(np.ones(others.shape, bool))
-        unlike[2][:, :-1] = others[:, 1:] != line[:-1]
-        lone[:, 1:] &= unlike[2][:, :-1]
     near = np.zeros(len(others), bool)
-    some = np.flatnonzero(lone.sum(axis=1) <= most)  # a word without its like on any diagonal is an edit
-    rows = [np.packbits(bits[some], axis=1, bitorder="little") for bits in unlike]
-    for row, other in enumerate(some.tolist()):
-        straight, *moved = (int.from_bytes(bits[row].tobytes(), "little") for bits in rows)
-        near[other] = any(_walk((straight, bits), size, apart, most) for bits in moved)
+    if len(line) - size > most:
+        return near
+    some = np.arange(len(others))
+    if len(others) > 8:  # each word that the line lacks is an edit; for few rows this isn't worth a look
+        some = np.flatnonzero((~np.isin(others, line, kind="table")).sum(axis=1) <= most)
+    head, tail = np.ones((2, len(some), size + 1), bool)
+    head[:, :size] = others[some] != line[:size]
+    tail[:, :size] = (others[some] != line[len(line) - size:])[:, ::-1]
+    head, tail = head.argmax(axis=1), tail.argmax(axis=1)  # equal words at the start and at the end
+    for row, begin, end in zip(some.tolist(), head.tolist(), np.minimum(tail, size - head).tolist()):
+        near[row] = _reaches(line[begin:len(line) - end].tolist(), others[row, begin:size - end].tolist(), most)
     return near
 
 
@@ -159,11 +190,17 @@ def _words(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.nd
     return A.span_hashes(data, begin, end), np.searchsorted(begin, starts), np.searchsorted(begin, ends)
 
 
+def _line_words(lines: list[bytes]) -> tuple[np.ndarray, ...]:
+    """``_words`` of separate lines."""
+    bounds = np.concatenate([[0], np.cumsum([len(line) for line in lines], dtype=np.int64)])
+    return _words(np.frombuffer(b"".join(lines), np.uint8), bounds, bounds[:-1], bounds[1:])
+
+
 def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect whatever is connected among some lines; with two
     sides (0 and 1), only pairs across them are compared."""
-    bounds = np.concatenate([[0], np.cumsum([len(line) for line in lines])])
-    words, starts, ends = _words(np.frombuffer(b"".join(lines), np.uint8), bounds, bounds[:-1], bounds[1:])
+    words, starts, ends = _line_words(lines)
+    codes = np.unique(words, return_inverse=True)[1]
     by_size = np.argsort(ends - starts, kind="stable")  # lines are numbered in this order from here on
     starts, ends, side = starts[by_size], ends[by_size], side[by_size]
     size = ends - starts
@@ -173,6 +210,7 @@ def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]
     keys, owner = keys[order], owner[order]
     start = np.searchsorted(keys, keys)  # where the lines with the same key begin
     by_line = np.argsort(owner, kind="stable")
+    by_line = by_line[start[by_line] < by_line]
     first = np.searchsorted(owner[by_line], np.arange(len(lines) + 1))
     group, links, met = np.arange(len(lines)), [], np.zeros(len(lines), bool)
     across = bool(side.any() and not side.all())
@@ -181,14 +219,12 @@ def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]
             met[owner[start[at]:at]] = True
         others = np.flatnonzero(met[:line])
         met[:line] = False
-        others = others[(size[others] >= size[line] - 1) & (group[others] != group[line])]
+        others = others[(size[others] >= size[line] - edits[line]) & (group[others] != group[line])]
         if across:
             others = others[side[others] != side[line]]
-        for length in (size[line] - 1, size[line]):
-            some = others[size[others] == length]
-            if not len(some):
-                continue
-            near = some[within_edits(words[starts[line]:ends[line]], words[starts[some][:, None] + np.arange(length)], edits[line])]
+        for length in set(size[others].tolist()):
+            some = others[(size[others] == length) & (group[others] != group[line])]
+            near = some[within_edits(codes[starts[line]:ends[line]], codes[starts[some][:, None] + np.arange(length)], int(edits[line]))]
             for other in near[np.unique(group[near], return_index=True)[1]].tolist():
                 if group[other] != group[line]:
                     links.append((int(by_size[other]), int(by_size[line])))
@@ -196,6 +232,22 @@ def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]
     return links
 
 
+def _several(tiles: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Tiles of one side put together; they have no line in common. Others stay alone."""
+    waiting, lines, size = [], 0, 0
+    for tile in tiles:
+        if tile.column("side").to_numpy().any():
+            yield tile
+            continue
+        waiting.append(tile)
+        lines, size = lines + len(tile), size + tile.nbytes
+        if lines >= LINES_AT_ONCE or size >= PART_BYTES:
+            yield pa.concat_tables(waiting)
+            waiting, lines, size = [], 0, 0
+    if waiting:
+        yield pa.concat_tables(waiting)
+
+
 def near_lines(documents: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the lines that are nearly equal to others;
     a node is the hash of a line."""
@@ -205,7 +257,7 @@ def near_lines(documents: DataFrame) -> DataFrame:
             for text in A.text_slices(batch.column("text")):
                 _, _, starts, ends, node = _lines(text)
                 node, once = np.unique(node, return_index=True)
-                found, line = segment_keys(*_words(text.data, text.bounds, starts[once], ends[once]))
+                found, line = segment_keys(*_words(text.data, text.bounds, starts[once], ends[once]), less=3)
                 keys.append(found)
                 nodes.append(node[line])
             yield G.keyed_nodes(np.concatenate(keys), np.concatenate(nodes))
@@ -223,7 +275,7 @@ def near_lines(documents: DataFrame) -> DataFrame:
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.zeros((0, 2), np.int64)]
-        for table in G.runs(batches, "tile"):
+        for table in _several(G.runs(batches, "tile")):
             node, lines, side = (table.column(name) for name in ("node", "line", "side"))
             found = similar_lines(lines.to_pylist(), side.to_numpy())
             if found:
@@ -231,12 +283,23 @@ def near_lines(documents: DataFrame) -> DataFrame:
         both = np.concatenate(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["node", "other"])
 
-    spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "near-lines")
-    candidates = connected_components(G.links_by_key(documents.select("text").mapInArrow(keyed, G.KEYED)))
-    members, sieve = G.with_roots(candidates), G.Sieve(G.with_roots(candidates).select("node"))
-    members = documents.select("text").mapInArrow(texts, "node long, line binary").join(members, "node").groupBy("node", "group").agg(F.first("line").alias("line"))
-    members.withColumn("size", F.length("line")).write.parquet(folder)
-    dealt = G.deal_groups(spark.read.parquet(folder), "size", PART_LINES, PART_BYTES)
+    def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = batch.column("line").to_pylist()
+            keys, line = segment_keys(*_line_words(lines), less=1)
+            yield G.keyed_nodes(keys, batch.column("node").to_numpy()[line])
+
+    spark = documents.sparkSession
+    some, folder = new_work_dir(spark, "near-nodes"), new_work_dir(spark, "near-lines")
+    G.links_by_key(documents.select("text").mapInArrow(keyed, G.KEYED)).select(
+        F.explode(F.array("node", "other")).alias("node")).distinct().write.parquet(some)
+    candidates = spark.read.parquet(some)
+    sieve = G.Sieve(candidates)
+    documents.select("text").mapInArrow(texts, "node long, line binary").join(candidates, "node").groupBy("node").agg(
+        F.first("line").alias("line")).withColumn("size", F.length("line")).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    groups = G.with_roots(connected_components(G.links_by_key(lines.select("node", "line").mapInArrow(segmented, G.KEYED))))
+    dealt = G.deal_groups(lines.join(groups, "node"), "size", PART_LINES, PART_BYTES)
     tiles = dealt.select("node", "line", F.explode("tiles").alias("at")).select("node", "line", "at.tile", "at.side")
     return connected_components(
         tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compared, "node long, other long"))
@@ -247,9 +310,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Of equal lines, and of lines connected by few edits, the first stays (smallest
     ``doc_id``, then first in the text). One word in ten of the longer line, one at
-    least, may be replaced, added or taken out, as long as no word moves by more than
-    one place; lines under eight words must be equal. Lines under 20 bytes and lines of white
-    space go when they repeat together with the lines around them. ``text`` is
+    least, may be replaced, added or taken out; lines under eight words must be equal.
+    Lines under 20 bytes and lines of white space go when they repeat together with the lines around them. ``text`` is
     replaced, and ``lines_dropped`` tells how many lines went. Null texts stay null; rows with the same ``doc_id`` are one document
     to this operator, so a repeated row keeps the same lines as the first.
     """

@@ -87,16 +87,14 @@ def test_texts_with_a_common_passage_are_not_gathered(spark):
 
 
 def line_edits(a, b):
-    """Edit distance of two lines in words, where no word moves by more than one place."""
-    a, b = sorted((a.split(), b.split()), key=len, reverse=True)
-
-    def banded(a, b):
-        cost = {(0, 0): 0}
-        for i, j in ((i, j) for i in range(len(a) + 1) for j in (i - 1, i) if 0 <= j <= len(b) and i):
-            cost[i, j] = min(cost.get((i - 1, j), 1e9) + 1, cost.get((i, j - 1), 1e9) + 1,
-                             cost.get((i - 1, j - 1), 1e9) + (not j or a[i - 1] != b[j - 1]))
-        return cost.get((len(a), len(b)), 1e9)
-    return min(banded(a, b), banded(b, a))
+    """Edit distance of two lines in words."""
+    a, b = a.split(), b.split()
+    row = list(range(len(b) + 1))
+    for i, word in enumerate(a, 1):
+        before, row = row, [i]
+        for j, other in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (word != other)))
+    return row[-1]
 
 
 def near_copy(rng, line):
@@ -154,6 +152,15 @@ def test_lines_with_a_word_moved_go(spark):
     assert {r.doc_id: r.lines_dropped for r in found} == {n: int(n >= len(lines)) for n in range(2 * len(lines))}
 
 
+def test_lines_with_words_added_on_one_side_go(spark):
+    rng = random.Random(8)
+    lines = [words(rng, n) for n in (20, 45, 120)]
+    more = [[*words(rng, (len(line) + 2) // 10), *line] for line in lines]  # as many as are allowed, all in front
+    rows = [(n, " ".join(line), None, "s", 0, None, n, "x") for n, line in enumerate(lines + more)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.lines_dropped for r in found} == {n: int(n >= len(lines)) for n in range(2 * len(lines))}
+
+
 def test_lines_with_a_changed_word_go(spark):
     rng = random.Random(4)
     lines = [words(rng, n) for n in (9, 12, 30, 80, 300, 30_000)]
