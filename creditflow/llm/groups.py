@@ -15,28 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEYED = "key long, node long, other long"
-
-
-def keyed_nodes(key: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-    """The nodes of a batch under their keys, for ``links_by_key``.
-
-    A key that several nodes of the batch share leaves it once, with one link
-    (``other``) for each further node, so a frequent key stays small.
-    """
-    order = np.argsort(key, kind="stable")
-    key, node = key[order].astype(np.int64), node[order]
-    start = np.concatenate([[True], key[1:] != key[:-1]])[:len(key)]
-    lead = node[np.flatnonzero(start)][np.cumsum(start) - 1]
-    paired = ~start & (lead != node)
-    links = np.zeros((2, 0), np.int64)
-    if paired.any():
-        links = np.unique(np.stack([lead[paired], node[paired]]), axis=1)
-    alone = np.arange(start.sum() + links.shape[1]) < start.sum()
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([key[start], links[0] ^ links[1]])), pa.array(np.concatenate([node[start], links[1]])),
-         pa.array(np.concatenate([node[start], links[0]]), mask=alone)], names=["key", "node", "other"])
-
 
 def links_by_key(rows: DataFrame) -> DataFrame:
     """Pairs ``node`` and ``other`` that connect all nodes with an equal key."""
@@ -110,3 +88,19 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             waiting.append(batch.slice(begin, end - begin))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of all batches, cut only where ``key`` changes."""
+    waiting: list[pa.RecordBatch] = []  # of one key
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = batch.column(key).to_numpy()
+        last = int(np.flatnonzero(values != values[-1]).max(initial=-1)) + 1
+        if last or waiting and waiting[0].column(key)[0].as_py() != values[0]:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -3,14 +3,15 @@
 Equal lines meet by their hash. Lines are also the same when few edits for their
 length lie between them: words replaced, added and taken out anywhere. A line with
 room for k edits is cut into k + 1 segments, of which one must be whole in every
-partner, moved by no more words than there are edits before it. So each line looks
-up its own segments and those that a partner may have, at every such shift, and no
-pair within the limit is missed. Only lines with a common segment are compared, by
-an edit distance in a band that keeps a column of the band in two bit vectors.
-
-Most lines have no partner. To find those that may have one, a segment is first
-represented by the one short run of words in it with the smallest hash; segments that
-overlap mostly have the same, so these are few.
+partner, moved by no more words than there are edits on one side of it. So each line
+looks up its own segments and those that a partner may have, at every such shift, and
+no pair within the limit is missed.
+
+Unrelated lines share segments by chance, the more the larger the input. Every segment
+therefore carries a small sketch of all words of its line, and lines with an equal segment
+are only linked if their sketches allow for it. What is linked is a group, and only
+its lines are gathered and compared, by an edit distance in a band that keeps a column of
+the band in two bit vectors.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ WORDS_PER_EDIT = 10
 LEAST_WORDS = 8
 # From so many words on, the segments of a line and its partners have so many words
 SEGMENTS = np.array([[0, 0], [8, 3], [9, 4], [13, 6], [40, 7], [80, 8]])
+# Of a sketch; the others hold the number of words, up to MOST_COUNTED
+SKETCH_BITS = np.uint64(48)
+MOST_COUNTED = 65_535
+COUNTED_WORDS = 64
 # Shorter lines go only with the lines around them
 LEAST_BYTES = 20
 PART_LINES = 5_000
@@ -88,48 +93,93 @@ def _segments(size: np.ndarray) -> tuple[np.ndarray, ...]:
     """Line, first word and kind (row of ``SEGMENTS``) of the segments that lines of so
     many words look up.
 
-    The longer line of a pair sets the number and length of the segments; they follow
-    each other from the start of the shorter line. One of them is whole in both
-    lines with as many edits before it as segments, so segment i is found at most i words
-    further, and moved back by no more words than edits are left.
+    The longer line of a pair sets the number and length of the segments. In the shorter line
+    one half of them follow each other from its start, the others lead up to its end. One of them is
+    whole in both lines with no more edits before it than segments, and no more after it.
+    So counted from its own end of the line, segment i is moved by i words at most.
     """
     longest = np.where(size < LEAST_WORDS - 1, 0, np.maximum(size + 1, size * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1)))
-    most = allowed_edits(longest)
     own, granted = (np.searchsorted(SEGMENTS[:, 0], words, side="right") - 1 for words in (size, longest))
     found = []
     for kind, lines in ((own, np.flatnonzero(own)), (granted, np.flatnonzero(granted != own))):
-        count = size[lines] - SEGMENTS[kind[lines], 1] + 1
-        line = np.repeat(lines, count)
+        length = SEGMENTS[kind[lines], 1]
+        count = size[lines] - length + 1
+        line, length = np.repeat(lines, count), np.repeat(length, count)
         place = np.arange(len(line)) - np.repeat(np.cumsum(count) - count, count)
-        length, edits = SEGMENTS[kind, 1][line], most[line]
-        piece = -(-place // (length + 1))  # the first segment that may be moved as far as this place
-        fits = (piece <= edits) & (piece * length - np.minimum(piece, edits - piece) <= place)
-        if kind is granted:  # only as the shorter line of a pair
-            fits &= place % length == 0
+        back = size[line] - length - place
+        most, fits = allowed_edits(longest)[line], np.zeros(len(line), bool)
+        for words, last in ((place, most // 2), (back, (most + 1) // 2 - 1)):  # as the shorter line of a pair
+            fits |= (words % length == 0) & (words // length <= last)
+        if kind is own:  # also as the longer one
+            most = allowed_edits(size)[line]
+            for words, last in ((place, most // 2), (back, (most + 1) // 2 - 1)):
+                piece = -(-words // (length + 1))  # the first segment that may be moved as far as this
+                fits |= (piece <= last) & (piece * (length - 1) <= words)
         found.append((line[fits], place[fits], kind[line[fits]]))
     return tuple(np.concatenate(both) for both in zip(*found))
 
 
-def segment_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, less: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that lines within the allowed edits have in common, and the line of each key.
+def segment_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of segments, of which lines within the allowed edits have one in common, and the line of each key.
 
     ``words`` are hashes, of which each line has those from its start to its end.
-    A key stands for a whole segment, or for the run of words in it that has the smallest
-    hash among those with ``less`` words less (three are left at least). Segments that overlap
-    mostly have the same run, so these keys are fewer, but more lines share one by chance.
     """
-    hasher = A.run_hasher(words)
     line, place, kind = _segments(ends - starts)
-    begin, length = starts[line] + place, SEGMENTS[kind, 1]
-    run = np.maximum(length - less, 3)
-    keys = hasher(begin, begin + run)
-    for further in range(1, less + 1):
-        at = begin + np.minimum(further, length - run)
-        keys = np.minimum(keys, hasher(at, at + run))
-    keys = A.mix(keys ^ kind.astype(np.uint64))
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])
-    return keys[new], line[new]
+    begin = starts[line] + place
+    return A.mix(A.run_hasher(words)(begin, begin + SEGMENTS[kind, 1]) ^ kind.astype(np.uint64)), line
+
+
+def line_sketches(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each line, whose words fall into classes by their hash.
+
+    The upper 16 bits of the first tell how many words the line has, the others which of 48 classes
+    have an odd number of them. Lines from ``COUNTED_WORDS`` on may repeat few words very often; they have the
+    number of words in each of 14 classes, a byte each, six in the first number and eight in the second.
+    """
+    size, odd, counts = ends - starts, np.zeros(len(words) + 1, np.uint64), np.zeros((len(words) + 1, 16), np.uint8)
+    odd[1:] = np.bitwise_xor.accumulate(np.uint64(1) << words % SKETCH_BITS)
+    counts[np.arange(1, len(counts)), (words >> np.uint64(32)) % np.uint64(14)] = 1
+    counts = np.cumsum(counts, axis=0, dtype=np.uint8)
+    counts, counted = (counts[ends] - counts[starts]).view(np.uint64), size >= COUNTED_WORDS
+    sketch = np.where(counted, counts[:, 1], odd[ends] ^ odd[starts])
+    return (sketch | np.minimum(size, MOST_COUNTED).astype(np.uint64) << SKETCH_BITS).view(np.int64), (counts[:, 0] * counted).view(np.int64)
+
+
+def sketch_links(key: np.ndarray, node: np.ndarray, sketch: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Pairs of nodes that connect all those with an equal key whose sketches allow for few edits.
+
+    An added word changes one bit or count of a sketch, a replaced one two. Equal keys follow each other.
+    """
+    again = key[1:] == key[:-1]
+    some = np.flatnonzero(np.append(again, False) | np.append(False, again)[:len(key)])
+    some = some[np.lexsort((node[some], key[some]))]
+    new = np.ones(len(some), bool)
+    new[1:] = (key[some[1:]] != key[some[:-1]]) | (node[some[1:]] != node[some[:-1]])
+    key, node, sketch, counts = (column[some[new]] for column in (key, node, sketch, counts))
+    sketch = sketch.view(np.uint64)
+    size, odd = (sketch >> SKETCH_BITS).astype(np.int64), sketch << np.uint64(64) - SKETCH_BITS
+    counts = np.stack([odd, counts.view(np.uint64)], axis=1).view(np.uint8)
+    most, root, links = allowed_edits(size), np.arange(len(key)), [np.zeros((0, 2), np.int64)]
+    one, step = np.arange(len(key)), 0
+    while len(one):
+        step += 1
+        one = one[:np.searchsorted(one, len(key) - step)]
+        one = one[key[one] == key[one + step]]
+        first = one[root[one] != root[one + step]]  # others are connected already
+        other = first + step
+        gap, edits = np.abs(size[first] - size[other]), np.maximum(most[first], most[other])
+        near, less, more = gap <= edits, np.minimum(size[first], size[other]), np.maximum(size[first], size[other])
+        near &= (more >= COUNTED_WORDS) | (np.bitwise_count(odd[first] ^ odd[other]) <= 2 * edits - gap)
+        counted = np.flatnonzero(near & (less >= COUNTED_WORDS) & (more < MOST_COUNTED))
+        apart = np.abs((counts[first[counted]] - counts[other[counted]]).view(np.int8).astype(np.int64)).sum(axis=1)
+        near[counted] = apart <= 2 * edits[counted] - gap[counted]
+        if near.any():
+            first, other = first[near], other[near]
+            links.append(np.stack([node[first], node[other]], axis=1))
+            root[np.maximum(root[first], root[other])] = np.minimum(root[first], root[other])
+            while (root[root] != root).any():
+                root = root[root]
+    return np.concatenate(links)
 
 
 def _reaches(first: list[int], second: list[int], most: int) -> bool:
@@ -218,7 +268,7 @@ def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]
         for at in by_line[first[line]:first[line + 1]].tolist():
             met[owner[start[at]:at]] = True
         others = np.flatnonzero(met[:line])
-        met[:line] = False
+        met[:line + 1] = False
         others = others[(size[others] >= size[line] - edits[line]) & (group[others] != group[line])]
         if across:
             others = others[side[others] != side[line]]
@@ -232,6 +282,10 @@ def similar_lines(lines: list[bytes], side: np.ndarray) -> list[tuple[int, int]]
     return links
 
 
+def _pairs(nodes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(nodes[:, 0]), pa.array(nodes[:, 1])], names=["node", "other"])
+
+
 def _several(tiles: Iterator[pa.Table]) -> Iterator[pa.Table]:
     """Tiles of one side put together; they have no line in common. Others stay alone."""
     waiting, lines, size = [], 0, 0
@@ -248,20 +302,32 @@ def _several(tiles: Iterator[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(waiting)
 
 
-def near_lines(documents: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of the lines that are nearly equal to others;
-    a node is the hash of a line."""
+def line_groups(documents: DataFrame) -> DataFrame:
+    """``node`` and ``group`` of the lines that may be nearly equal to others;
+    a node is the hash of a line. Unrelated lines with a passage in common have no group."""
+    names = ["key", "node", "sketch", "counts"]
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in A.text_slices(batch.column("text")):
                 _, _, starts, ends, node = _lines(text)
                 node, once = np.unique(node, return_index=True)
-                found, line = segment_keys(*_words(text.data, text.bounds, starts[once], ends[once]), less=3)
-                keys.append(found)
-                nodes.append(node[line])
-            yield G.keyed_nodes(np.concatenate(keys), np.concatenate(nodes))
+                words = _words(text.data, text.bounds, starts[once], ends[once])
+                key, line = segment_keys(*words)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *(
+                    pa.array(column[line]) for column in (node, *line_sketches(*words)))], names=names)
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in G.whole_runs(batches, "key"):
+            yield _pairs(sketch_links(*(table.column(name).to_numpy() for name in names)))
+
+    keys = documents.select("text").mapInArrow(keyed, ", ".join(f"{name} long" for name in names))
+    return G.with_roots(connected_components(
+        keys.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "node long, other long")))
+
 
+def near_lines(documents: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the lines that are nearly equal to others."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in A.text_slices(batch.column("text")):
@@ -274,32 +340,17 @@ def near_lines(documents: DataFrame) -> DataFrame:
                                                     pa.binary())], names=["node", "line"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.zeros((0, 2), np.int64)]
         for table in _several(G.runs(batches, "tile")):
             node, lines, side = (table.column(name) for name in ("node", "line", "side"))
             found = similar_lines(lines.to_pylist(), side.to_numpy())
-            if found:
-                pairs.append(node.to_numpy()[np.array(found)])
-        both = np.concatenate(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["node", "other"])
-
-    def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = batch.column("line").to_pylist()
-            keys, line = segment_keys(*_line_words(lines), less=1)
-            yield G.keyed_nodes(keys, batch.column("node").to_numpy()[line])
+            yield _pairs(node.to_numpy()[np.array(found, np.int64).reshape(-1, 2)])
 
-    spark = documents.sparkSession
-    some, folder = new_work_dir(spark, "near-nodes"), new_work_dir(spark, "near-lines")
-    G.links_by_key(documents.select("text").mapInArrow(keyed, G.KEYED)).select(
-        F.explode(F.array("node", "other")).alias("node")).distinct().write.parquet(some)
-    candidates = spark.read.parquet(some)
-    sieve = G.Sieve(candidates)
-    documents.select("text").mapInArrow(texts, "node long, line binary").join(candidates, "node").groupBy("node").agg(
+    spark, groups = documents.sparkSession, line_groups(documents)
+    folder = new_work_dir(spark, "near-lines")
+    sieve = G.Sieve(groups)
+    documents.select("text").mapInArrow(texts, "node long, line binary").join(groups, "node").groupBy("node", "group").agg(
         F.first("line").alias("line")).withColumn("size", F.length("line")).write.parquet(folder)
-    lines = spark.read.parquet(folder)
-    groups = G.with_roots(connected_components(G.links_by_key(lines.select("node", "line").mapInArrow(segmented, G.KEYED))))
-    dealt = G.deal_groups(lines.join(groups, "node"), "size", PART_LINES, PART_BYTES)
+    dealt = G.deal_groups(spark.read.parquet(folder), "size", PART_LINES, PART_BYTES)
     tiles = dealt.select("node", "line", F.explode("tiles").alias("at")).select("node", "line", "at.tile", "at.side")
     return connected_components(
         tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(compared, "node long, other long"))

@@ -170,6 +170,17 @@ def test_lines_with_a_changed_word_go(spark):
     assert {r.doc_id: r.lines_dropped for r in found} == {n: int(n >= len(lines)) for n in range(2 * len(lines))}
 
 
+def test_lines_with_a_common_passage_are_not_gathered(spark):
+    rng = random.Random(9)
+    passages = [words(rng, n) for n in (4, 8, 30)]
+    lines = [[*words(rng, rng.randint(8, 90)), *rng.choice(passages), *words(rng, rng.randint(8, 90))] for _ in range(150)]
+    lines += [[word for word in words(rng, 12) for _ in range(8)] + ["the"] * 16 for _ in range(50)]  # made-up spam, hard to tell apart
+    copies = [[*line, "more"] for line in lines[::40]]
+    rows = [(n, " ".join(line), None, "s", 0, None, n, "x") for n, line in enumerate(lines + copies)]
+    found = line_dedup.line_groups(spark.createDataFrame(rows, SCHEMA)).groupBy("group").count().collect()
+    assert {r["count"] for r in found} == {2} and len(copies) <= len(found) < 2 * len(copies)
+
+
 def test_nothing_is_left_of_a_copy(spark):
     rng = random.Random(5)
     a, b, c, d = (" ".join(words(rng, 20)) for _ in range(4))
